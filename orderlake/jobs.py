@@ -12,8 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlake.plans import gold, silver
+from orderlake.plans import analytics, approx, audit, gold, history_reports, silver
+from orderlake.sources.feeds import COUNTED_RAW_TABLES, RAW_COLUMNS
 from orderlake.sources.raw import RawTables
 from orderlake.sources.storage import new_warehouse, store_and_reload, table_path
 
@@ -165,3 +167,210 @@ def seller_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     s = Silver(spark, tables_dir)
     return _store(spark, "seller_performance", "gold", "rpt_seller_performance",
                   gold.seller_performance(s.fact_order_items, s.fact_orders, s.raw.sellers, s.fact_reviews))
+
+
+# --- audits -----------------------------------------------------------------
+
+def bronze_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of each of the seven raw feed tables, largest first."""
+    raw = RawTables(spark, tables_dir)
+    return audit.row_counts({name: raw.table(name) for name in COUNTED_RAW_TABLES})
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key values that break the declared primary keys of the silver tables."""
+    s = Silver(spark, tables_dir)
+    return audit.duplicate_keys({
+        "fact_orders": (s.fact_orders, "order_id"),
+        "fact_reviews": (s.fact_reviews, "review_id"),
+        "dim_products": (s.dim_products, "product_id"),
+    })
+
+
+def _task_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RawTables(spark, tables_dir).table("task_runs")
+
+
+def run_history_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task runs of the 24 hours before the last scheduled run plus one hour, newest first."""
+    runs = _task_runs(spark, tables_dir)
+    latest = runs.agg(F.max("scheduled_time")).first()[0]
+    if latest is None:
+        return runs.filter(F.lit(False))
+    return audit.run_history(runs, latest + dt.timedelta(hours=1))
+
+
+def task_failure_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per silver task: runs, failures, skips, rows loaded, latest error and mean duration."""
+    return audit.task_failure_summary(_task_runs(spark, tables_dir))
+
+
+def raw_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """NULLs and null tokens in every text column of the eight raw tables."""
+    raw = RawTables(spark, tables_dir)
+    return audit.null_profile({name: raw.table(name) for name in RAW_COLUMNS})
+
+
+def raw_value_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse failures per raw column that silver casts."""
+    raw = RawTables(spark, tables_dir)
+    return audit.value_validation({name: raw.table(name) for name in audit.CAST_CHECKS})
+
+
+def silver_drop_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows kept by or dropped from each fact table, by reason."""
+    raw = RawTables(spark, tables_dir)
+    return audit.silver_drop_report(raw.orders, raw.order_items, raw.payments, raw.reviews)
+
+
+def orphan_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines whose order has not arrived."""
+    s = Silver(spark, tables_dir)
+    return history_reports.orphan_order_lines(s.fact_order_items, s.fact_orders)
+
+
+def late_arrivals_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load day, raw order rows and those describing purchases older than the day before."""
+    return history_reports.late_arrivals_by_load_day(RawTables(spark, tables_dir).orders)
+
+
+def current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's current location."""
+    return history_reports.current_customers(Silver(spark, tables_dir).dim_customers)
+
+
+def customer_location_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's recorded location at 2022-07-01 00:00."""
+    return history_reports.customer_location_as_of(Silver(spark, tables_dir).dim_customers,
+                                                   dt.datetime(2022, 7, 1))
+
+
+def customer_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose recorded location changed."""
+    return history_reports.customer_moves(Silver(spark, tables_dir).dim_customers)
+
+
+def dim_customers_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broken invariants of the customer history; empty when the history is sound."""
+    return history_reports.history_integrity(Silver(spark, tables_dir).dim_customers)
+
+
+def category_translation_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product categories without an English translation."""
+    raw = RawTables(spark, tables_dir)
+    return history_reports.category_translation_gaps(raw.products, raw.category_translation)
+
+
+def order_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders loaded more than once, with first and latest status."""
+    return history_reports.order_status_changes(Silver(spark, tables_dir).fact_orders)
+
+
+def raw_seller_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seller ids sent more than once in the raw seller feed."""
+    return history_reports.raw_seller_duplicates(RawTables(spark, tables_dir).sellers)
+
+
+def latest_raw_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw product row per id, from its newest load."""
+    return history_reports.latest_raw_products(RawTables(spark, tables_dir).products)
+
+
+# --- analyses ---------------------------------------------------------------
+
+def monthly_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered revenue, orders and lines per month and English category."""
+    s = Silver(spark, tables_dir)
+    return analytics.monthly_revenue_by_category(s.fact_orders, s.fact_order_items, s.dim_products)
+
+
+def revenue_by_customer_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered revenue, orders and buyers per current customer state."""
+    s = Silver(spark, tables_dir)
+    return analytics.revenue_by_customer_state(s.fact_orders, s.fact_order_items, s.dim_customers)
+
+
+def delivery_delay_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery punctuality per customer state."""
+    s = Silver(spark, tables_dir)
+    return analytics.delivery_delay_by_state(s.fact_orders, s.dim_customers)
+
+
+def seller_late_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller, delivered orders with a known delay and the late share."""
+    s = Silver(spark, tables_dir)
+    return analytics.seller_late_rate(s.fact_orders, s.fact_order_items)
+
+
+def top_products_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-selling products by delivered revenue per English category."""
+    s = Silver(spark, tables_dir)
+    return analytics.top_products_per_category(s.fact_orders, s.fact_order_items, s.dim_products)
+
+
+def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose payments do not add up to their lines."""
+    s = Silver(spark, tables_dir)
+    return analytics.payment_reconciliation(s.fact_order_items, s.fact_payments)
+
+
+def repeat_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts, orders and purchase span per person."""
+    s = Silver(spark, tables_dir)
+    return analytics.repeat_buyers(s.fact_orders, s.dim_customers)
+
+
+def cohort_retention_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly first-purchase cohorts and their buyers in later months."""
+    s = Silver(spark, tables_dir)
+    return analytics.cohort_retention_monthly(s.fact_orders, s.dim_customers)
+
+
+def order_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current orders per purchase day and status."""
+    return analytics.order_status_daily(Silver(spark, tables_dir).fact_orders)
+
+
+def approval_lag_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and largest approval lag per purchase day."""
+    return analytics.approval_lag_daily(Silver(spark, tables_dir).fact_orders)
+
+
+def review_score_by_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review scores of late, on-time and unknown deliveries."""
+    s = Silver(spark, tables_dir)
+    return analytics.review_score_by_lateness(s.fact_orders, s.fact_reviews)
+
+
+def seller_customer_state_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered revenue from seller states to customer states."""
+    s = Silver(spark, tables_dir)
+    return analytics.seller_customer_state_flows(s.fact_orders, s.fact_order_items, s.dim_customers,
+                                                 s.raw.sellers)
+
+
+def installment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments per type and instalment count."""
+    return analytics.installment_profile(Silver(spark, tables_dir).fact_payments)
+
+
+def freight_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freight as a share of price per English category."""
+    s = Silver(spark, tables_dir)
+    return analytics.freight_share_by_category(s.fact_order_items, s.dim_products)
+
+
+def approx_daily_unique_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct buyers per purchase day of delivered orders."""
+    return approx.approx_daily_unique_buyers(Silver(spark, tables_dir).fact_orders)
+
+
+def approx_delay_quantiles_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile delivery delay per customer state."""
+    s = Silver(spark, tables_dir)
+    return approx.approx_delay_quantiles_by_state(s.fact_orders, s.dim_customers)
+
+
+def approx_heavy_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sellers carrying a large share of raw order lines."""
+    return approx.approx_heavy_sellers(RawTables(spark, tables_dir).order_items)

@@ -43,8 +43,12 @@ def reference_sql(name: str) -> str:
                 order.append(dep)
 
     visit(name)
-    body = _text(name).strip().rstrip(";")
+    body = "\n".join(line for line in _text(name).strip().rstrip(";").splitlines()
+                     if not line.lstrip().startswith("--"))
     if not order:
         return body
     ctes = ",\n".join(f"{n} AS (\n{_text(n).strip().rstrip(';')}\n)" for n in order)
+    if body.lstrip().upper().startswith("WITH "):
+        # The query has its own WITH clause: extend it rather than nest a second one.
+        return f"WITH {ctes},\n{body.lstrip()[5:]}"
     return f"WITH {ctes}\n{body}"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans import analytics, approx, audit, gold, history_reports, silver
+from orderlake.sources import landing
 from orderlake.sources.feeds import COUNTED_RAW_TABLES, RAW_COLUMNS
 from orderlake.sources.raw import RawTables
 from orderlake.sources.storage import new_warehouse, store_and_reload, table_path
@@ -374,3 +375,25 @@ def approx_delay_quantiles_by_state(spark: SparkSession, tables_dir: str) -> Dat
 def approx_heavy_sellers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sellers carrying a large share of raw order lines."""
     return approx.approx_heavy_sellers(RawTables(spark, tables_dir).order_items)
+
+
+# --- landing ----------------------------------------------------------------
+
+def _landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RawTables(spark, tables_dir).table("landing_lines")
+
+
+def list_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files waiting in the landing area with size, line count and arrival time."""
+    return landing.list_files(_landing_lines(spark, tables_dir))
+
+
+def landing_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each landing file's header names its feed's columns in order."""
+    return landing.header_check(landing.landing_records(_landing_lines(spark, tables_dir)))
+
+
+def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed landing records, stored in a quarantine table the raw readers do not see."""
+    records = landing.landing_records(_landing_lines(spark, tables_dir))
+    return _store(spark, "landing_rejects", "_quarantine", "landing_rejects", landing.rejected_records(records))

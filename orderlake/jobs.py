@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.plans import analytics, approx, audit, gold, history_reports, silver
-from orderlake.sources import landing
+from orderlake.sources import landing, layers
 from orderlake.sources.feeds import COUNTED_RAW_TABLES, RAW_COLUMNS
 from orderlake.sources.raw import RawTables
-from orderlake.sources.storage import new_warehouse, store_and_reload, table_path
+from orderlake.sources.storage import new_warehouse, path_exists, store_and_reload, table_path
+from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming import daily_run, landing_ingest, silver_refresh, streams
 
 # Reports are computed as of this date unless a caller passes another.
 DEFAULT_AS_OF = dt.date(2023, 7, 1)
@@ -397,3 +399,120 @@ def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed landing records, stored in a quarantine table the raw readers do not see."""
     records = landing.landing_records(_landing_lines(spark, tables_dir))
     return _store(spark, "landing_rejects", "_quarantine", "landing_rejects", landing.rejected_records(records))
+
+
+# --- incremental runs and streams --------------------------------------------
+
+# Load time given to landing records appended by the daily run.
+LANDING_LOAD_TS = dt.datetime(2023, 12, 1, 2, 0, 0)
+
+
+def _warehouse_with(spark: SparkSession, tables_dir: str, purpose: str, tables=tuple(RAW_COLUMNS)) -> Warehouse:
+    wh = Warehouse.fresh(spark, purpose)
+    wh.land_tables(tables_dir, tables)
+    return wh
+
+
+def refresh_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First daily silver run over the raw tables: one run record per silver table."""
+    wh = _warehouse_with(spark, tables_dir, "refresh_silver")
+    return silver_refresh.run_records_frame(wh, silver_refresh.refresh_silver(wh))
+
+
+def incremental_fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """fact_orders kept by consuming raw orders as a stream; a second run adds nothing."""
+    wh = _warehouse_with(spark, tables_dir, "incremental_fact_orders", ("raw_orders",))
+    silver_refresh.refresh_silver(wh, ("fact_orders",))
+    silver_refresh.refresh_silver(wh, ("fact_orders",))
+    return wh.read_silver("fact_orders")
+
+
+def replay_silver_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the latest raw-orders load batch in the four fact tables, twice, without copies."""
+    facts = ("fact_orders", "fact_order_items", "fact_payments", "fact_reviews")
+    wh = _warehouse_with(spark, tables_dir, "replay_silver_batch",
+                         tuple(silver_refresh.SOURCES[t] for t in facts))
+    silver_refresh.refresh_silver(wh, facts)
+    batch = wh.read_raw("raw_orders").agg(F.max("_load_ts")).first()[0]
+    if batch is not None:
+        silver_refresh.replay_load(wh, batch, facts)
+        silver_refresh.replay_load(wh, batch, facts)
+    at = F.lit(batch).cast("timestamp_ntz")
+    return audit.row_counts({t: wh.read_silver(t).filter(F.col("dw_load_ts") == at) for t in facts}).select(
+        "table_name", "row_count")
+
+
+def refresh_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver brought up to date, then the five reports replaced; their row counts."""
+    wh = _warehouse_with(spark, tables_dir, "refresh_gold")
+    silver_refresh.refresh_silver(wh)
+    return daily_run.refresh_gold(wh, DEFAULT_AS_OF)
+
+
+def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole daily run over the raw tables and landing files; row counts of every table."""
+    wh = _warehouse_with(spark, tables_dir, "end_to_end_refresh")
+    landing_ingest.land_lines(wh, RawTables(spark, tables_dir).table("landing_lines"))
+    return daily_run.daily_run(wh, LANDING_LOAD_TS, DEFAULT_AS_OF)
+
+
+def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse every landing file; accepted records go to raw tables, rejects to quarantine."""
+    wh = Warehouse.fresh(spark, "ingest_landing_files")
+    records = landing.landing_records(_landing_lines(spark, tables_dir)).checkpoint()
+    landing_ingest.load_records(wh, records, LANDING_LOAD_TS, "landing", 0)
+    return landing.data_records(records)
+
+
+def ingest_new_files_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each landing file once across runs; accepted and rejected records per file."""
+    wh = Warehouse.fresh(spark, "ingest_new_files")
+    landing_ingest.land_lines(wh, _landing_lines(spark, tables_dir))
+    landing_ingest.ingest_new_files(wh, LANDING_LOAD_TS)
+    landing_ingest.ingest_new_files(wh, LANDING_LOAD_TS)
+    return landing_ingest.read_log(wh).select("file_name", "feed", "records_loaded", "records_rejected")
+
+
+def stream_hourly_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and raw rows per purchase hour, kept up to date from the raw order stream."""
+    return streams.hourly_purchases(_warehouse_with(spark, tables_dir, "stream_hourly", ("raw_orders",)))
+
+
+def stream_late_delivery_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per order the first time the order stream shows it delivered late."""
+    return streams.late_delivery_alerts(_warehouse_with(spark, tables_dir, "stream_alerts", ("raw_orders",)))
+
+
+def stream_review_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First arrival of every review id across the review stream."""
+    return streams.review_first_arrivals(_warehouse_with(spark, tables_dir, "stream_reviews", ("raw_reviews",)))
+
+
+def stream_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running payment totals per load day and payment type."""
+    return streams.payment_totals(_warehouse_with(spark, tables_dir, "stream_payments", ("raw_payments",)))
+
+
+def stream_customer_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change feed of customer location versions: new customers and moves."""
+    return streams.customer_change_feed(
+        _warehouse_with(spark, tables_dir, "stream_customers", ("raw_customers",)))
+
+
+def declare_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declare the layer namespaces and tables, land the raw tables, and count each table."""
+    wh = Warehouse.fresh(spark, "layers")
+    namespace = "orderlake_" + wh.root.rsplit("-", 1)[-1]
+    declared = layers.declare_layers(spark, wh, namespace)
+    wh.land_tables(tables_dir)
+    counts = []
+    for layer, name, location in declared.collect():
+        if path_exists(spark, location):
+            spark.catalog.recoverPartitions(name)
+        counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(location).alias("location"),
+            "row_count"))
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out

@@ -1,9 +1,6 @@
 """Relational building blocks: keep-first dedup and versioned history."""
 
-from orderlake.operators.dedup import keep_first, duplicate_key_values
-from orderlake.operators.history import (
-    apply_location_batch,
-    location_versions,
-)
+from orderlake.operators.dedup import duplicate_key_values, keep_first
+from orderlake.operators.history import location_versions
 
-__all__ = ["apply_location_batch", "duplicate_key_values", "keep_first", "location_versions"]
+__all__ = ["duplicate_key_values", "keep_first", "location_versions"]

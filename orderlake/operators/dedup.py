@@ -19,23 +19,34 @@ def _newest_first(c: Column) -> Column:
     return -F.timestamp_diff("MICROSECOND", epoch, c)
 
 
+def _descending(df: DataFrame, name: str) -> Column:
+    kind = dict(df.dtypes)[name]
+    if kind.startswith("timestamp"):
+        return _newest_first(F.col(name))
+    return -F.col(name)
+
+
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (),
                newest: str | None = None) -> DataFrame:
     """One row per ``keys`` value (NULL is one key).
 
     With ``newest``, only rows of the key's latest ``newest`` time compete.
-    Among those, the smallest by ``order_by`` ascending with NULLs last wins;
-    the remaining columns break any further tie, so the result is repeatable.
+    Among those, the smallest by ``order_by`` wins, ascending with NULLs last;
+    a name written ``-name`` (a number or time) sorts descending.  The
+    remaining columns break any further tie, so the result is repeatable.
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
+    names = [c.lstrip("-") for c in order_by]
     parts: list[Column] = []
     if newest is not None:
         parts += [F.col(newest).isNull(), _newest_first(F.col(newest))]
     for c in order_by:
-        parts += [F.col(c).isNull(), F.col(c)]
+        name = c.lstrip("-")
+        value = _descending(df, name) if c.startswith("-") else F.col(name)
+        parts += [F.col(name).isNull(), value]
     for c in payload:
-        if c not in order_by and c != newest:
+        if c not in names and c != newest:
             parts += [F.col(c).isNull(), F.col(c)]
     named = [p.alias(f"k{i}") for i, p in enumerate(parts)]
     named.append(F.struct(*[F.col(c) for c in payload]).alias("row"))

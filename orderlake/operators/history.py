@@ -30,9 +30,10 @@ def location_versions(rows: DataFrame, key: str, tracked: Sequence[str], at: str
                       carried: Sequence[str] = ()) -> DataFrame:
     """Versions from ``rows`` (one per key and ``at`` time), applied in time order.
 
-    Output: key, carried, tracked, is_current, dw_start_ts, dw_end_ts.  A row
-    with ``_seed`` true (an existing current version) never opens a version
-    but takes part in the comparison and can be closed.
+    Output: key, carried, tracked, is_current, dw_start_ts, dw_end_ts, then
+    ``_seed``, ``_has_previous`` and ``previous_<tracked>`` (the values of the
+    version before).  A row with ``_seed`` true (an existing current version)
+    never opens a version but takes part in the comparison and can be closed.
     """
     if "_seed" not in rows.columns:
         rows = rows.withColumn("_seed", F.lit(False))
@@ -45,32 +46,14 @@ def location_versions(rows: DataFrame, key: str, tracked: Sequence[str], at: str
     versions = lagged.filter(opens)
     w2 = Window.partitionBy(key).orderBy(F.col(at), F.col("_seed").desc())
     end = F.lead(at).over(w2)
+    previous = [F.lag(c).over(w2).alias(f"previous_{c}") for c in tracked]
     return versions.select(
         key, *carried, *tracked,
         end.isNull().alias("is_current"),
         F.col(at).alias("dw_start_ts"),
         end.alias("dw_end_ts"),
         F.col("_seed"),
+        F.lag(F.lit(1)).over(w2).isNotNull().alias("_has_previous"),
+        *previous,
     )
 
-
-def apply_location_batch(current: DataFrame, batch: DataFrame, key: str,
-                         tracked: Sequence[str], carried: Sequence[str], at: str):
-    """Apply new rows to the current versions of a stored history.
-
-    ``current`` holds one current version per key (dim columns); ``batch`` the
-    new rows (key, carried, tracked, ``at``), one per key and time.  Returns
-    ``(opened, closed, still_current)``: versions opened by the batch (closed
-    ones included, with their end), the previously current versions the batch
-    closed, and the untouched current versions.
-    """
-    touched = batch.select(key).distinct()
-    seeds = current.join(touched, current[key].eqNullSafe(touched[key]), "left_semi")
-    seed_rows = seeds.select(key, *carried, *tracked, F.col("dw_start_ts").alias(at),
-                             F.lit(True).alias("_seed"))
-    rows = batch.select(key, *carried, *tracked, at, F.lit(False).alias("_seed"))
-    out = location_versions(seed_rows.unionByName(rows), key, tracked, at, carried)
-    opened = out.filter(~F.col("_seed")).drop("_seed")
-    closed = out.filter(F.col("_seed") & ~F.col("is_current")).drop("_seed")
-    untouched = current.join(touched, current[key].eqNullSafe(touched[key]), "left_anti")
-    return opened, closed, untouched

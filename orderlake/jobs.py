@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions import ntz_literal
 from orderlake.plans import analytics, approx, audit, gold, history_reports, silver
 from orderlake.sources import landing, layers
 from orderlake.sources.feeds import COUNTED_RAW_TABLES, RAW_COLUMNS
@@ -437,7 +438,7 @@ def replay_silver_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     if batch is not None:
         silver_refresh.replay_load(wh, batch, facts)
         silver_refresh.replay_load(wh, batch, facts)
-    at = F.lit(batch).cast("timestamp_ntz")
+    at = ntz_literal(batch) if batch is not None else F.lit(None).cast("timestamp_ntz")
     return audit.row_counts({t: wh.read_silver(t).filter(F.col("dw_load_ts") == at) for t in facts}).select(
         "table_name", "row_count")
 

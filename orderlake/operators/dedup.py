@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions.clock import epoch_micros
+
 def _newest_first(c: Column) -> Column:
     """A number that sorts the latest time first."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return -F.timestamp_diff("MICROSECOND", epoch, c)
+    return -epoch_micros(c)
 
 
 def _descending(df: DataFrame, name: str) -> Column:

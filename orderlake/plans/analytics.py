@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions import exact_money, nullify, rounded_money, rounded_ratio, strip_spaces, unscaled
+from orderlake.functions import (
+    exact_money,
+    nullify,
+    rounded_money,
+    rounded_ratio,
+    seconds_between,
+    strip_spaces,
+    unscaled,
+)
 from orderlake.functions.exact import MONEY_SCALE
 from orderlake.operators import keep_first
 from orderlake.plans.snapshots import (
@@ -167,7 +175,7 @@ def order_status_daily(fact_orders: DataFrame) -> DataFrame:
 def approval_lag_daily(fact_orders: DataFrame) -> DataFrame:
     """Per purchase day: orders with both times, median and largest approval lag in hours."""
     o = current_orders(fact_orders).filter(F.col("purchase_ts").isNotNull() & F.col("approved_ts").isNotNull())
-    lag = F.timestamp_diff("SECOND", F.col("purchase_ts"), F.col("approved_ts")) / F.lit(3600.0)
+    lag = seconds_between(F.col("purchase_ts"), F.col("approved_ts")).cast("double") / F.lit(3600.0)
     return (o.select(F.col("purchase_ts").cast("date").alias("order_date"), lag.alias("lag"))
             .groupBy("order_date").agg(
                 F.count(F.lit(1)).alias("orders"),

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import (
     NULL_TOKENS,
+    epoch_micros,
     is_valid_double,
     is_valid_long,
     is_valid_ts,
     nullify,
+    ntz_literal,
     rounded_ratio,
+    seconds_between,
 )
 from orderlake.operators import duplicate_key_values
 from orderlake.plans.silver import typed_reviews
@@ -43,7 +46,7 @@ def duplicate_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
 
 def run_history(runs: DataFrame, now: dt.datetime, hours: int = 24) -> DataFrame:
     """Runs scheduled in the ``hours`` before ``now`` (later ones too), newest first."""
-    since = F.lit(now - dt.timedelta(hours=hours)).cast("timestamp_ntz")
+    since = ntz_literal(now - dt.timedelta(hours=hours))
     return (runs.filter(F.col("scheduled_time") >= since)
             .select("run_id", "name", "state", "scheduled_time", "completed_time", "error_message", "rows_loaded")
             .orderBy(F.col("scheduled_time").desc(), "name"))
@@ -52,14 +55,13 @@ def run_history(runs: DataFrame, now: dt.datetime, hours: int = 24) -> DataFrame
 def task_failure_summary(runs: DataFrame) -> DataFrame:
     """Per task: runs, failures, skips, rows loaded, latest failure and mean duration."""
     failed = F.col("state") == "FAILED"
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     latest_failure = F.min(F.when(failed, F.struct(
-        (-F.timestamp_diff("MICROSECOND", epoch, F.col("scheduled_time"))).alias("t"),
+        (-epoch_micros(F.col("scheduled_time"))).alias("t"),
         F.col("error_message").isNull().alias("n"),
         F.col("error_message").alias("e"),
         F.col("scheduled_time").alias("ts"),
     )))
-    seconds = F.timestamp_diff("MICROSECOND", F.col("scheduled_time"), F.col("completed_time")) / F.lit(1e6)
+    seconds = seconds_between(F.col("scheduled_time"), F.col("completed_time")).cast("double")
     agg = runs.groupBy("name").agg(
         F.count(F.lit(1)).alias("runs"),
         F.count_if(failed).alias("failed"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.functions import exact_money, nullify, parse_ts, rounded_money
+from orderlake.functions import exact_money, ntz_literal, nullify, parse_ts, rounded_money
 from orderlake.operators import keep_first
 
 
@@ -20,7 +20,7 @@ def current_customers(dim: DataFrame) -> DataFrame:
 
 def customer_location_as_of(dim: DataFrame, at: dt.datetime) -> DataFrame:
     """Where each customer was recorded as living at ``at`` (absent if not yet known)."""
-    t = F.lit(at).cast("timestamp_ntz")
+    t = ntz_literal(at)
     valid = (F.col("dw_start_ts") <= t) & (F.col("dw_end_ts").isNull() | (F.col("dw_end_ts") > t))
     return dim.filter(valid).select("customer_id", "zip_code_prefix", "city", "state",
                                     F.col("dw_start_ts").alias("valid_from"))

@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions import nullify_all, parse_double, parse_long, parse_ts, strip_spaces
+from orderlake.functions import (
+    nullify_all,
+    parse_double,
+    parse_long,
+    parse_ts,
+    seconds_between,
+    strip_spaces,
+)
 from orderlake.operators import keep_first, location_versions
 
 
@@ -36,7 +43,7 @@ def fact_orders(raw_orders: DataFrame) -> DataFrame:
         estimated.alias("estimated_delivery_ts"),
         F.col("_load_ts").alias("dw_load_ts"),
     )
-    delay = F.timestamp_diff("SECOND", F.col("estimated_delivery_ts"), F.col("delivered_ts")) / F.lit(86400.0)
+    delay = seconds_between(F.col("estimated_delivery_ts"), F.col("delivered_ts")).cast("double") / F.lit(86400.0)
     return typed.select(
         "order_id", "customer_id", "order_status", "purchase_ts", "approved_ts",
         "delivered_ts", "estimated_delivery_ts",

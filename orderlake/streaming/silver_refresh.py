@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.functions import ntz_literal
 from orderlake.operators import location_versions
 from orderlake.plans import silver
 from orderlake.sources.warehouse import Warehouse
@@ -176,7 +177,7 @@ def replay_load(wh: Warehouse, load_ts: dt.datetime,
     Other partitions are not touched.  A load no partition holds yet goes to
     a new partition.  Returns the rows written per table.
     """
-    at = F.lit(load_ts).cast("timestamp_ntz")
+    at = ntz_literal(load_ts)
     out = {}
     for table in tables:
         raw = wh.read_raw(SOURCES[table]).filter(F.col("_load_ts") == at)

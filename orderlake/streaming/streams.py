@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-from orderlake.functions import exact_money, nullify, parse_ts, rounded_money, strip_spaces
+from orderlake.functions import exact_money, nullify, parse_ts, rounded_money, strip_spaces, truncate_hour
 from orderlake.operators import keep_first
 from orderlake.plans import silver
 from orderlake.sources.storage import overwrite_partitions, read_table, write_table
@@ -41,7 +41,7 @@ def hourly_purchases(wh: Warehouse) -> DataFrame:
     raw = wh.stream_raw("raw_orders")
     purchase = parse_ts(nullify(F.col("order_purchase_timestamp")), "order_purchase_timestamp")
     typed = raw.select(nullify(F.col("order_id")).alias("order_id"),
-                       F.date_trunc("HOUR", purchase).cast("timestamp_ntz").alias("window_start")
+                       truncate_hour(purchase).alias("window_start")
                        ).filter(F.col("window_start").isNotNull())
     rows = typed.groupBy("window_start").agg(F.count(F.lit(1)).alias("raw_rows"))
     orders = (typed.filter(F.col("order_id").isNotNull()).dropDuplicates(["window_start", "order_id"])

@@ -2,7 +2,8 @@
 WITH r AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY dw_load_ts DESC,
-                   order_id ASC NULLS LAST, review_score ASC NULLS LAST) AS rn
+                   order_id ASC NULLS LAST, review_score ASC NULLS LAST,
+                   has_comment ASC NULLS LAST, review_creation_ts ASC NULLS LAST) AS rn
         FROM fact_reviews
     ) t WHERE rn = 1
 )

@@ -14,6 +14,7 @@ written to raw tables in one job each, and no file limit splits a trigger.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -49,6 +50,18 @@ RUN_SCHEMA = ("run_id bigint, name string, state string, scheduled_time timestam
               "completed_time timestamp_ntz, error_message string, rows_loaded bigint")
 
 
+_CAUSE = re.compile(r"\[USER_RAISED_EXCEPTION\] (.*?) SQLSTATE")
+
+
+def short_error(e: Exception) -> str:
+    """The root cause of a failed batch in one line (a parse failure if there was one)."""
+    text = str(e)
+    found = _CAUSE.search(text)
+    if found:
+        return found.group(1)
+    return text.strip().splitlines()[0][:500] if text.strip() else type(e).__name__
+
+
 @dataclass
 class RunRecord:
     table: str
@@ -136,13 +149,13 @@ def refresh_silver(wh: Warehouse, tables=tuple(SOURCES), now: dt.datetime | None
         try:
             started[table] = start_table_stream(wh, table, counts)
         except Exception as e:  # a query that cannot start is a failed run of its table
-            records.append(RunRecord(table, "FAILED", None, str(e)[:1000], scheduled, wh.now()))
+            records.append(RunRecord(table, "FAILED", None, short_error(e), scheduled, wh.now()))
     for table, query in started.items():
         try:
             query.awaitTermination()
             records.append(RunRecord(table, "SUCCEEDED", counts.get(table, 0), None, scheduled, wh.now()))
         except Exception as e:
-            records.append(RunRecord(table, "FAILED", None, str(e)[:1000], scheduled, wh.now()))
+            records.append(RunRecord(table, "FAILED", None, short_error(e), scheduled, wh.now()))
     _log_runs(wh, records)
     order = {t: i for i, t in enumerate(tables)}
     return sorted(records, key=lambda r: order[r.table])

@@ -444,10 +444,11 @@ def replay_silver_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silver brought up to date, then the five reports replaced; their row counts."""
-    wh = _warehouse_with(spark, tables_dir, "refresh_gold")
-    silver_refresh.refresh_silver(wh)
-    return daily_run.refresh_gold(wh, DEFAULT_AS_OF)
+    """Silver built from the raw tables, then the five reports stored; their row counts."""
+    wh = Warehouse.fresh(spark, "refresh_gold")
+    raw = RawTables(spark, tables_dir)
+    silver_refresh.backfill_silver(wh, {t: raw.table(t) for t in RAW_COLUMNS})
+    return daily_run.refresh_gold(wh, DEFAULT_AS_OF, raw.sellers)
 
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,13 +24,16 @@ from orderlake.plans.silver import typed_reviews
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``(table_name, row_count)`` for each named table, every row counted, largest first."""
+    """``(table_name, row_count)`` for each named table, every row counted.
+
+    Unsorted; the load check reads it largest first (``row_count`` descending).
+    """
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.orderBy(F.col("row_count").desc(), "table_name")
+    return out
 
 
 def duplicate_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
@@ -45,11 +48,10 @@ def duplicate_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
 
 
 def run_history(runs: DataFrame, now: dt.datetime, hours: int = 24) -> DataFrame:
-    """Runs scheduled in the ``hours`` before ``now`` (later ones too), newest first."""
+    """Runs scheduled in the ``hours`` before ``now`` (later ones too); read newest first."""
     since = ntz_literal(now - dt.timedelta(hours=hours))
     return (runs.filter(F.col("scheduled_time") >= since)
-            .select("run_id", "name", "state", "scheduled_time", "completed_time", "error_message", "rows_loaded")
-            .orderBy(F.col("scheduled_time").desc(), "name"))
+            .select("run_id", "name", "state", "scheduled_time", "completed_time", "error_message", "rows_loaded"))
 
 
 def task_failure_summary(runs: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
 
     Every order row pairs with every line of its order id.  ``aov`` is the mean
     total per pair (per line, not per order) and ``late_delivery_pct`` the
-    share of pairs on late orders.
+    share of pairs on late orders.  Unsorted; see :func:`for_display`.
     """
     lines = _lines_per_order(items)
     o = orders.filter(F.col("order_status") == DELIVERED).select(
@@ -73,7 +73,7 @@ def daily_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
         rounded_money(F.col("gross")).alias("gross_revenue"),
         _money_mean(F.col("gross"), F.col("n_totals")).alias("aov"),
         rounded_ratio(F.col("late_lines") * 100, 0, F.col("n_lines"), 2).alias("late_delivery_pct"),
-    ).orderBy(F.col("order_date").asc_nulls_last())
+    )
 
 
 def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame,
@@ -112,7 +112,7 @@ def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame
         _money_mean(F.col("revenue"), F.col("rows")).alias("avg_price"),
         rounded_ratio(F.col("score_sum"), 0, F.col("scores"), 2).alias("avg_review_score"),
         F.col("review_count").cast("long").alias("review_count"),
-    ).orderBy(F.col("total_revenue").desc_nulls_last(), "product_id", "category_name_en")
+    )
 
 
 def customer_rfm(orders: DataFrame, items: DataFrame, customers: DataFrame,
@@ -162,7 +162,7 @@ def payment_analysis(payments: DataFrame) -> DataFrame:
         rounded_money(F.col("total")).alias("total_value"),
         rounded_ratio(F.col("inst_sum"), 0, F.col("n_inst"), 1).alias("avg_installments"),
         _money_mean(F.col("total"), F.col("n_values")).alias("avg_payment"),
-    ).orderBy(F.col("total_value").desc_nulls_last(), "payment_type")
+    )
 
 
 def seller_performance(items: DataFrame, orders: DataFrame, sellers_raw: DataFrame,
@@ -202,7 +202,25 @@ def seller_performance(items: DataFrame, orders: DataFrame, sellers_raw: DataFra
         rounded_money(F.col("total")).alias("total_revenue"),
         rounded_ratio(F.col("score_sum"), 0, F.col("scores"), 2).alias("avg_review"),
         F.col("late").cast("long").alias("late_deliveries"),
-    ).orderBy(F.col("total_revenue").desc_nulls_last(), "seller_id")
+    )
+
+
+# Display order of each report: stored tables promise no order, so readers
+# sort with these when they show a report (the group key breaks ties).
+# A leading '-' sorts descending; NULLs sort last either way.
+DISPLAY_ORDER = {
+    "rpt_daily_revenue": ("order_date",),
+    "rpt_product_performance": ("-total_revenue", "product_id", "category_name_en"),
+    "rpt_payment_analysis": ("-total_value", "payment_type"),
+    "rpt_seller_performance": ("-total_revenue", "seller_id", "seller_city", "seller_state"),
+}
+
+
+def for_display(report: str, df: DataFrame) -> DataFrame:
+    """A report sorted the way it is read: by day, or by revenue or value descending."""
+    order = [F.col(c[1:]).desc_nulls_last() if c.startswith("-") else F.col(c).asc_nulls_last()
+             for c in DISPLAY_ORDER.get(report, ())]
+    return df.orderBy(*order) if order else df
 
 
 # Stored names of the five reports.

@@ -17,9 +17,11 @@ from orderlake.streaming.silver_refresh import SOURCES, read_silver_tables, refr
 REPORT_AS_OF = dt.date(2023, 7, 1)
 
 
-def report_frames(wh: Warehouse, as_of: dt.date = REPORT_AS_OF) -> dict[str, DataFrame]:
-    """The five reports over the warehouse's stored silver tables."""
+def report_frames(wh: Warehouse, as_of: dt.date = REPORT_AS_OF,
+                  sellers: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The five reports over the warehouse's stored silver tables (and raw sellers)."""
     s = read_silver_tables(wh)
+    sellers = sellers if sellers is not None else wh.read_raw("raw_sellers")
     orders, items, reviews = s["fact_orders"], s["fact_order_items"], s["fact_reviews"]
     return {
         "rpt_daily_revenue": gold.daily_revenue(orders, items),
@@ -27,13 +29,13 @@ def report_frames(wh: Warehouse, as_of: dt.date = REPORT_AS_OF) -> dict[str, Dat
         "rpt_customer_segments": gold.customer_segments(
             gold.customer_rfm(orders, items, s["dim_customers"], as_of)),
         "rpt_payment_analysis": gold.payment_analysis(s["fact_payments"]),
-        "rpt_seller_performance": gold.seller_performance(items, orders, wh.read_raw("raw_sellers"), reviews),
+        "rpt_seller_performance": gold.seller_performance(items, orders, sellers, reviews),
     }
 
 
-def refresh_gold(wh: Warehouse, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+def refresh_gold(wh: Warehouse, as_of: dt.date = REPORT_AS_OF, sellers: DataFrame | None = None) -> DataFrame:
     """Replace the five stored reports and return their row counts."""
-    stored = {name: wh.write_report(name, df) for name, df in report_frames(wh, as_of).items()}
+    stored = {name: wh.write_report(name, df) for name, df in report_frames(wh, as_of, sellers).items()}
     counts = row_counts(stored)
     return counts.select("table_name", "row_count")
 

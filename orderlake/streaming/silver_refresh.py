@@ -72,10 +72,12 @@ class RunRecord:
     completed_time: dt.datetime | None
 
 
-def fact_transform(wh: Warehouse, table: str) -> Callable[[DataFrame], DataFrame]:
+def fact_transform(wh: Warehouse, table: str,
+                   translation: DataFrame | None = None) -> Callable[[DataFrame], DataFrame]:
     """The silver transform of one fact table (or the product dimension)."""
     if table == "dim_products":
-        return lambda raw: silver.dim_products(raw, wh.read_raw("raw_category_translation"))
+        return lambda raw: silver.dim_products(
+            raw, translation if translation is not None else wh.read_raw("raw_category_translation"))
     return {
         "fact_orders": silver.fact_orders,
         "fact_order_items": silver.fact_order_items,
@@ -169,6 +171,23 @@ def _log_runs(wh: Warehouse, records: list[RunRecord]) -> None:
     wh.append_log("task_runs", wh.spark.createDataFrame(rows, RUN_SCHEMA))
 
 
+def backfill_silver(wh: Warehouse, raw: dict[str, DataFrame], tables=tuple(SOURCES)) -> dict[str, int]:
+    """Build silver tables from a snapshot of raw tables in one batch each (batch 0).
+
+    For a first load from existing raw data: no stream start-up, no copy of
+    the raw tables.  Returns the rows written (versions opened for customers).
+    """
+    out = {}
+    for table in tables:
+        rows = raw[SOURCES[table]]
+        if table == "dim_customers":
+            out[table] = customer_changes(wh, rows, 0).count()
+        else:
+            transform = fact_transform(wh, table, raw.get("raw_category_translation"))
+            out[table] = wh.write_silver(table, transform(rows), 0)
+    return out
+
+
 def run_records_frame(wh: Warehouse, records: list[RunRecord]) -> DataFrame:
     """Run records as the refresh report: name, state, rows_loaded, error_message."""
     rows = [(r.table, r.state, r.rows_loaded, r.error_message) for r in records]

@@ -234,3 +234,17 @@ def test_landing_parse_quotes_newlines_and_tokens(spark):
     assert data[6].fields == ["end", "back\\", "z"]
     rejects = {r.record_no: (r.field_count, r.expected_count) for r in landing.rejected_records(recs).collect()}
     assert rejects == {4: (2, 3), 5: (4, 3)}
+
+
+def test_landing_records_do_not_depend_on_chunk_size(spark, monkeypatch):
+    lines = _lines(spark, "landing/reviews/r.csv", [
+        "", "a,b,c", '"x', '', 'y",2,3', "", "", "4,5,6", '"q""', '",7,8', "9,10",
+    ])
+    def parse():
+        recs = landing.landing_records(lines)
+        return sorted((r.record_index, r.record_text, r.rejected) for r in recs.collect())
+    whole = parse()
+    for size in (1, 2, 3):
+        monkeypatch.setattr(landing, "LINES_PER_CHUNK", size)
+        assert parse() == whole
+    assert [r[1] for r in whole] == ["a,b,c", '"x\n\ny",2,3', "4,5,6", '"q""\n",7,8', "9,10"]

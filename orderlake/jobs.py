@@ -518,3 +518,9 @@ def declare_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def raw_load_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and exact repeats each raw feed table received per load day."""
+    raw = RawTables(spark, tables_dir)
+    return audit.load_volume_daily({name: raw.table(name) for name in COUNTED_RAW_TABLES})

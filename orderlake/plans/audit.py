@@ -170,3 +170,24 @@ def _missing_kept(counts: DataFrame) -> DataFrame:
     expected = spark.createDataFrame([(t, "kept") for t in tables], "table_name string, reason string")
     return (expected.join(counts.filter(F.col("reason") == "kept"), ["table_name", "reason"], "left_anti")
             .select("table_name", "reason", F.lit(0).cast("long").alias("row_count")))
+
+
+def load_volume_daily(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows each raw table received per load day, with the share that repeats a row of that day.
+
+    A day with no rows, few rows or many exact repeats points at a missing,
+    partial or doubled load.
+    """
+    parts = []
+    for name, df in tables.items():
+        cols = [c for c in df.columns if c != "_load_ts"]
+        day = F.col("_load_ts").cast("date").alias("load_date")
+        per_row = df.groupBy(day, *cols).agg(F.count(F.lit(1)).alias("n"))
+        agg = per_row.groupBy("load_date").agg(
+            F.sum("n").cast("long").alias("rows_loaded"),
+            F.sum(F.col("n") - 1).cast("long").alias("repeated_rows"))
+        parts.append(agg.select(F.lit(name).alias("table_name"), "load_date", "rows_loaded", "repeated_rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

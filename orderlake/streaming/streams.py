@@ -84,9 +84,13 @@ def _first_arrivals(wh: Warehouse, source: str, name: str, reduce, key: str, sch
     full = _ddl(schema + ", batch_id bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = read_table(wh.spark, path, full).filter(F.col("batch_id") < batch_id).select(key)
-        fresh = reduce(batch).join(seen, key, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        overwrite_partitions(fresh.checkpoint(), path, ("batch_id",))
+        candidates = reduce(batch).checkpoint()
+        # Probe the emitted keys with this batch's keys (the small side, which
+        # Spark can broadcast), so the growing output is scanned but never shuffled.
+        emitted = (read_table(wh.spark, path, full).filter(F.col("batch_id") < batch_id).select(key)
+                   .join(candidates.select(key), key, "left_semi"))
+        fresh = candidates.join(emitted, key, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        overwrite_partitions(fresh, path, ("batch_id",))
 
     q = (wh.stream_raw(source).writeStream.foreachBatch(handle)
          .option("checkpointLocation", wh.checkpoint(name)).trigger(availableNow=True).start())

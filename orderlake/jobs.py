@@ -452,8 +452,15 @@ def refresh_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole daily run over the raw tables and landing files; row counts of every table."""
+    """The daily run over the landing files; row counts of every raw, silver and report table.
+
+    The raw tables as given are the warehouse before the run, with silver
+    already consumed from them; the run then loads the landing files as one
+    new batch, brings silver up to date and rebuilds the reports.  A silver
+    table whose new batch fails keeps what it had.
+    """
     wh = _warehouse_with(spark, tables_dir, "end_to_end_refresh")
+    silver_refresh.refresh_silver(wh)
     landing_ingest.land_lines(wh, RawTables(spark, tables_dir).table("landing_lines"))
     return daily_run.daily_run(wh, LANDING_LOAD_TS, DEFAULT_AS_OF)
 

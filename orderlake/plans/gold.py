@@ -95,16 +95,24 @@ def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame
         F.sum(F.col("o_rows") * F.coalesce(F.col("r_scores"), F.lit(0))).alias("scores"),
         F.sum(F.col("o_rows") * F.coalesce(F.col("r_ids"), F.lit(0))).alias("ids"),
     )
+    # One row per product before the dimension join: no product forms a wide join group.
+    per_product = per_order.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("rows").alias("rows"),
+        F.sum("score_sum").alias("score_sum"),
+        F.sum("scores").alias("scores"),
+        F.sum("ids").alias("ids"),
+    )
     p = products.groupBy("product_id", "category_name_en").agg(F.count(F.lit(1)).alias("d_rows"))
-    k = per_order.join(p, "product_id")
     d = F.col("d_rows")
-    agg = k.groupBy("product_id", "category_name_en").agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.sum(F.col("price_sum") * d).alias("revenue"),
-        F.sum(F.col("rows") * d).alias("rows"),
-        F.sum(F.col("score_sum") * d).alias("score_sum"),
-        F.sum(F.col("scores") * d).alias("scores"),
-        F.sum(F.col("ids") * d).alias("review_count"),
+    agg = per_product.join(p, "product_id").select(
+        "product_id", "category_name_en", "total_orders",
+        (F.col("price_sum") * d).alias("revenue"),
+        (F.col("rows") * d).alias("rows"),
+        (F.col("score_sum") * d).alias("score_sum"),
+        (F.col("scores") * d).alias("scores"),
+        (F.col("ids") * d).alias("review_count"),
     )
     return agg.select(
         "product_id", "category_name_en", "total_orders",
@@ -124,12 +132,14 @@ def customer_rfm(orders: DataFrame, items: DataFrame, customers: DataFrame,
     """
     cur = customers.filter(F.col("is_current")).select("customer_id", "city", "state")
     lines = _lines_per_order(items)
-    j = orders.select("order_id", "customer_id", "purchase_ts").join(lines, "order_id").join(cur, "customer_id")
-    agg = j.groupBy("customer_id", "city", "state").agg(
+    j = orders.select("order_id", "customer_id", "purchase_ts").join(lines, "order_id")
+    # One row per customer before the dimension join (a customer has one current version).
+    per_customer = j.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("frequency"),
         F.sum("total").alias("total"),
         F.max("purchase_ts").alias("last_ts"),
     )
+    agg = per_customer.join(cur, "customer_id")
     return agg.select(
         "customer_id", "city", "state", "frequency",
         rounded_money(F.col("total")).alias("monetary"),
@@ -186,16 +196,23 @@ def seller_performance(items: DataFrame, orders: DataFrame, sellers_raw: DataFra
         F.sum(F.col("o_rows") * F.col("r_sum")).alias("score_sum"),
         F.sum(F.col("o_rows") * F.coalesce(F.col("r_scores"), F.lit(0))).alias("scores"),
     )
+    # One row per seller before the seller join: the largest seller never forms a wide join group.
+    per_seller = per_order.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("orders_fulfilled"),
+        F.sum("total").alias("total"),
+        F.sum("score_sum").alias("score_sum"),
+        F.sum("scores").alias("scores"),
+        F.sum("late").alias("late"),
+    )
     s = sellers_raw.groupBy("seller_id", "seller_city", "seller_state").agg(
         F.count(F.lit(1)).alias("s_rows"))
-    k = per_order.join(s, "seller_id")
     m = F.col("s_rows")
-    agg = k.groupBy("seller_id", "seller_city", "seller_state").agg(
-        F.count(F.lit(1)).alias("orders_fulfilled"),
-        F.sum(F.col("total") * m).alias("total"),
-        F.sum(F.col("score_sum") * m).alias("score_sum"),
-        F.sum(F.col("scores") * m).alias("scores"),
-        F.sum(F.col("late") * m).alias("late"),
+    agg = per_seller.join(s, "seller_id").select(
+        "seller_id", "seller_city", "seller_state", "orders_fulfilled",
+        (F.col("total") * m).alias("total"),
+        (F.col("score_sum") * m).alias("score_sum"),
+        (F.col("scores") * m).alias("scores"),
+        (F.col("late") * m).alias("late"),
     )
     return agg.select(
         "seller_id", "seller_city", "seller_state", "orders_fulfilled",

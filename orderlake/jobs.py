@@ -115,26 +115,6 @@ def _rfm(s: Silver, as_of: dt.date) -> DataFrame:
     return gold.customer_rfm(s.fact_orders, s.fact_order_items, s.dim_customers, as_of)
 
 
-def report_frames(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The five reports over silver computed from a folder of raw tables."""
-    s = Silver(spark, tables_dir)
-    return gold_reports(s.fact_orders, s.fact_order_items, s.fact_payments, s.fact_reviews,
-                        s.dim_customers, s.dim_products, s.raw.sellers, as_of)
-
-
-def gold_reports(orders: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame,
-                 customers: DataFrame, products: DataFrame, sellers_raw: DataFrame,
-                 as_of: dt.date) -> dict[str, DataFrame]:
-    """The five stored reports, keyed by their table names."""
-    return {
-        "rpt_daily_revenue": gold.daily_revenue(orders, items),
-        "rpt_product_performance": gold.product_performance(products, items, orders, reviews),
-        "rpt_customer_segments": gold.customer_segments(gold.customer_rfm(orders, items, customers, as_of)),
-        "rpt_payment_analysis": gold.payment_analysis(payments),
-        "rpt_seller_performance": gold.seller_performance(items, orders, sellers_raw, reviews),
-    }
-
-
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily delivered revenue report, stored as rpt_daily_revenue."""
     s = Silver(spark, tables_dir)

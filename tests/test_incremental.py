@@ -133,3 +133,17 @@ def test_run_history_window(spark):
                                  "completed_time timestamp_ntz, error_message string, rows_loaded bigint")
     got = [r.run_id for r in run_history(runs, now).collect()]
     assert got == [0, 1]
+
+
+def test_two_batches_equal_one_when_keys_are_disjoint(spark):
+    one = _wh(spark, "one-batch")
+    one.land_raw("raw_order_items", raw(spark, "raw_order_items",
+                                        [_item("a", 1, T0), _item("b", 1, T1)], T0), "1")
+    refresh_silver(one, ("fact_order_items",))
+    two = _wh(spark, "two-batches")
+    two.land_raw("raw_order_items", raw(spark, "raw_order_items", [_item("a", 1, T0)], T0), "1")
+    refresh_silver(two, ("fact_order_items",))
+    two.land_raw("raw_order_items", raw(spark, "raw_order_items", [_item("b", 1, T1)], T1), "2")
+    refresh_silver(two, ("fact_order_items",))
+    assert sorted(map(tuple, one.read_silver("fact_order_items").collect())) == \
+        sorted(map(tuple, two.read_silver("fact_order_items").collect()))

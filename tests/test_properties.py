@@ -52,3 +52,24 @@ def test_history_laws_and_incremental_equals_full(spark, batch_list):
     last = len(batch_list) - 1
     customer_changes(wh, _raw(spark, [[]] * last + [batch_list[last]]), last + 1)
     assert _history(wh.read_dim_customers()) == _history(full)
+
+
+def test_reports_do_not_depend_on_partitioning(spark):
+    from orderlake import jobs
+    from orderlake.plans import gold
+    from tests.conftest import data_dir, rows_of
+
+    s = jobs.Silver(spark, data_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append((
+                sorted(rows_of(gold.daily_revenue(s.fact_orders.repartition(int(n)), s.fact_order_items))),
+                sorted(rows_of(gold.seller_performance(s.fact_order_items, s.fact_orders, s.raw.sellers,
+                                                       s.fact_reviews.repartition(int(n))))),
+            ))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]

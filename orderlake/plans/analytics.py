@@ -172,15 +172,44 @@ def order_status_daily(fact_orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
+def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group: row count, exact median (mean of the two middle values when even) and maximum.
+
+    Rows are first counted per (group, value), a partial aggregate, and the
+    middle ranks are found from running counts over each group's distinct
+    values; no group's values are ever held in memory at once.
+    """
+    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(group)
+    ranked = counts.select(group, value, "_c",
+                           F.sum("_c").over(running).alias("_upto"),
+                           F.sum("_c").over(whole).alias("_n"))
+    low = F.floor((F.col("_n") + 1) / 2)
+    high = F.floor(F.col("_n") / 2) + 1
+    before = F.col("_upto") - F.col("_c")
+
+    def holds(k):
+        return (before < k) & (k <= F.col("_upto"))
+
+    agg = ranked.groupBy(group).agg(
+        F.first("_n").alias("rows"),
+        F.min(F.when(holds(low), F.col(value))).alias("_low"),
+        F.min(F.when(holds(high), F.col(value))).alias("_high"),
+        F.max(value).alias("_max"),
+    )
+    return agg.select(group, "rows", ((F.col("_low") + F.col("_high")) / 2).alias("median"),
+                      F.col("_max").alias("max"))
+
+
 def approval_lag_daily(fact_orders: DataFrame) -> DataFrame:
     """Per purchase day: orders with both times, median and largest approval lag in hours."""
     o = current_orders(fact_orders).filter(F.col("purchase_ts").isNotNull() & F.col("approved_ts").isNotNull())
     lag = seconds_between(F.col("purchase_ts"), F.col("approved_ts")).cast("double") / F.lit(3600.0)
-    return (o.select(F.col("purchase_ts").cast("date").alias("order_date"), lag.alias("lag"))
-            .groupBy("order_date").agg(
-                F.count(F.lit(1)).alias("orders"),
-                F.percentile(F.col("lag"), F.lit(0.5)).alias("median_hours"),
-                F.max("lag").alias("max_hours")))
+    lags = o.select(F.col("purchase_ts").cast("date").alias("order_date"), lag.alias("lag"))
+    m = exact_median(lags, "order_date", "lag")
+    return m.select("order_date", F.col("rows").alias("orders"), F.col("median").alias("median_hours"),
+                    F.col("max").alias("max_hours"))
 
 
 def review_score_by_lateness(fact_orders: DataFrame, fact_reviews: DataFrame) -> DataFrame:

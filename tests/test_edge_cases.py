@@ -248,3 +248,12 @@ def test_landing_records_do_not_depend_on_chunk_size(spark, monkeypatch):
         monkeypatch.setattr(landing, "LINES_PER_CHUNK", size)
         assert parse() == whole
     assert [r[1] for r in whole] == ["a,b,c", '"x\n\ny",2,3', "4,5,6", '"q""\n",7,8', "9,10"]
+
+
+def test_exact_median_odd_even_and_repeats(spark):
+    from orderlake.plans.analytics import exact_median
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("a", 2.0), ("b", 1.0), ("b", 4.0), ("c", 5.0),
+                                ("c", 5.0), ("c", 9.0), ("c", 1.0)], "g string, v double")
+    got = {r.g: (r.rows, r.median, r.max) for r in exact_median(df, "g", "v").collect()}
+    assert got == {"a": (3, 2.0, 3.0), "b": (2, 2.5, 4.0), "c": (4, 5.0, 9.0)}

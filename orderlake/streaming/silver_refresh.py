@@ -20,10 +20,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import _parse_datatype_string
 
 from orderlake.functions import ntz_literal
 from orderlake.operators import location_versions
 from orderlake.plans import silver
+from orderlake.sources.storage import read_table
 from orderlake.sources.warehouse import Warehouse
 
 # Silver table -> the raw table it consumes.
@@ -188,6 +190,12 @@ def backfill_silver(wh: Warehouse, raw: dict[str, DataFrame], tables=tuple(SOURC
     return out
 
 
+def run_log(wh: Warehouse) -> DataFrame:
+    """Every run record the warehouse has logged, in the task-run layout (run_id, name, state,
+    scheduled_time, completed_time, error_message, rows_loaded)."""
+    return read_table(wh.spark, wh.state("task_runs"), _parse_datatype_string(RUN_SCHEMA))
+
+
 def run_records_frame(wh: Warehouse, records: list[RunRecord]) -> DataFrame:
     """Run records as the refresh report: name, state, rows_loaded, error_message."""
     rows = [(r.table, r.state, r.rows_loaded, r.error_message) for r in records]

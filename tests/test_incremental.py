@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderlake.plans.audit import run_history
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import daily_run, landing_ingest, streams
-from orderlake.streaming.silver_refresh import refresh_silver, replay_load
+from orderlake.streaming.silver_refresh import refresh_silver, replay_load, run_log
 from tests.rows import T0, T1, T2, raw
 
 
@@ -37,8 +37,9 @@ def test_rerun_adds_nothing_and_new_rows_are_consumed_once(spark):
     third = {r.table: r.rows_loaded for r in refresh_silver(wh, ("fact_orders",))}
     assert (first["fact_orders"], again["fact_orders"], third["fact_orders"]) == (2, 0, 1)
     assert sorted(r.order_id for r in wh.read_silver("fact_orders").collect()) == ["a", "b", "c"]
-    log = spark.read.parquet(wh.state("task_runs"))
+    log = run_log(wh)
     assert log.filter(F.col("state") == "SUCCEEDED").count() == 3
+    assert run_history(log, wh.now()).count() == 3
 
 
 def test_failed_table_is_recorded_and_others_complete(spark):

@@ -66,3 +66,12 @@ def test_load_feeds_counts(spark, tmp_path):
     wh = Warehouse.fresh(spark, "csv-load")
     counts = csv_ingest.load_feeds(wh, landing, dt.datetime(2023, 2, 1, 2), "first", ("payments",)).collect()
     assert [(r.feed, r.accepted, r.rejected) for r in counts] == [("payments", 5, 2)]
+
+
+def test_list_landing_reads_metadata_only(spark, tmp_path):
+    _write(str(tmp_path / "payments"), "p1.csv", HEADER + BODY)
+    _write(str(tmp_path / "orders"), "o1.csv", "order_id\n")
+    files = {os.path.basename(r.path): r.length for r in csv_feed.list_landing(spark, str(tmp_path)).collect()}
+    assert files == {"p1.csv": len((HEADER + BODY).encode()), "o1.csv": 9}
+    plan = csv_feed.list_landing(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan.split("ReadSchema:")[-1].split("\n")[0]

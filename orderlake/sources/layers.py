@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderlake.sources.feeds import RAW_COLUMNS, SILVER_SCHEMAS, raw_schema
-from orderlake.sources.warehouse import DIM_CLOSED, DIM_CURRENT, Warehouse
+from orderlake.sources.warehouse import DIM_ENDS, DIM_VERSIONS, END_COLUMNS, VERSION_COLUMNS, Warehouse
 
 LAYER_NAMES = ("raw", "silver", "gold")
 
@@ -21,8 +22,9 @@ def declared_tables(wh: Warehouse) -> list[tuple[str, str, str, str]]:
         out.append(("raw", t, _columns_ddl(raw_schema(t)) + ", `ingest_batch` string", "ingest_batch"))
     for t, schema in SILVER_SCHEMAS.items():
         if t == "dim_customers":
-            for name in (DIM_CLOSED, DIM_CURRENT):
-                out.append(("silver", name, _columns_ddl(schema) + ", `batch_id` bigint", "batch_id"))
+            for name, cols in ((DIM_VERSIONS, VERSION_COLUMNS), (DIM_ENDS, END_COLUMNS)):
+                part = StructType([f for f in schema.fields if f.name in cols])
+                out.append(("silver", name, _columns_ddl(part) + ", `batch_id` bigint", "batch_id"))
         else:
             out.append(("silver", t, _columns_ddl(schema) + ", `batch_id` bigint", "batch_id"))
     return out

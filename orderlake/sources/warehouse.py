@@ -4,8 +4,8 @@ Layout under the root::
 
     raw/<raw table>/ingest_batch=<id>/       all-text feed rows and _load_ts
     silver/<fact or dim_products>/batch_id=<n>/   rows written by stream batch n
-    silver/dim_customers_closed/batch_id=<n>/  versions closed by stream batch n
-    silver/dim_customers_current/batch_id=<n>/ current versions after batch n
+    silver/dim_customers_versions/batch_id=<n>/ customer versions opened by stream batch n
+    silver/dim_customers_ends/batch_id=<n>/     end times of the versions batch n closed
     gold/<report>/
     _quarantine/<table>/
     _state/checkpoints/<stream>/, _state/<log table>/
@@ -35,8 +35,10 @@ from orderlake.sources.storage import (
     write_table,
 )
 
-DIM_CLOSED = "dim_customers_closed"
-DIM_CURRENT = "dim_customers_current"
+DIM_VERSIONS = "dim_customers_versions"
+DIM_ENDS = "dim_customers_ends"
+VERSION_COLUMNS = ("customer_id", "customer_unique_id", "zip_code_prefix", "city", "state", "dw_start_ts")
+END_COLUMNS = ("customer_id", "dw_start_ts", "dw_end_ts")
 
 
 def _with_column(schema: StructType, name: str) -> StructType:
@@ -118,46 +120,47 @@ class Warehouse:
             return self.read_dim_customers()
         return self.read_silver_batches(name).drop("batch_id")
 
-    def customer_batches(self) -> list[int]:
-        """Stream batch ids with a stored current-customer snapshot."""
-        path = self.path("silver", DIM_CURRENT)
-        if not path_exists(self.spark, path):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        out = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch_id="):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+    # The customer history is stored as what each stream batch changed: the
+    # versions it opened and the end times of the versions it closed.  Storage
+    # grows with the number of versions, and a replayed batch rewrites only its
+    # own two partitions.  A batch counts once its versions partition exists
+    # (it is written last); ends of a later, unfinished batch are ignored.
+
+    def _versions(self) -> DataFrame:
+        schema = StructType([f for f in SILVER_SCHEMAS["dim_customers"].fields if f.name in VERSION_COLUMNS])
+        return read_table(self.spark, self.path("silver", DIM_VERSIONS), _with_long(schema, "batch_id"))
+
+    def _ends(self) -> DataFrame:
+        schema = StructType([f for f in SILVER_SCHEMAS["dim_customers"].fields if f.name in END_COLUMNS])
+        return read_table(self.spark, self.path("silver", DIM_ENDS), _with_long(schema, "batch_id"))
+
+    def _history(self, below: int | None) -> DataFrame:
+        versions, ends = self._versions(), self._ends()
+        if below is not None:
+            versions = versions.filter(F.col("batch_id") < below)
+            ends = ends.filter(F.col("batch_id") < below)
+        else:
+            done = versions.agg(F.max("batch_id")).first()[0]
+            ends = ends.filter(F.col("batch_id") <= F.lit(done if done is not None else -1))
+        key = versions["customer_id"].eqNullSafe(ends["customer_id"]) & (versions["dw_start_ts"] == ends["dw_start_ts"])
+        joined = versions.join(ends.select("customer_id", "dw_start_ts", "dw_end_ts"), key, "left")
+        return joined.select(
+            versions["customer_id"], "customer_unique_id", "zip_code_prefix", "city", "state",
+            ends["dw_end_ts"].isNull().alias("is_current"), versions["dw_start_ts"], ends["dw_end_ts"])
 
     def current_customers(self, below: int | None = None) -> DataFrame:
-        """Current customer versions after the latest completed batch (before ``below``)."""
-        batches = [b for b in self.customer_batches() if below is None or b < below]
-        schema = SILVER_SCHEMAS["dim_customers"]
-        if not batches:
-            return self.spark.createDataFrame([], schema)
-        return (read_table(self.spark, self.path("silver", DIM_CURRENT), _with_long(schema, "batch_id"))
-                .filter(F.col("batch_id") == batches[-1]).drop("batch_id"))
+        """Current customer versions after every batch before ``below`` (all batches if None)."""
+        return self._history(below).filter(F.col("is_current"))
 
     def read_dim_customers(self) -> DataFrame:
-        """Closed versions of completed batches plus the latest current snapshot."""
-        schema = SILVER_SCHEMAS["dim_customers"]
-        batches = self.customer_batches()
-        if not batches:
-            return self.spark.createDataFrame([], schema)
-        closed = (read_table(self.spark, self.path("silver", DIM_CLOSED), _with_long(schema, "batch_id"))
-                  .filter(F.col("batch_id") <= batches[-1]).drop("batch_id"))
-        return closed.unionByName(self.current_customers())
-
-    def write_customer_batch(self, batch_id: int, closed: DataFrame, current: DataFrame) -> None:
-        cols = list(SILVER_SCHEMAS["dim_customers"].fieldNames())
-        overwrite_partitions(closed.select(*cols).withColumn("batch_id", F.lit(batch_id).cast("long")),
-                             self.path("silver", DIM_CLOSED), ("batch_id",))
-        overwrite_partitions(current.select(*cols).withColumn("batch_id", F.lit(batch_id).cast("long")),
-                             self.path("silver", DIM_CURRENT), ("batch_id",))
+        """Every customer version with its validity interval and current flag."""
+        return self._history(None)
+
+    def write_customer_batch(self, batch_id: int, opened: DataFrame, ended: DataFrame) -> None:
+        """Store what one batch changed: end times first, the opened versions last."""
+        tag = F.lit(batch_id).cast("long").alias("batch_id")
+        overwrite_partitions(ended.select(*END_COLUMNS, tag), self.path("silver", DIM_ENDS), ("batch_id",))
+        overwrite_partitions(opened.select(*VERSION_COLUMNS, tag), self.path("silver", DIM_VERSIONS), ("batch_id",))
 
     # --- reports and logs ----------------------------------------------------
     def write_report(self, name: str, df: DataFrame) -> DataFrame:

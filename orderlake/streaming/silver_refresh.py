@@ -93,7 +93,7 @@ def customer_changes(wh: Warehouse, raw_batch: DataFrame, batch_id: int) -> Data
 
     Current versions of the customers in the batch seed the comparison; the
     batch's cleaned rows open versions where city or state changes.  Stores
-    the versions closed in this batch and the new current snapshot under
+    the versions opened and the end times of the versions closed under
     ``batch_id`` and returns the versions opened (with previous values).
     """
     clean = silver.clean_customers(raw_batch)
@@ -107,13 +107,9 @@ def customer_changes(wh: Warehouse, raw_batch: DataFrame, batch_id: int) -> Data
                         F.lit(False).alias("_seed"))
     versions = location_versions(seeds.unionByName(rows), "customer_id", silver.CUSTOMER_TRACKED,
                                  "load_ts", silver.CUSTOMER_CARRIED).checkpoint()
-    untouched = current.join(touched, hit, "left_anti")
-    dim_cols = list(silver.DIM_CUSTOMER_COLUMNS)
-    new_current = untouched.select(*dim_cols).unionByName(
-        versions.filter(F.col("is_current")).select(*dim_cols))
-    closed = versions.filter(~F.col("is_current")).select(*dim_cols)
-    wh.write_customer_batch(batch_id, closed, new_current)
-    return versions.filter(~F.col("_seed"))
+    opened = versions.filter(~F.col("_seed"))
+    wh.write_customer_batch(batch_id, opened, versions.filter(~F.col("is_current")))
+    return opened
 
 
 def _handler(wh: Warehouse, table: str, counts: dict[str, int]):

@@ -134,8 +134,13 @@ class Warehouse:
         schema = StructType([f for f in SILVER_SCHEMAS["dim_customers"].fields if f.name in END_COLUMNS])
         return read_table(self.spark, self.path("silver", DIM_ENDS), _with_long(schema, "batch_id"))
 
-    def _history(self, below: int | None) -> DataFrame:
+    def _history(self, below: int | None, keys: DataFrame | None = None) -> DataFrame:
         versions, ends = self._versions(), self._ends()
+        if keys is not None:
+            # Keep only the given customers before the join; the key set is the
+            # small side, so the stored history is scanned but not shuffled.
+            versions = versions.join(keys, versions["customer_id"].eqNullSafe(keys["customer_id"]), "left_semi")
+            ends = ends.join(keys, ends["customer_id"].eqNullSafe(keys["customer_id"]), "left_semi")
         if below is not None:
             versions = versions.filter(F.col("batch_id") < below)
             ends = ends.filter(F.col("batch_id") < below)
@@ -148,9 +153,10 @@ class Warehouse:
             versions["customer_id"], "customer_unique_id", "zip_code_prefix", "city", "state",
             ends["dw_end_ts"].isNull().alias("is_current"), versions["dw_start_ts"], ends["dw_end_ts"])
 
-    def current_customers(self, below: int | None = None) -> DataFrame:
-        """Current customer versions after every batch before ``below`` (all batches if None)."""
-        return self._history(below).filter(F.col("is_current"))
+    def current_customers(self, below: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """Current customer versions after every batch before ``below`` (all batches if None),
+        optionally only for the customers in ``keys`` (a ``customer_id`` column)."""
+        return self._history(below, keys).filter(F.col("is_current"))
 
     def read_dim_customers(self) -> DataFrame:
         """Every customer version with its validity interval and current flag."""

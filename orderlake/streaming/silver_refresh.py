@@ -97,10 +97,8 @@ def customer_changes(wh: Warehouse, raw_batch: DataFrame, batch_id: int) -> Data
     ``batch_id`` and returns the versions opened (with previous values).
     """
     clean = silver.clean_customers(raw_batch)
-    current = wh.current_customers(below=batch_id)
     touched = clean.select("customer_id").distinct()
-    hit = current["customer_id"].eqNullSafe(touched["customer_id"])
-    seeds = current.join(touched, hit, "left_semi").select(
+    seeds = wh.current_customers(below=batch_id, keys=touched).select(
         "customer_id", *silver.CUSTOMER_CARRIED, *silver.CUSTOMER_TRACKED,
         F.col("dw_start_ts").alias("load_ts"), F.lit(True).alias("_seed"))
     rows = clean.select("customer_id", *silver.CUSTOMER_CARRIED, *silver.CUSTOMER_TRACKED, "load_ts",

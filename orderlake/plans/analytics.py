@@ -172,19 +172,38 @@ def order_status_daily(fact_orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("orders")))
 
 
-def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
+# Rank accuracy of the sketch that brackets the median; the exact ranking
+# then runs over about 6/MEDIAN_ACCURACY of each group's rows.
+MEDIAN_ACCURACY = 10_000
+
+
+def exact_median(df: DataFrame, group: str, value: str, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Per group: row count, exact median (mean of the two middle values when even) and maximum.
 
-    Rows are first counted per (group, value), a partial aggregate, and the
-    middle ranks are found from running counts over each group's distinct
-    values; no group's values are ever held in memory at once.
+    A quantile sketch per group (rank error at most 1/accuracy of the group)
+    gives a low and a high bound that surely enclose the two middle ranks.
+    Rows below the low bound are only counted, a partial aggregate; rows
+    inside the band are counted per value and ranked.  A group holding a
+    large share of all rows therefore never forms one large window.
     """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    margin = 3.0 / accuracy
+    bounds = df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max(value).alias("_max"),
+        F.min(value).alias("_min"),
+        F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"),
+    ).select(group, "_n", "_max", F.least(F.col("_q")[0], F.col("_min")).alias("_lo"),
+             F.col("_q")[1].alias("_hi"))
+    # One row per group: Spark broadcasts the bounds when their measured size is small.
+    tagged = df.join(bounds.select(group, "_lo", "_hi"), group)
+    below = (tagged.filter(F.col(value) < F.col("_lo")).groupBy(group)
+             .agg(F.count(F.lit(1)).alias("_below")))
+    band = (tagged.filter((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+            .groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")))
     running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(group)
-    ranked = counts.select(group, value, "_c",
-                           F.sum("_c").over(running).alias("_upto"),
-                           F.sum("_c").over(whole).alias("_n"))
+    ranked = (band.join(below, group, "left").join(bounds.select(group, "_n"), group)
+              .select(group, value, "_c", "_n",
+                      (F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_c").over(running)).alias("_upto")))
     low = F.floor((F.col("_n") + 1) / 2)
     high = F.floor(F.col("_n") / 2) + 1
     before = F.col("_upto") - F.col("_c")
@@ -192,14 +211,13 @@ def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
     def holds(k):
         return (before < k) & (k <= F.col("_upto"))
 
-    agg = ranked.groupBy(group).agg(
-        F.first("_n").alias("rows"),
+    middle = ranked.groupBy(group).agg(
         F.min(F.when(holds(low), F.col(value))).alias("_low"),
         F.min(F.when(holds(high), F.col(value))).alias("_high"),
-        F.max(value).alias("_max"),
     )
-    return agg.select(group, "rows", ((F.col("_low") + F.col("_high")) / 2).alias("median"),
-                      F.col("_max").alias("max"))
+    return bounds.join(middle, group, "left").select(
+        group, F.col("_n").alias("rows"), ((F.col("_low") + F.col("_high")) / 2).alias("median"),
+        F.col("_max").alias("max"))
 
 
 def approval_lag_daily(fact_orders: DataFrame) -> DataFrame:

@@ -257,3 +257,17 @@ def test_exact_median_odd_even_and_repeats(spark):
                                 ("c", 5.0), ("c", 9.0), ("c", 1.0)], "g string, v double")
     got = {r.g: (r.rows, r.median, r.max) for r in exact_median(df, "g", "v").collect()}
     assert got == {"a": (3, 2.0, 3.0), "b": (2, 2.5, 4.0), "c": (4, 5.0, 9.0)}
+
+
+def test_exact_median_with_a_coarse_sketch_and_a_large_group(spark):
+    import random
+
+    from orderlake.plans.analytics import exact_median
+
+    rng = random.Random(7)
+    values = [float(rng.randint(-50, 500)) for _ in range(3001)] + [1.5] * 999
+    df = spark.createDataFrame([("big", v) for v in values] + [("one", 2.0)], "g string, v double")
+    xs = sorted(values)
+    expected = (xs[len(xs) // 2 - 1] + xs[len(xs) // 2]) / 2
+    got = {r.g: (r.rows, r.median, r.max) for r in exact_median(df, "g", "v", accuracy=50).collect()}
+    assert got == {"big": (4000, expected, max(values)), "one": (1, 2.0, 2.0)}

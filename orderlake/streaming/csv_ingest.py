@@ -19,6 +19,7 @@ from orderlake.sources import csv_feed
 from orderlake.sources.feeds import LANDING_FEEDS
 from orderlake.sources.storage import overwrite_partitions, path_exists
 from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming.incremental import process_new_rows
 
 
 def _load(wh: Warehouse, feed: str, records: DataFrame, load_ts: dt.datetime, ingest_batch: str) -> dict:
@@ -63,8 +64,5 @@ def stream_new_files(wh: Warehouse, landing_root: str, feed: str, load_ts: dt.da
     def handle(batch: DataFrame, batch_id: int) -> None:
         _load(wh, feed, csv_feed.with_null_tokens(batch), load_ts or wh.now(), f"csv-{feed}-{batch_id:08d}")
 
-    query = (stream.writeStream.foreachBatch(handle)
-             .option("checkpointLocation", wh.checkpoint(f"csv_{feed}"))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    process_new_rows(stream, wh.checkpoint(f"csv_{feed}"), handle)
 

@@ -27,6 +27,7 @@ from orderlake.operators import location_versions
 from orderlake.plans import silver
 from orderlake.sources.storage import read_table
 from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming.incremental import start_new_rows
 
 # Silver table -> the raw table it consumes.
 SOURCES = {
@@ -126,11 +127,7 @@ def _handler(wh: Warehouse, table: str, counts: dict[str, int]):
 
 def start_table_stream(wh: Warehouse, table: str, counts: dict[str, int]):
     """Start the availableNow stream that brings one silver table up to date."""
-    return (wh.stream_raw(SOURCES[table]).writeStream
-            .foreachBatch(_handler(wh, table, counts))
-            .option("checkpointLocation", wh.checkpoint(table))
-            .trigger(availableNow=True)
-            .start())
+    return start_new_rows(wh.stream_raw(SOURCES[table]), wh.checkpoint(table), _handler(wh, table, counts))
 
 
 def refresh_silver(wh: Warehouse, tables=tuple(SOURCES), now: dt.datetime | None = None) -> list[RunRecord]:

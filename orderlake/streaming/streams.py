@@ -21,13 +21,10 @@ from orderlake.operators import keep_first
 from orderlake.plans import silver
 from orderlake.sources.storage import overwrite_partitions, read_table, write_table
 from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming.incremental import process_new_rows, start_new_rows
 from orderlake.streaming.silver_refresh import customer_changes, versions_with_previous
 
 
-def _run(query) -> None:
-    query.awaitTermination()
-
-
 def _complete_to_table(wh: Warehouse, name: str, finish=None):
     path = wh.path("gold", name)
 
@@ -46,12 +43,11 @@ def hourly_purchases(wh: Warehouse) -> DataFrame:
     rows = typed.groupBy("window_start").agg(F.count(F.lit(1)).alias("raw_rows"))
     orders = (typed.filter(F.col("order_id").isNotNull()).dropDuplicates(["window_start", "order_id"])
               .groupBy("window_start").agg(F.count(F.lit(1)).alias("orders")))
-    q1 = (rows.writeStream.outputMode("complete").foreachBatch(_complete_to_table(wh, "hourly_rows"))
-          .option("checkpointLocation", wh.checkpoint("hourly_rows")).trigger(availableNow=True).start())
-    q2 = (orders.writeStream.outputMode("complete").foreachBatch(_complete_to_table(wh, "hourly_orders"))
-          .option("checkpointLocation", wh.checkpoint("hourly_orders")).trigger(availableNow=True).start())
-    _run(q1)
-    _run(q2)
+    q1 = start_new_rows(rows, wh.checkpoint("hourly_rows"), _complete_to_table(wh, "hourly_rows"), "complete")
+    q2 = start_new_rows(orders, wh.checkpoint("hourly_orders"), _complete_to_table(wh, "hourly_orders"),
+                        "complete")
+    q1.awaitTermination()
+    q2.awaitTermination()
     r = read_table(wh.spark, wh.path("gold", "hourly_rows"), _ddl("window_start timestamp_ntz, raw_rows bigint"))
     o = read_table(wh.spark, wh.path("gold", "hourly_orders"), _ddl("window_start timestamp_ntz, orders bigint"))
     return r.join(o, "window_start", "left").select(
@@ -71,9 +67,8 @@ def payment_totals(wh: Warehouse) -> DataFrame:
     def finish(df: DataFrame) -> DataFrame:
         return df.select("load_date", "payment_type", "payments", rounded_money(F.col("amount")).alias("amount"))
 
-    q = (agg.writeStream.outputMode("complete").foreachBatch(_complete_to_table(wh, "payment_totals", finish))
-         .option("checkpointLocation", wh.checkpoint("payment_totals")).trigger(availableNow=True).start())
-    _run(q)
+    process_new_rows(agg, wh.checkpoint("payment_totals"), _complete_to_table(wh, "payment_totals", finish),
+                     "complete")
     return read_table(wh.spark, wh.path("gold", "payment_totals"),
                       _ddl("load_date date, payment_type string, payments bigint, amount double"))
 
@@ -92,9 +87,7 @@ def _first_arrivals(wh: Warehouse, source: str, name: str, reduce, key: str, sch
         fresh = candidates.join(emitted, key, "left_anti").withColumn("batch_id", F.lit(batch_id).cast("long"))
         overwrite_partitions(fresh, path, ("batch_id",))
 
-    q = (wh.stream_raw(source).writeStream.foreachBatch(handle)
-         .option("checkpointLocation", wh.checkpoint(name)).trigger(availableNow=True).start())
-    _run(q)
+    process_new_rows(wh.stream_raw(source), wh.checkpoint(name), handle)
     return read_table(wh.spark, path, full).drop("batch_id")
 
 
@@ -131,9 +124,7 @@ def customer_change_feed(wh: Warehouse) -> DataFrame:
         events = versions_with_previous(opened).withColumn("batch_id", F.lit(batch_id).cast("long"))
         overwrite_partitions(events, path, ("batch_id",))
 
-    q = (wh.stream_raw("raw_customers").writeStream.foreachBatch(handle)
-         .option("checkpointLocation", wh.checkpoint("customer_changes")).trigger(availableNow=True).start())
-    _run(q)
+    process_new_rows(wh.stream_raw("raw_customers"), wh.checkpoint("customer_changes"), handle)
     schema = ("customer_id string, change_ts timestamp_ntz, change_type string, city string, state string, "
               "previous_city string, previous_state string, batch_id bigint")
     return read_table(wh.spark, path, _ddl(schema)).drop("batch_id")

@@ -35,24 +35,39 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (),
     Among those, the smallest by ``order_by`` wins, ascending with NULLs last;
     a name written ``-name`` (a number or time) sorts descending.  The
     remaining columns break any further tie, so the result is repeatable.
+
+    The sort struct holds each column once: values are read back from their
+    sort keys, and only columns sorted in negated form travel a second time.
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    names = [c.lstrip("-") for c in order_by]
     parts: list[Column] = []
+    value_at: dict[str, str] = {}
+
+    def add(expr: Column) -> str:
+        name = f"k{len(parts)}"
+        parts.append(expr.alias(name))
+        return name
+
     if newest is not None:
-        parts += [F.col(newest).isNull(), _newest_first(F.col(newest))]
+        add(F.col(newest).isNull())
+        add(_newest_first(F.col(newest)))
     for c in order_by:
         name = c.lstrip("-")
-        value = _descending(df, name) if c.startswith("-") else F.col(name)
-        parts += [F.col(name).isNull(), value]
+        add(F.col(name).isNull())
+        if c.startswith("-"):
+            add(_descending(df, name))
+        else:
+            value_at.setdefault(name, add(F.col(name)))
+    for c in payload:
+        if c not in value_at and c != newest and c not in [o.lstrip("-") for o in order_by]:
+            add(F.col(c).isNull())
+            value_at[c] = add(F.col(c))
     for c in payload:
-        if c not in names and c != newest:
-            parts += [F.col(c).isNull(), F.col(c)]
-    named = [p.alias(f"k{i}") for i, p in enumerate(parts)]
-    named.append(F.struct(*[F.col(c) for c in payload]).alias("row"))
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*named)).alias("_pick"))
-    return picked.select(*keys, *[F.col(f"_pick.row.{c}").alias(c) for c in payload]).select(*df.columns)
+        if c not in value_at:
+            value_at[c] = add(F.col(c))
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*parts)).alias("_pick"))
+    return picked.select(*keys, *[F.col(f"_pick.{value_at[c]}").alias(c) for c in payload]).select(*df.columns)
 
 
 def duplicate_key_values(df: DataFrame, key: str) -> DataFrame:

@@ -5,8 +5,10 @@ counted once per matching order row, and an order with two reviews counts its
 lines twice where reviews are attached.  To keep that exact while avoiding
 wide joins, each report first aggregates the many side per join key (lines
 per order, reviews per order, sellers per location) and carries row counts
-as multipliers; the joins then see one row per key, and skewed keys (a large
-seller, a NULL id) are reduced map-side before any shuffle.
+as multipliers, and it reduces to one row per seller, product or customer
+before joining the seller rows, the product dimension or the current
+location.  Joins then see one row per key, and skewed keys (a large seller,
+a NULL id) are reduced map-side before any shuffle.
 
 Money is summed as exact decimals and rounded half away from zero.
 """

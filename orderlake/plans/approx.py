@@ -56,7 +56,8 @@ def approx_heavy_sellers(raw_items: DataFrame, min_share_pct: float = 0.75) -> D
     Per-seller counts are a partial aggregate, so the shuffle carries one row
     per seller and task; the grand total is the sum of the same counts.
     """
-    counts = raw_items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n"))
+    # One row per seller, stored once so the total and the shares read the same counts.
+    counts = raw_items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     total = counts.agg(F.sum("n")).first()[0] or 0
     if total == 0:
         return counts.select("seller_id", F.lit(0.0).alias("share_pct")).filter(F.lit(False))

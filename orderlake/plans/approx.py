@@ -1,8 +1,9 @@
 """Cheap estimates: distinct buyers, delay quantiles and heavy sellers.
 
-Each runs as a single partial aggregation (HyperLogLog++ registers, quantile
-summaries or plain counts), so the shuffle carries one small sketch per group
-and task, whatever the data volume.
+Each rests on a partial aggregation (HyperLogLog++ registers, quantile
+summaries or plain counts), so the shuffle carries one small sketch or count
+per group and task, whatever the data volume.  The buyer estimate recounts
+only the days whose estimate is small, where an exact answer is cheap.
 """
 
 from __future__ import annotations

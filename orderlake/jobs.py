@@ -396,7 +396,9 @@ def _warehouse_with(spark: SparkSession, tables_dir: str, purpose: str, tables=t
 
 def refresh_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First daily silver run over the raw tables: one run record per silver table."""
-    wh = _warehouse_with(spark, tables_dir, "refresh_silver")
+    # Silver reads six feeds and the category translation; sellers feed only the reports.
+    needed = tuple(t for t in RAW_COLUMNS if t != "raw_sellers")
+    wh = _warehouse_with(spark, tables_dir, "refresh_silver", needed)
     return silver_refresh.run_records_frame(wh, silver_refresh.refresh_silver(wh))
 
 

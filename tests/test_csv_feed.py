@@ -75,3 +75,12 @@ def test_list_landing_reads_metadata_only(spark, tmp_path):
     assert files == {"p1.csv": len((HEADER + BODY).encode()), "o1.csv": 9}
     plan = csv_feed.list_landing(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
     assert "content" not in plan.split("ReadSchema:")[-1].split("\n")[0]
+
+
+def test_load_tolerant_with_custom_null_tokens(spark, tmp_path):
+    _write(str(tmp_path / "payments"), "p1.csv", HEADER + BODY)
+    good, bad = csv_feed.load_tolerant(spark, str(tmp_path / "payments"), "payments", null_tokens=("NULL",))
+    rows = {r.order_id: r for r in good.collect()}
+    assert "null" in rows and rows["null"].payment_type == "Null"
+    assert rows["o3\nsplit"].payment_value is None
+    assert bad.count() == 2 and all(r.source_file.endswith("p1.csv") for r in bad.collect())

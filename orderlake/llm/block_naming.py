@@ -26,11 +26,11 @@ def _block_names(texts: DataFrame, block_chars: int) -> DataFrame:
     cut = F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(
         F.regexp_extract_all("text", F.lit("(?s).{1,%d}" % block_chars), F.lit(0)))
     blocks = (texts.select("row", "doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("sha"), cut.alias("cut"))
-              .select("row", "doc_id", "sha", F.size("cut").alias("n"), F.posexplode("cut").alias("pos", "block"))
+              .select("row", "doc_id", "sha", F.size("cut").alias("n"), F.posexplode_outer("cut").alias("pos", "block"))
               # The document's own columns travel with its first block only.
               .withColumn("doc_id", F.when(F.col("pos") == 0, F.col("doc_id")))
               .withColumn("sha", F.when(F.col("pos") == 0, F.col("sha"))))
-    names = _named(texts.select(F.explode(cut).alias("block")))
+    names = _named(texts.select(F.explode_outer(cut).alias("block")))
     return blocks.join(names, "block").drop("block")
 
 

@@ -50,6 +50,10 @@ def text_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["text"])
 
 
+def hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 class Words:
     """The lower-cased words of a batch of texts, as codes into the batch's distinct words.
 
@@ -66,8 +70,7 @@ class Words:
         coded = flat.filter(pa.array(real)).dictionary_encode()
         self.codes = coded.indices.to_numpy()
         self.distinct = coded.dictionary
-        self.hashes = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in self.distinct.to_pylist()),
-                                  np.uint64, len(self.distinct))
+        self.hashes = hashes(self.distinct.to_pylist())
 
     def __len__(self) -> int:
         return len(self.starts) - 1

@@ -27,9 +27,20 @@ def _with_shingles(texts: DataFrame) -> DataFrame:
     def joined(a: str, b: str, shift: int) -> Column:
         return F.zip_with(a, F.slice(b, F.lit(shift + 1), F.size(b)), lambda x, y: F.xxhash64(x, y))
 
-    pairs = words.filter(F.size("w") >= 5).withColumn("w2", joined("w", "w", 1))
-    fours = pairs.withColumn("w4", joined("w2", "w2", 2))
-    return fours.withColumn("shingles", F.slice(joined("w4", "w", 4), F.lit(1), F.greatest(F.size("w") - 4, F.lit(0)))).drop("text", "w", "w2", "w4")
+    fours = words.withColumn("w2", joined("w", "w", 1)).withColumn("w4", joined("w2", "w2", 2))
+    count = F.size("w") - 4
+    return fours.withColumn("shingles", F.when(count > 0, F.slice(joined("w4", "w", 4), F.lit(1), F.greatest(count, F.lit(0))))) \
+        .drop("text", "w", "w2", "w4")
+
+
+def _each_shingle(texts: DataFrame, position: str) -> DataFrame:
+    """One row per 5-gram.
+
+    The outer form of explode keeps Spark from computing all 5-grams once more
+    to filter out empty lists; texts without any give a NULL that joins nothing.
+    """
+    others = [c for c in texts.columns if c != "text"]
+    return _with_shingles(texts).select(*others, F.posexplode_outer("shingles").alias(position, "shingle"))
 
 
 def _fingerprints(shingles: DataFrame, keys: list[str]) -> DataFrame:
@@ -62,20 +73,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
     items without an id match nothing.  Repeated items count once, repeated
     documents give one row.  Other columns are ignored.
     """
-    items = _with_shingles(benchmark.filter("item_id is not null").groupBy("item_id").agg(F.min("text").alias("text")))
-    items = stored(items.select("item_id", F.size("shingles").alias("length"), F.posexplode("shingles").alias("at", "shingle")),
-                   "benchmark-shingles")
+    items = benchmark.filter("item_id is not null").groupBy("item_id").agg(F.min("text").alias("text"))
+    items = stored(_each_shingle(items, "at").filter("shingle is not null"), "benchmark-shingles")
+    items = items.join(items.groupBy("item_id").agg(F.count(F.lit(1)).cast("int").alias("length")), "item_id")
     weights = items.groupBy("shingle").agg((1 / F.count_distinct("item_id")).alias("weight"))
     each = docs.select("doc_id", text_key(docs).alias("text_key"), "text")
-    hits = (_with_shingles(each).select("doc_id", "text_key", F.posexplode("shingles").alias("pos", "shingle"))
-            .join(items, "shingle"))
+    hits = _each_shingle(each, "pos").join(items, "shingle")
     starts = stored(hits.select("doc_id", "text_key", "item_id", "length",
                                 F.greatest(F.lit(0), F.col("pos") - F.col("at")).alias("start")).distinct(), "leak-windows")
     # Only documents with a window are read a second time, for the windows' other words.
     held = broadcast_if_small(stored(starts.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(),
                                      "leak-documents"))
     again = each.join(held, each["doc_id"].eqNullSafe(F.col("_id")) & (each["text_key"] == F.col("_key")), "left_semi")
-    words = _with_shingles(again).select("doc_id", "text_key", F.posexplode("shingles").alias("pos", "shingle")).distinct()
+    words = _each_shingle(again, "pos").distinct()
     wanted = starts.withColumn("pos", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)))
     words = words.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("pos").alias("_pos"), "shingle")
     key = ["doc_id", "text_key", "item_id", "start", "length"]

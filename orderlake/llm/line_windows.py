@@ -17,7 +17,7 @@ _KEY = ["doc_id", "text_key"]
 
 def _windows(docs: DataFrame, lines: int) -> DataFrame:
     """Each window's digest and the positions of its lines."""
-    each = (docs.select(*_KEY, F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
+    each = (docs.select(*_KEY, F.posexplode_outer(F.split("text", "\n", -1)).alias("pos", "line"))
             .filter(F.trim(F.translate("line", "\t\r", "  ")) != "")
             .select(*_KEY, "pos", F.unhex(F.md5(F.col("line").cast("binary"))).alias("digest")))
     order = Window.partitionBy(*_KEY).orderBy("pos")

@@ -1,7 +1,9 @@
 """Toxicity by FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-Features are the presence of words, adjacent word pairs and pairs with one word
-between them, hashed to a fixed number of slots.  Per-coordinate learning rates
+Features are the presence of words (without punctuation around them, and cut to
+their first letters, so that inflected and compound forms count together),
+adjacent word pairs and pairs with one word between them, hashed to a fixed
+number of slots.  Per-coordinate learning rates
 and an L1 penalty leave few non-zero weights, which travel with the scoring
 function to every task.
 """
@@ -9,25 +11,33 @@ function to every task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import Words, documents, fold, mix64
+from orderlake.llm.common import Words, documents, fold, hashes, mix64
 from orderlake.llm.quality_rules import one_label
 
 SLOTS = 1 << 20
+STEMS = (4, 5, 7)  # leading letters
 TRAINING_ROWS = 8_000
 
 
 def slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Feature slots of all texts in one array, and the text each slot belongs to."""
     words = Words(texts)
-    h = mix64(words.hashes)[words.codes] if len(words.codes) else np.zeros(0, np.uint64)
+    names = [w.strip(punctuation) for w in words.distinct.to_pylist()]
+    h = mix64(hashes(names))[words.codes] if names else np.zeros(0, np.uint64)
     text = np.repeat(np.arange(len(words)), np.diff(words.starts))
     found, owner = [h], [text]
+    for length in STEMS:
+        stem = mix64(hashes([w[:length] for w in names]) + np.uint64(length))
+        longer = np.array([len(w) > length for w in names] or [False])[words.codes]
+        found.append(stem[words.codes[longer]])
+        owner.append(text[longer])
     for gap, factor in ((1, 0x9E3779B97F4A7C15), (2, 0xC2B2AE3D27D4EB4F)):
         same = text[gap:] == text[:-gap]
         found.append(mix64(h[:-gap] * np.uint64(factor) + h[gap:])[same])
@@ -38,7 +48,7 @@ def slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Ftrl:
     """Logistic regression over binary features with FTRL-proximal updates."""
 
-    def __init__(self, alpha: float = 0.15, beta: float = 1.0, l1: float = 1.0, l2: float = 1.0):
+    def __init__(self, alpha: float = 0.5, beta: float = 1.0, l1: float = 12.0, l2: float = 0.0):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z, self.n = np.zeros(SLOTS + 1), np.zeros(SLOTS + 1)  # the last slot is the intercept
 

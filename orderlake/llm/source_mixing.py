@@ -19,6 +19,7 @@ from orderlake.llm.common import WORD_PATTERN, documents, stored
 
 WEIGHTS = (5, 2, 1)  # by source in code-point order, repeating
 MAX_REPEATS = 3
+MAX_SHARDS = 4096  # about; a large corpus gets larger shards, not more of them
 
 
 def apportion(votes: np.ndarray, seats: int, caps: np.ndarray) -> np.ndarray:
@@ -59,7 +60,7 @@ def capped_targets(sizes: np.ndarray, weights: np.ndarray, max_repeats: int) ->
 def _quotas(sizes: DataFrame, weights: tuple, max_repeats: int, block: int, seed: int) -> DataFrame:
     """Per source and shard: the passes and the run of words to take.
 
-    Only totals reach the driver: one row per source and per shard of a fixed number of words.
+    Only totals reach the driver: one row per shard, of which there are about ``MAX_SHARDS`` plus one per source.
     """
     totals = sizes.groupBy("source", "shard").agg(F.sum("size").alias("size")).toPandas()
     totals["source"] = totals["source"].astype(object).where(totals["source"].notna(), None)
@@ -84,7 +85,7 @@ def _quotas(sizes: DataFrame, weights: tuple, max_repeats: int, block: int, seed
 
 
 def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MAX_REPEATS, block_words: int = 16,
-                shard_words: int = 1 << 22, seed: int = 17) -> DataFrame:
+                shard_words: int = 1 << 18, seed: int = 17) -> DataFrame:
     """How many words of each row of ``docs`` (``doc_id``, ``source``, ``text``) the mix takes.
 
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (words
@@ -97,6 +98,8 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, max_repeats: int = MA
     count = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("long")
     sizes = stored(docs.select("doc_id", "source", count.alias("size"), F.xxhash64("text").alias("text_hash"),
                                F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")), "mix-sizes")
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    shard_words = max(shard_words, total // MAX_SHARDS)
     shards = sizes.groupBy("source").agg(F.ceil(F.sum("size") / shard_words).alias("shards"))
     shards = shards.withColumnRenamed("source", "_source")
     # The draw's high bits pick the shard, all of it the order inside.

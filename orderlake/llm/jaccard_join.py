@@ -12,7 +12,7 @@ so each order is a filter and a pair has to pass all of them:
 
 Pairs from order 2 are tested under order 1 again and then verified on their
 whole sets.  To find the groups not every pair inside a crowd is compared:
-members are compared with a few of the crowd's nodes, whoever joins their group
+members are compared with a few leaders of the crowd, whoever joins their group
 is done, and only crowds that still hold several groups get more comparisons.
 """
 
@@ -30,6 +30,9 @@ from orderlake.llm.common import Words, broadcast_if_small, documents, mix64, st
 from orderlake.llm.components import connected_components
 
 
+SINGLE_PASSES = 3
+
+
 def shingle_sets(words: Words, length: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's word n-grams; a shorter text is one n-gram."""
     h = mix64(words.hashes)[words.codes] if len(words.codes) else np.zeros(0, np.uint64)
@@ -113,33 +116,46 @@ def _similar(pairs: DataFrame, sets: DataFrame, rule: Overlap) -> DataFrame:
         common * 100 >= (F.col("na") + F.col("nb") - common) * rule.percent).select("a", "b")
 
 
+def _open(crowds: DataFrame, groups: DataFrame, settled_size: int) -> DataFrame:
+    """Members of the crowds that hold several groups and more than ``settled_size`` nodes."""
+    members = crowds.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = members.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count(F.lit(1)).alias("size"))
+    return members.join(mixed.filter((F.col("low") != F.col("high")) & (F.col("size") > settled_size)).select("token"), "token")
+
+
 def _groups(crowds: DataFrame, sets: DataFrame, rule: Overlap) -> DataFrame:
-    """``node`` and ``component`` for every node similar to another that it meets in a crowd."""
-    links, compared = None, 2
+    """``node`` and ``component`` for every node similar to another that it meets in a crowd.
+
+    In the first passes every node is compared with one node only, the first
+    among the leaders of its crowds, which joins most of a large group at
+    little cost.  Later passes compare the members of crowds still open with
+    2, 8, 32, ... leaders each, until all members of an open crowd were leaders.
+    """
+    links, settled, turn = None, 1, 0
     groups = sets.sparkSession.createDataFrame([], "node long, component long")
     crowds = stored(crowds, "jaccard-crowds")
     while True:
-        open_crowds = crowds.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        # Crowds of one group are settled, and so are those whose members were all compared.
-        mixed = open_crowds.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                                 F.count(F.lit(1)).alias("size"))
-        mixed = mixed.filter(F.col("low") != F.col("high"))
-        if links is not None:
-            mixed = mixed.filter(F.col("size") > compared // 4)
-        open_crowds = stored(open_crowds.join(mixed.select("token"), "token"), "jaccard-open")
-        if open_crowds.isEmpty():
+        members = stored(_open(crowds, groups, settled), "jaccard-open")
+        if members.isEmpty():
             return groups
-        # The same nodes lead everywhere, so crowds that overlap repeat few pairs.
-        order = Window.partitionBy("token").orderBy(F.xxhash64("node"), "node")
-        leads = (open_crowds.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= compared)
-                 .select("token", F.col("node").alias("a"), F.col("component").alias("of_a")))
-        pairs = (open_crowds.join(leads, "token").filter("component != of_a")
-                 .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
+        thin = turn < SINGLE_PASSES
+        leaders = 1 if thin else 2 * 4 ** (turn - SINGLE_PASSES)
+        # The order of nodes is the same in all crowds, so crowds that overlap repeat few pairs.
+        draw = F.xxhash64(F.lit(turn if thin else -1), "node")
+        order = Window.partitionBy("token").orderBy(draw, "node")
+        leads = (members.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= leaders)
+                 .select("token", F.struct(draw.alias("draw"), F.col("node").alias("id")).alias("lead"),
+                         F.col("component").alias("of_lead")))
+        pairs = members.join(leads, "token").filter("component != of_lead")
+        if thin:
+            pairs = pairs.groupBy("node").agg(F.min("lead").alias("lead"))
+        pairs = pairs.select(F.least("lead.id", "node").alias("a"), F.greatest("lead.id", "node").alias("b")).distinct()
         found = stored(_similar(pairs, sets, rule), "jaccard-links")
         links = found if links is None else links.unionByName(found)
         if not found.isEmpty():
             groups = connected_components(links)
-        compared *= 4
+        settled, turn = settled if thin else leaders, turn + 1
 
 
 def jaccard_groups(docs: DataFrame, percent: int = 85, length: int = 4) -> DataFrame:

@@ -57,21 +57,42 @@ class PieceEncoder:
     encoded whole.
     """
 
-    def __init__(self, tokenizer_file: str, remember: int = 300_000):
+    def __init__(self, tokenizer_file: str, remember: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer, self.remember, self.known = Tokenizer.from_file(tokenizer_file), remember, {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def _pieces(self, pieces: list[str]) -> list[bytes]:
-        new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > self.remember:
-            self.known, new = {}, pieces
-        self.known.update(zip(new, self._ids(new)))
-        return [self.known[p] for p in pieces]
+        # A space becomes the first letter of the token that starts a piece.
+        mark = self.tokenizer.encode(" ", add_special_tokens=False).tokens[0]
+        self.starts = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.starts[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(mark)]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _spaced(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces that start with their only space: many are encoded as one text and cut at the spaces."""
+        if not pieces:
+            return []
+        ids = np.concatenate(self._ids(["".join(pieces[i:i + 200]) for i in range(0, len(pieces), 200)]))
+        cuts = (4 * np.append(np.flatnonzero(self.starts[ids]), len(ids))).tolist()
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _pieces(self, pieces: list[str], times: np.ndarray) -> list[bytes]:
+        """Ids of distinct pieces; those that occur again are remembered for later batches."""
+        found = [self.known.get(p) for p in pieces]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        plain = [i for i in new if pieces[i][:1] == " " and not pieces[i][1:2].isspace() and len(pieces[i]) > 1]
+        for i, ids in zip(plain, self._spaced([pieces[i] for i in plain])):
+            found[i] = ids
+        rest = [i for i in new if found[i] is None]
+        for i, ids in zip(rest, self._ids([pieces[i] for i in rest])):
+            found[i] = ids.tobytes()
+        if len(self.known) > self.remember:
+            self.known = {}
+        self.known.update((pieces[i], found[i]) for i in new if times[i] > 1)
+        return found
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         texts = pc.fill_null(texts, "")
@@ -82,11 +103,12 @@ class PieceEncoder:
         # Every piece but a text's first one has its space in front.
         keys = 2 * coded.indices.to_numpy().astype(np.int64) + 1
         keys[np.concatenate([[0], ends[:-1]])] -= 1
-        used, place = np.flatnonzero(np.bincount(keys)), None
-        place = np.zeros(used[-1] + 1, np.int64)
+        times = np.bincount(keys)
+        used = np.flatnonzero(times)
+        place = np.zeros(len(times), np.int64)
         place[used] = np.arange(len(used))
         names = coded.dictionary.take(pa.array(used // 2)).to_pylist()
-        ids = self._pieces([" " + s if k % 2 else s for s, k in zip(names, used)])
+        ids = self._pieces([" " + s if k % 2 else s for s, k in zip(names, used.tolist())], times[used])
         size = np.array([len(b) // 4 for b in ids], np.int64)
         start = np.cumsum(size) - size
         at = place[keys]
@@ -97,7 +119,7 @@ class PieceEncoder:
         out = np.split(flat, stop[ends - 1][:-1])
         odd = np.flatnonzero(whole)
         for i, b in zip(odd, self._ids(texts.take(pa.array(odd)).to_pylist()) if len(odd) else []):
-            out[i] = np.frombuffer(b, "<u4")
+            out[i] = b
         return out
 
 
@@ -105,7 +127,7 @@ def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(tokenizer_file)
         for batch in batches:
-            for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
+            for part in (batch.slice(i, 4000) for i in range(0, batch.num_rows, 4000)):
                 ids = [np.append(x, end_id).astype("<u4") for x in encoder(part["text"])]
                 # Most vocabularies fit in 16 bits; the width is told apart by n.
                 raw = [(x.astype("<u2") if x.max() < 1 << 16 else x).tobytes() for x in ids]

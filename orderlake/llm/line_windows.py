@@ -21,6 +21,8 @@ def _windows(docs: DataFrame, lines: int) -> DataFrame:
             .filter(F.trim(F.translate("line", "\t\r", "  ")) != "")
             .select(*_KEY, "pos", F.unhex(F.md5(F.col("line").cast("binary"))).alias("digest")))
     order = Window.partitionBy(*_KEY).orderBy("pos")
+    # Repeated rows of one document bring each line again; one is enough.
+    each = each.withColumn("before", F.lag("pos").over(order)).filter("before is null or before != pos").drop("before")
     ahead = [(F.lead("digest", k).over(order), F.lead("pos", k).over(order)) for k in range(1, lines)]
     named = each.select("*", *[c.alias(f"{n}{k}") for k, pair in enumerate(ahead, 1) for n, c in zip("dp", pair)])
     last = lines - 1
@@ -40,8 +42,7 @@ def drop_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     occurrences.  A NULL id sorts first.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text", text_key(docs).alias("text_key"))
-    # Repeated rows of one document would otherwise see their windows twice.
-    windows = _windows(docs.select(*_KEY, "text"), lines).distinct()
+    windows = _windows(docs, lines)
     spot = F.struct(*_KEY, F.col("covers")[0].alias("pos"))
     first = (windows.groupBy("window").agg(F.min(spot).alias("first"), F.count(F.lit(1)).alias("times"))
              .filter("times > 1").drop("times"))

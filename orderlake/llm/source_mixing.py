@@ -133,27 +133,27 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     and ``n_chars`` follows where present.  The columns are those of ``docs``.
     """
     takes = mix_sources(docs, **options).filter("taken > 0")
-    takes = takes.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_taken_hash"), "size", "taken",
-                         "first_word")
+    takes = takes.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_taken_hash"),
+                         F.col("size").alias("_size"), F.col("taken").alias("_taken"), F.col("first_word").alias("_first"))
     # Repeated rows of one document share a key: spread their takes over one row of it.
-    takes = takes.groupBy("_id", "_taken_hash").agg(F.max("size").alias("size"), F.sum("taken").alias("taken"),
-                                              F.max("first_word").alias("first_word"))
+    takes = takes.groupBy("_id", "_taken_hash").agg(F.max("_size").alias("_size"), F.sum("_taken").alias("_taken"),
+                                                    F.max("_first").alias("_first"))
     one = docs.withColumn("_hash", F.xxhash64("text"))
     repeated = one.groupBy("doc_id", "_hash").count().filter("count > 1").select(
         F.col("doc_id").alias("_rid"), F.col("_hash").alias("_rhash"))
     again = one["doc_id"].eqNullSafe(F.col("_rid")) & (one["_hash"] == F.col("_rhash"))
     one = one.join(repeated, again, "left_anti").unionByName(
         one.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "_hash"]))
-    whole, part = F.expr("taken div size").cast("int"), (F.col("taken") % F.col("size")).cast("int")
+    whole, part = F.expr("_taken div _size").cast("int"), (F.col("_taken") % F.col("_size")).cast("int")
     copies = F.concat(F.array_repeat(F.lit(0), whole), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
     joined = one.join(takes, one["doc_id"].eqNullSafe(F.col("_id")) & (one["_hash"] == F.col("_taken_hash")))
     words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0))
     # A run that wraps around a shard's only document ends at the words before its start.
-    piece = F.array_join(F.slice(F.concat(words, words), F.col("first_word").cast("int") + 1, F.col("part")), " ")
-    out = joined.withColumn("part", F.explode(copies)).withColumn(
-        "text", F.when(F.col("part") > 0, piece).otherwise(F.col("text")))
+    piece = F.array_join(F.slice(F.concat(words, words), F.col("_first").cast("int") + 1, F.col("_part")), " ")
+    out = joined.withColumn("_part", F.explode(copies)).withColumn(
+        "text", F.when(F.col("_part") > 0, piece).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("part") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
+        out = out.withColumn("n_chars", F.when(F.col("_part") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)
 
 

@@ -16,6 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from orderlake import jobs
+from orderlake.session import apply_missing, recommended_settings
 
 
 def job_names() -> list[str]:
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names() or not args.tables_dir:
         parser.error("give a job name from --list and a tables folder")
     spark = SparkSession.builder.appName(f"orderlake-{args.job}").getOrCreate()
+    apply_missing(spark, recommended_settings(spark.sparkContext.defaultParallelism))
     result = getattr(jobs, args.job)(spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -56,9 +56,9 @@ def parse_ts(c: Column, name: str = "time") -> Column:
 
 def parse_long(c: Column, name: str = "integer") -> Column:
     """Parse a decimal number, rounded half away from zero ('2.0' is 2, '2.5' is 3)."""
-    return _parsed_or_fail(c, c.try_cast("decimal(38,0)").try_cast("long"), name)
+    return _parsed_or_fail(c, F.when(c.rlike(_NUMBER_SHAPE), c.try_cast("decimal(38,0)").try_cast("long")), name)
 
 
 def parse_double(c: Column, name: str = "number") -> Column:
-    """Parse a decimal number into a double; bad text fails the query."""
-    return _parsed_or_fail(c, c.try_cast("double"), name)
+    """Parse a decimal number into a double; other text, NaN and infinities included, fails the query."""
+    return _parsed_or_fail(c, F.when(c.rlike(_NUMBER_SHAPE), c.try_cast("double")), name)

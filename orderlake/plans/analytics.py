@@ -190,9 +190,8 @@ def exact_median(df: DataFrame, group: str, value: str, accuracy: int = MEDIAN_A
     bounds = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(value).alias("_max"),
-        F.min(value).alias("_min"),
         F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_q"),
-    ).select(group, "_n", "_max", F.least(F.col("_q")[0], F.col("_min")).alias("_lo"),
+    ).select(group, "_n", "_max", F.col("_q")[0].alias("_lo"),
              F.col("_q")[1].alias("_hi"))
     # One row per group: Spark broadcasts the bounds when their measured size is small.
     tagged = df.join(bounds.select(group, "_lo", "_hi"), group)
@@ -239,7 +238,7 @@ def review_score_by_lateness(fact_orders: DataFrame, fact_reviews: DataFrame) ->
     agg = r.join(o, "order_id").groupBy(delivery.alias("delivery")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("review_score").alias("mean_score"),
-        F.count_if(F.col("review_score") <= 2).alias("low"),
+        F.count_if(F.col("review_score").isin(1, 2)).alias("low"),
         F.count("review_score").alias("scored"),
     )
     return agg.select("delivery", "reviews", "mean_score",

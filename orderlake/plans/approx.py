@@ -1,9 +1,8 @@
 """Cheap estimates: distinct buyers, delay quantiles and heavy sellers.
 
-Each rests on a partial aggregation (HyperLogLog++ registers, quantile
-summaries or plain counts), so the shuffle carries one small sketch or count
-per group and task, whatever the data volume.  The buyer estimate recounts
-only the days whose estimate is small, where an exact answer is cheap.
+Each rests on a partial aggregation (HyperLogLog registers, quantile summaries
+or plain counts), so the shuffle carries one small sketch or count per group
+and task, whatever the data volume.
 """
 
 from __future__ import annotations
@@ -13,30 +12,18 @@ from pyspark.sql import functions as F
 
 from orderlake.plans.snapshots import current_locations, current_orders
 
-# Relative standard deviation of the distinct-count sketch; 5% is five sigma.
-DISTINCT_RSD = 0.01
-# Estimates below this are replaced by an exact count; small counts must be exact.
-EXACT_BELOW = 100
+# Registers of the distinct-count sketch, as a power of two; its standard error is about 0.7%.
+DISTINCT_LOG_REGISTERS = 14
 # Rank accuracy of the quantile summary: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_daily_unique_buyers(fact_orders: DataFrame) -> DataFrame:
-    """Estimated distinct buyers per purchase day of delivered orders.
-
-    Days whose estimate is small are recounted exactly: the recount touches
-    only those days' (day, buyer) pairs, and small counts come out exact.
-    """
+    """Estimated distinct buyers per purchase day of delivered orders; a day without known buyers has 0."""
     d = (fact_orders.filter((F.col("order_status") == "delivered") & F.col("purchase_ts").isNotNull())
          .select(F.col("purchase_ts").cast("date").alias("order_date"), "customer_id"))
-    est = d.groupBy("order_date").agg(
-        F.round(F.approx_count_distinct("customer_id", DISTINCT_RSD)).cast("double").alias("estimated_buyers"))
-    small = est.filter(F.col("estimated_buyers") < EXACT_BELOW).select("order_date")
-    # The set of small days holds at most one row per calendar day.
-    exact = (d.join(F.broadcast(small), "order_date")
-             .groupBy("order_date").agg(F.count_distinct("customer_id").cast("double").alias("exact")))
-    return (est.join(exact, "order_date", "left")
-            .select("order_date", F.coalesce("exact", "estimated_buyers").alias("estimated_buyers")))
+    sketch = F.hll_sketch_agg("customer_id", DISTINCT_LOG_REGISTERS)
+    return d.groupBy("order_date").agg(F.hll_sketch_estimate(sketch).cast("double").alias("estimated_buyers"))
 
 
 def approx_delay_quantiles_by_state(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:

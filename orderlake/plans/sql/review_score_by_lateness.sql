@@ -9,7 +9,7 @@ WITH r AS (
 )
 SELECT delivery, count(*) AS reviews, avg(review_score) AS mean_score,
        CASE WHEN count(review_score) > 0 THEN
-           CAST((2 * count(*) FILTER (WHERE review_score <= 2) * 10000 + count(review_score)) // (2 * count(review_score)) AS DOUBLE) / 100
+           CAST((2 * count(*) FILTER (WHERE review_score IN (1, 2)) * 10000 + count(review_score)) // (2 * count(review_score)) AS DOUBLE) / 100
        END AS low_pct
 FROM (
     SELECT r.review_score,

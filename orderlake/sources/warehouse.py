@@ -103,12 +103,17 @@ class Warehouse:
 
     # --- silver --------------------------------------------------------------
     def write_silver(self, name: str, rows: DataFrame, batch_id: int) -> int:
-        """Replace partition ``batch_id`` of a silver table; returns the rows written."""
+        """Replace partition ``batch_id`` of a silver table, also by no rows; returns the rows written."""
         obs = Observation(f"{name}_rows_{batch_id}")
         counted = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
         out = counted.withColumn("batch_id", F.lit(batch_id).cast("long"))
         overwrite_partitions(out, self.path("silver", name), ("batch_id",))
-        return int(obs.get.get("rows", 0))
+        written = int(obs.get.get("rows", 0))
+        part = f"{self.path('silver', name)}/batch_id={batch_id}"
+        if not written and path_exists(self.spark, part):
+            # A partition overwrite leaves partitions alone that the new rows do not name.
+            write_table(self.spark.createDataFrame([], rows.schema), part)
+        return written
 
     def read_silver_batches(self, name: str) -> DataFrame:
         """A fact table (or dim_products) with the ``batch_id`` of the partition holding each row."""

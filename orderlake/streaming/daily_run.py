@@ -14,10 +14,7 @@ from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import landing_ingest
 from orderlake.streaming.silver_refresh import SOURCES, read_silver_tables, refresh_silver
 
-REPORT_AS_OF = dt.date(2023, 7, 1)
-
-
-def report_frames(wh: Warehouse, as_of: dt.date = REPORT_AS_OF,
+def report_frames(wh: Warehouse, as_of: dt.date,
                   sellers: DataFrame | None = None) -> dict[str, DataFrame]:
     """The five reports over the warehouse's stored silver tables (and raw sellers)."""
     s = read_silver_tables(wh)
@@ -33,8 +30,9 @@ def report_frames(wh: Warehouse, as_of: dt.date = REPORT_AS_OF,
     }
 
 
-def refresh_gold(wh: Warehouse, as_of: dt.date = REPORT_AS_OF, sellers: DataFrame | None = None) -> DataFrame:
-    """Replace the five stored reports and return their row counts."""
+def refresh_gold(wh: Warehouse, as_of: dt.date | None = None, sellers: DataFrame | None = None) -> DataFrame:
+    """Replace the five stored reports, computed as of today unless told otherwise, and return their row counts."""
+    as_of = as_of or wh.now().date()
     stored = {name: wh.write_report(name, df) for name, df in report_frames(wh, as_of, sellers).items()}
     counts = row_counts(stored)
     return counts.select("table_name", "row_count")
@@ -55,7 +53,7 @@ def table_counts(wh: Warehouse) -> DataFrame:
     return out
 
 
-def daily_run(wh: Warehouse, load_ts: dt.datetime, as_of: dt.date = REPORT_AS_OF) -> DataFrame:
+def daily_run(wh: Warehouse, load_ts: dt.datetime, as_of: dt.date | None = None) -> DataFrame:
     """Landing files to raw, raw to silver, silver to reports; then every table's row count.
 
     Each step resumes from its own checkpoint or log, so rerunning after a
@@ -63,9 +61,9 @@ def daily_run(wh: Warehouse, load_ts: dt.datetime, as_of: dt.date = REPORT_AS_OF
     new batch cannot be built (text that does not parse as its type) keeps
     its previous content and is recorded as FAILED in the run log, where it
     is retried by the next run; the reports are rebuilt from silver as it
-    stands.
+    stands, as of the load's date unless ``as_of`` is given.
     """
     landing_ingest.ingest_new_files(wh, load_ts)
     refresh_silver(wh, tuple(SOURCES))
-    refresh_gold(wh, as_of)
+    refresh_gold(wh, as_of or load_ts.date())
     return table_counts(wh)

@@ -39,6 +39,9 @@ SOURCES = {
     "dim_products": "raw_products",
 }
 
+# Partitions that no stream batch owns have negative ids, so a stream's first batch never replaces them.
+BACKFILL_BATCH = -1
+
 # Task names of the daily run records, per silver table.
 TASK_NAMES = {
     "fact_orders": "t_fact_orders",
@@ -56,13 +59,13 @@ RUN_SCHEMA = ("run_id bigint, name string, state string, scheduled_time timestam
 _CAUSE = re.compile(r"\[USER_RAISED_EXCEPTION\] (.*?) SQLSTATE")
 
 
-def short_error(e: Exception) -> str:
-    """The root cause of a failed batch in one line (a parse failure if there was one)."""
+def failure_text(e: Exception) -> str:
+    """The parse failure behind a failed batch, or else the whole error text."""
     text = str(e)
     found = _CAUSE.search(text)
     if found:
         return found.group(1)
-    return text.strip().splitlines()[0][:500] if text.strip() else type(e).__name__
+    return text.strip() or type(e).__name__
 
 
 @dataclass
@@ -144,13 +147,13 @@ def refresh_silver(wh: Warehouse, tables=tuple(SOURCES), now: dt.datetime | None
         try:
             started[table] = start_table_stream(wh, table, counts)
         except Exception as e:  # a query that cannot start is a failed run of its table
-            records.append(RunRecord(table, "FAILED", None, short_error(e), scheduled, wh.now()))
+            records.append(RunRecord(table, "FAILED", None, failure_text(e), scheduled, wh.now()))
     for table, query in started.items():
         try:
             query.awaitTermination()
             records.append(RunRecord(table, "SUCCEEDED", counts.get(table, 0), None, scheduled, wh.now()))
         except Exception as e:
-            records.append(RunRecord(table, "FAILED", None, short_error(e), scheduled, wh.now()))
+            records.append(RunRecord(table, "FAILED", None, failure_text(e), scheduled, wh.now()))
     _log_runs(wh, records)
     order = {t: i for i, t in enumerate(tables)}
     return sorted(records, key=lambda r: order[r.table])
@@ -165,7 +168,7 @@ def _log_runs(wh: Warehouse, records: list[RunRecord]) -> None:
 
 
 def backfill_silver(wh: Warehouse, raw: dict[str, DataFrame], tables=tuple(SOURCES)) -> dict[str, int]:
-    """Build silver tables from a snapshot of raw tables in one batch each (batch 0).
+    """Build silver tables from a snapshot of raw tables in one batch each.
 
     For a first load from existing raw data: no stream start-up, no copy of
     the raw tables.  Returns the rows written (versions opened for customers).
@@ -174,10 +177,10 @@ def backfill_silver(wh: Warehouse, raw: dict[str, DataFrame], tables=tuple(SOURC
     for table in tables:
         rows = raw[SOURCES[table]]
         if table == "dim_customers":
-            out[table] = customer_changes(wh, rows, 0).count()
+            out[table] = customer_changes(wh, rows, BACKFILL_BATCH).count()
         else:
             transform = fact_transform(wh, table, raw.get("raw_category_translation"))
-            out[table] = wh.write_silver(table, transform(rows), 0)
+            out[table] = wh.write_silver(table, transform(rows), BACKFILL_BATCH)
     return out
 
 
@@ -216,8 +219,8 @@ def replay_load(wh: Warehouse, load_ts: dt.datetime,
         stored = wh.read_silver_batches(table)
         holders = sorted(r[0] for r in stored.filter(F.col("dw_load_ts") == at).select("batch_id").distinct().collect())
         if not holders:
-            last = stored.agg(F.max("batch_id")).first()[0]
-            out[table] = wh.write_silver(table, rebuilt, (last if last is not None else -1) + 1)
+            lowest = stored.agg(F.min("batch_id")).first()[0]
+            out[table] = wh.write_silver(table, rebuilt, min(lowest or 0, BACKFILL_BATCH) - 1)
             continue
         for i, part in enumerate(holders):
             kept = stored.filter((F.col("batch_id") == part) & ~(F.col("dw_load_ts") == at)).drop("batch_id")

@@ -271,3 +271,25 @@ def test_exact_median_with_a_coarse_sketch_and_a_large_group(spark):
     expected = (xs[len(xs) // 2 - 1] + xs[len(xs) // 2]) / 2
     got = {r.g: (r.rows, r.median, r.max) for r in exact_median(df, "g", "v", accuracy=50).collect()}
     assert got == {"big": (4000, expected, max(values)), "one": (1, 2.0, 2.0)}
+
+
+def test_numbers_are_decimal_text(spark):
+    from orderlake.functions.parse import parse_double
+
+    df = spark.createDataFrame([("2.5",), (None,)], "x string").select(parse_double(F.col("x")).alias("x"))
+    assert [r.x for r in df.collect()] == [2.5, None]
+    for text in ("NaN", "Infinity", "1d", "2.5f"):
+        with pytest.raises(Exception, match="cannot parse"):
+            spark.createDataFrame([(text,)], "x string").select(parse_double(F.col("x"))).collect()
+
+
+def test_low_scores_are_one_and_two(spark):
+    from orderlake.plans.analytics import review_score_by_lateness
+
+    orders = spark.createDataFrame(
+        [("o", "c", "delivered", T0, False, 1.0, T0)],
+        "order_id string, customer_id string, order_status string, purchase_ts timestamp_ntz, is_late boolean, "
+        "delivery_delay_days double, dw_load_ts timestamp_ntz")
+    reviews = spark.createDataFrame([(f"r{s}", "o", s, T0) for s in (0, 1, 2, 5)],
+                                    "review_id string, order_id string, review_score long, dw_load_ts timestamp_ntz")
+    assert [tuple(r) for r in review_score_by_lateness(orders, reviews).collect()] == [("on_time", 4, 2.0, 50.0)]

@@ -6,9 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from orderlake.plans import silver
 from orderlake.plans.audit import run_history
 from orderlake.sources.warehouse import Warehouse
-from orderlake.streaming import daily_run, landing_ingest, streams
+from orderlake.streaming import daily_run, landing_ingest, silver_refresh, streams
 from orderlake.streaming.silver_refresh import refresh_silver, replay_load, run_log
 from tests.rows import T0, T1, T2, raw
 
@@ -148,3 +149,24 @@ def test_two_batches_equal_one_when_keys_are_disjoint(spark):
     refresh_silver(two, ("fact_order_items",))
     assert sorted(map(tuple, one.read_silver("fact_order_items").collect())) == \
         sorted(map(tuple, two.read_silver("fact_order_items").collect()))
+
+
+def test_an_empty_batch_replaces_its_partition(spark):
+    wh = Warehouse.fresh(spark, "empty-batch")
+    rows = silver.fact_payments(payments_frame(spark))
+    assert wh.write_silver("fact_payments", rows, 0) == 1
+    assert wh.write_silver("fact_payments", rows.limit(0), 0) == 0
+    assert wh.read_silver("fact_payments").count() == 0
+
+
+def test_a_stream_keeps_what_a_backfill_loaded(spark):
+    wh = Warehouse.fresh(spark, "backfill-then-stream")
+    silver_refresh.backfill_silver(wh, {"raw_payments": payments_frame(spark, "a")}, ("fact_payments",))
+    wh.land_raw("raw_payments", payments_frame(spark, "b"), "next")
+    silver_refresh.refresh_silver(wh, ("fact_payments",))
+    assert sorted(r.order_id for r in wh.read_silver("fact_payments").collect()) == ["a", "b"]
+
+
+def payments_frame(spark, order_id="a"):
+    return raw(spark, "raw_payments", [{"order_id": order_id, "payment_sequential": "1", "payment_type": "voucher",
+                                        "payment_installments": "1", "payment_value": "5.00"}], T0)

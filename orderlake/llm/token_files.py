@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -57,7 +58,7 @@ class PieceEncoder:
     encoded whole.
     """
 
-    def __init__(self, tokenizer_file: str, remember: int = 600_000):
+    def __init__(self, tokenizer_file: str, remember: int = 250_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -123,11 +124,17 @@ class PieceEncoder:
         return out
 
 
+@cache
+def _encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder per Python worker, so that later tasks find the pieces it remembers."""
+    return PieceEncoder(tokenizer_file)
+
+
 def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = _encoder(tokenizer_file)
         for batch in batches:
-            for part in (batch.slice(i, 4000) for i in range(0, batch.num_rows, 4000)):
+            for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
                 ids = [np.append(x, end_id).astype("<u4") for x in encoder(part["text"])]
                 # Most vocabularies fit in 16 bits; the width is told apart by n.
                 raw = [(x.astype("<u2") if x.max() < 1 << 16 else x).tobytes() for x in ids]

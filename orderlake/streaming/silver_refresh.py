@@ -3,12 +3,14 @@
 Every silver table has its own Structured Streaming query over its raw table
 with ``trigger(availableNow=True)`` and its own checkpoint, so a run consumes
 exactly the rows that arrived since the last run, and a stopped run resumes
-where it left off.  Each micro-batch is handed to ``foreachBatch``, which runs
-the pure silver transform and replaces the partition named by its batch id;
-a batch the engine replays after a failure rewrites the same partition.
-
-A load batch (one ``_load_ts``) must arrive within one stream batch: loads are
-written to raw tables in one job each, and no file limit splits a trigger.
+where it left off.  A micro-batch of a fact table or the product dimension only
+says which loads (``_load_ts``) arrived: their rows are rebuilt from the raw table
+into the partition named by the batch id, and other stream partitions give up
+what they held of these loads.  So a batch that the engine replays, a raw batch
+that is stored again and a load that arrives in pieces all leave each row once.
+
+A load with text that does not parse is set aside and reported; storing it
+again in a corrected form loads it.
 """
 
 from __future__ import annotations
@@ -18,13 +20,14 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
 from orderlake.functions import ntz_literal
 from orderlake.operators import location_versions
 from orderlake.plans import silver
+from orderlake.plans.audit import unparseable
 from orderlake.sources.storage import read_table
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.incremental import start_new_rows
@@ -114,44 +117,83 @@ def customer_changes(wh: Warehouse, raw_batch: DataFrame, batch_id: int) -> Data
     return opened
 
 
-def _handler(wh: Warehouse, table: str, counts: dict[str, int]):
+def _of_loads(load_ts: Column, loads: list[dt.datetime | None]) -> Column:
+    """True for rows of the given loads; None stands for rows without a load time."""
+    found = F.coalesce(load_ts.isin(*[ntz_literal(t) for t in loads if t is not None]), F.lit(False))
+    return found | load_ts.isNull() if None in loads else found
+
+
+def _take_over(wh: Warehouse, table: str, loads: list[dt.datetime | None], batch_id: int) -> None:
+    """Remove the loads that partition ``batch_id`` now holds from all others but the backfill."""
+    stored = wh.read_silver_batches(table).filter(~F.col("batch_id").isin(batch_id, BACKFILL_BATCH))
+    theirs = _of_loads(F.col("dw_load_ts"), loads)
+    for (part,) in stored.filter(theirs).select("batch_id").distinct().collect():
+        kept = stored.filter((F.col("batch_id") == part) & ~theirs).drop("batch_id")
+        wh.write_silver(table, kept.checkpoint(), part)
+
+
+def load_fact_batch(wh: Warehouse, table: str, batch: DataFrame, batch_id: int) -> tuple[int, list[str]]:
+    """Rebuild the loads of one stream batch; returns the rows written and why loads were set aside.
+
+    A load that is set aside keeps what an earlier batch stored of it.
+    """
+    loads = [r[0] for r in batch.select("_load_ts").distinct().collect()]
+    if not loads:
+        return 0, []
+    raw = wh.read_raw(SOURCES[table])
+    failures = (raw.filter(_of_loads(F.col("_load_ts"), loads))
+                .select("_load_ts", unparseable(SOURCES[table]).alias("failure")).filter("failure is not null")
+                .groupBy("_load_ts").agg(F.min("failure").alias("failure")).orderBy("_load_ts").collect())
+    bad = {r["_load_ts"] for r in failures}
+    good = [t for t in loads if t not in bad]
+    rebuilt = fact_transform(wh, table)(raw.filter(_of_loads(F.col("_load_ts"), good)))
+    written = wh.write_silver(table, rebuilt, batch_id)
+    _take_over(wh, table, good, batch_id)
+    return written, [f"load {r['_load_ts']}: {r['failure']}" for r in failures]
+
+
+def _handler(wh: Warehouse, table: str, counts: dict[str, int], failures: dict[str, list[str]]):
     if table == "dim_customers":
         def handle(batch: DataFrame, batch_id: int) -> None:
             opened = customer_changes(wh, batch, batch_id)
             counts[table] = counts.get(table, 0) + opened.count()
         return handle
 
-    transform = fact_transform(wh, table)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts[table] = counts.get(table, 0) + wh.write_silver(table, transform(batch), batch_id)
+        written, failed = load_fact_batch(wh, table, batch, batch_id)
+        counts[table] = counts.get(table, 0) + written
+        failures.setdefault(table, []).extend(failed)
     return handle
 
 
-def start_table_stream(wh: Warehouse, table: str, counts: dict[str, int]):
+def start_table_stream(wh: Warehouse, table: str, counts: dict[str, int], failures: dict[str, list[str]]):
     """Start the availableNow stream that brings one silver table up to date."""
-    return start_new_rows(wh.stream_raw(SOURCES[table]), wh.checkpoint(table), _handler(wh, table, counts))
+    return start_new_rows(wh.stream_raw(SOURCES[table]), wh.checkpoint(table), _handler(wh, table, counts, failures))
 
 
 def refresh_silver(wh: Warehouse, tables=tuple(SOURCES), now: dt.datetime | None = None) -> list[RunRecord]:
     """Bring the silver tables up to date; one run record per table.
 
     The tables are independent, so their streams run side by side; a table
-    whose batch fails is recorded as FAILED and the others still complete.
+    whose batch fails is recorded as FAILED and the others still complete.  So
+    is a table that set loads aside, with the number of rows of its other loads.
     """
     scheduled = now or wh.now()
     counts: dict[str, int] = {}
+    failures: dict[str, list[str]] = {}
     started = {}
     records = []
     for table in tables:
         try:
-            started[table] = start_table_stream(wh, table, counts)
+            started[table] = start_table_stream(wh, table, counts, failures)
         except Exception as e:  # a query that cannot start is a failed run of its table
             records.append(RunRecord(table, "FAILED", None, failure_text(e), scheduled, wh.now()))
     for table, query in started.items():
         try:
             query.awaitTermination()
-            records.append(RunRecord(table, "SUCCEEDED", counts.get(table, 0), None, scheduled, wh.now()))
+            failed = "; ".join(failures.get(table, []))
+            records.append(RunRecord(table, "FAILED" if failed else "SUCCEEDED", counts.get(table, 0), failed or None,
+                                     scheduled, wh.now()))
         except Exception as e:
             records.append(RunRecord(table, "FAILED", None, failure_text(e), scheduled, wh.now()))
     _log_runs(wh, records)

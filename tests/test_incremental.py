@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from orderlake.plans import silver
 from orderlake.plans.audit import run_history
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import daily_run, landing_ingest, silver_refresh, streams
+from orderlake.streaming.incremental import process_new_rows
 from orderlake.streaming.silver_refresh import refresh_silver, replay_load, run_log
 from tests.rows import T0, T1, T2, raw
 
@@ -167,6 +170,59 @@ def test_a_stream_keeps_what_a_backfill_loaded(spark):
     assert sorted(r.order_id for r in wh.read_silver("fact_payments").collect()) == ["a", "b"]
 
 
-def payments_frame(spark, order_id="a"):
+def payments_frame(spark, order_id="a", load=T0, value="5.00"):
     return raw(spark, "raw_payments", [{"order_id": order_id, "payment_sequential": "1", "payment_type": "voucher",
-                                        "payment_installments": "1", "payment_value": "5.00"}], T0)
+                                        "payment_installments": "1", "payment_value": value}], load)
+
+
+def _paid(wh):
+    return sorted((r.order_id, r.payment_value) for r in wh.read_silver("fact_payments").collect())
+
+
+def test_a_raw_batch_stored_again_replaces_its_rows(spark):
+    wh = _wh(spark, "stored-again")
+    wh.land_raw("raw_payments", payments_frame(spark, "a"), "1")
+    refresh_silver(wh, ("fact_payments",))
+    wh.land_raw("raw_payments", payments_frame(spark, "a", value="6.00"), "1")
+    refresh_silver(wh, ("fact_payments",))
+    assert _paid(wh) == [("a", 6.0)]
+
+
+def test_a_load_in_two_pieces_is_kept_whole_and_replayed_once(spark):
+    wh = _wh(spark, "pieces")
+    for name in "ab":
+        wh.land_raw("raw_payments", payments_frame(spark, name), name)
+        refresh_silver(wh, ("fact_payments",))
+    assert _paid(wh) == [("a", 5.0), ("b", 5.0)]
+    replay_load(wh, T0, ("fact_payments",))
+    assert _paid(wh) == [("a", 5.0), ("b", 5.0)]
+
+
+def test_a_bad_load_is_set_aside_until_it_is_corrected(spark):
+    wh = _wh(spark, "bad-load")
+    wh.land_raw("raw_payments", payments_frame(spark, "bad", value="five"), "1")
+    wh.land_raw("raw_payments", payments_frame(spark, "good", T1), "2")
+    (record,) = refresh_silver(wh, ("fact_payments",))
+    assert (record.state, record.rows_loaded) == ("FAILED", 1)
+    assert record.error_message == "load 2023-01-02 02:00:00: cannot parse payment_value: five"
+    wh.land_raw("raw_payments", payments_frame(spark, "later", T2), "3")
+    (record,) = refresh_silver(wh, ("fact_payments",))
+    assert record.state == "SUCCEEDED" and _paid(wh) == [("good", 5.0), ("later", 5.0)]
+    wh.land_raw("raw_payments", payments_frame(spark, "bad"), "1")
+    refresh_silver(wh, ("fact_payments",))
+    assert _paid(wh) == [("bad", 5.0), ("good", 5.0), ("later", 5.0)]
+
+
+def test_a_run_stopped_between_write_and_commit_is_repeated(spark):
+    wh = _wh(spark, "stopped")
+    wh.land_raw("raw_payments", payments_frame(spark), "1")
+
+    def write_then_stop(batch, batch_id):
+        silver_refresh.load_fact_batch(wh, "fact_payments", batch, batch_id)
+        raise RuntimeError("stopped")
+
+    with pytest.raises(StreamingQueryException):
+        process_new_rows(wh.stream_raw("raw_payments"), wh.checkpoint("fact_payments"), write_then_stop)
+    assert _paid(wh) == [("a", 5.0)]
+    refresh_silver(wh, ("fact_payments",))
+    assert _paid(wh) == [("a", 5.0)]

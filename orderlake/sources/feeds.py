@@ -57,6 +57,8 @@ LANDING_FEEDS: dict[str, str] = {
     "reviews": "raw_reviews",
     "customers": "raw_customers",
     "products": "raw_products",
+    "sellers": "raw_sellers",
+    "category_translation": "raw_category_translation",
 }
 
 # The seven feeds counted by the load check (the translation is left out).

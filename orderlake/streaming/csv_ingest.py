@@ -41,13 +41,12 @@ def load_feeds(wh: Warehouse, landing_root: str, load_ts: dt.datetime, ingest_ba
                feeds=tuple(LANDING_FEEDS), feed_folder: str = "{feed}") -> DataFrame:
     """Load every CSV file under each feed's folder; accepted and rejected counts per feed.
 
-    ``feed_folder`` names a feed's folder under ``landing_root``.
+    ``feed_folder`` names a feed's folder under ``landing_root``; a feed without a folder is left out.
     """
     out = []
     for feed in feeds:
         path = f"{landing_root.rstrip('/')}/{feed_folder.format(feed=feed)}"
         if not path_exists(wh.spark, path):
-            out.append({"feed": feed, "accepted": 0, "rejected": 0})
             continue
         records = csv_feed.read_csv_feed(wh.spark, path, feed)
         out.append(_load(wh, feed, records, load_ts, ingest_batch))

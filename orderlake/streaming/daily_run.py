@@ -57,11 +57,10 @@ def daily_run(wh: Warehouse, load_ts: dt.datetime, as_of: dt.date | None = None)
     """Landing files to raw, raw to silver, silver to reports; then every table's row count.
 
     Each step resumes from its own checkpoint or log, so rerunning after a
-    failure, or with no new file, adds nothing twice.  A silver table whose
-    new batch cannot be built (text that does not parse as its type) keeps
-    its previous content and is recorded as FAILED in the run log, where it
-    is retried by the next run; the reports are rebuilt from silver as it
-    stands, as of the load's date unless ``as_of`` is given.
+    failure, or with no new file, adds nothing twice.  A load with text that
+    does not parse as its type is set aside and its table recorded as FAILED
+    in the run log; the reports are rebuilt from silver as it stands, as of
+    the load's date unless ``as_of`` is given.
     """
     landing_ingest.ingest_new_files(wh, load_ts)
     refresh_silver(wh, tuple(SOURCES))

@@ -117,18 +117,20 @@ def customer_changes(wh: Warehouse, raw_batch: DataFrame, batch_id: int) -> Data
     return opened
 
 
-def _of_loads(load_ts: Column, loads: list[dt.datetime | None]) -> Column:
+def _of_loads(column: str, loads: list[dt.datetime | None]) -> Column:
     """True for rows of the given loads; None stands for rows without a load time."""
-    found = F.coalesce(load_ts.isin(*[ntz_literal(t) for t in loads if t is not None]), F.lit(False))
-    return found | load_ts.isNull() if None in loads else found
+    times = ", ".join(f"TIMESTAMP_NTZ'{t}'" for t in loads if t is not None)
+    # One parsed expression: a first run may list a thousand loads.
+    found = F.expr(f"{column} IN ({times})") if times else F.lit(False)
+    return found | F.col(column).isNull() if None in loads else found
 
 
 def _take_over(wh: Warehouse, table: str, loads: list[dt.datetime | None], batch_id: int) -> None:
     """Remove the loads that partition ``batch_id`` now holds from all others but the backfill."""
     stored = wh.read_silver_batches(table).filter(~F.col("batch_id").isin(batch_id, BACKFILL_BATCH))
-    theirs = _of_loads(F.col("dw_load_ts"), loads)
+    theirs = _of_loads("dw_load_ts", loads)
     for (part,) in stored.filter(theirs).select("batch_id").distinct().collect():
-        kept = stored.filter((F.col("batch_id") == part) & ~theirs).drop("batch_id")
+        kept = stored.filter((F.col("batch_id") == part) & ~F.coalesce(theirs, F.lit(False))).drop("batch_id")
         wh.write_silver(table, kept.checkpoint(), part)
 
 
@@ -141,12 +143,12 @@ def load_fact_batch(wh: Warehouse, table: str, batch: DataFrame, batch_id: int)
     if not loads:
         return 0, []
     raw = wh.read_raw(SOURCES[table])
-    failures = (raw.filter(_of_loads(F.col("_load_ts"), loads))
+    failures = (raw.filter(_of_loads("_load_ts", loads))
                 .select("_load_ts", unparseable(SOURCES[table]).alias("failure")).filter("failure is not null")
                 .groupBy("_load_ts").agg(F.min("failure").alias("failure")).orderBy("_load_ts").collect())
     bad = {r["_load_ts"] for r in failures}
     good = [t for t in loads if t not in bad]
-    rebuilt = fact_transform(wh, table)(raw.filter(_of_loads(F.col("_load_ts"), good)))
+    rebuilt = fact_transform(wh, table)(raw.filter(_of_loads("_load_ts", good)))
     written = wh.write_silver(table, rebuilt, batch_id)
     _take_over(wh, table, good, batch_id)
     return written, [f"load {r['_load_ts']}: {r['failure']}" for r in failures]

@@ -130,6 +130,18 @@ def test_landing_files_load_once(spark):
     assert wh.read_raw("raw_payments").count() == 1
 
 
+def test_seller_and_translation_files_load(spark):
+    wh = _wh(spark, "small-feeds")
+    at = dt.datetime(2023, 1, 1)
+    sellers, names = "landing/sellers/s.csv", "landing/category_translation/c.csv"
+    lines = [(sellers, 1, "seller_id,seller_zip_code_prefix,seller_city,seller_state", at), (sellers, 2, "s,01000,x,SP", at),
+             (names, 1, "product_category_name,product_category_name_english", at), (names, 2, "arte,art", at)]
+    landing_ingest.land_lines(wh, spark.createDataFrame(lines, landing_ingest.LINES_SCHEMA))
+    landing_ingest.ingest_new_files(wh, T2)
+    assert [tuple(r) for r in wh.read_raw("raw_sellers").collect()] == [("s", "01000", "x", "SP", T2)]
+    assert [tuple(r) for r in wh.read_raw("raw_category_translation").collect()] == [("arte", "art", T2)]
+
+
 def test_run_history_window(spark):
     now = dt.datetime(2023, 1, 2, 3, 0)
     runs = spark.createDataFrame([(i, "t", "SUCCEEDED", now - dt.timedelta(hours=h), None, None, 1)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import ntz_literal
 from orderlake.plans import analytics, approx, audit, gold, history_reports, silver
+from orderlake.plans.snapshots import newest_products
 from orderlake.sources import landing, layers
 from orderlake.sources.feeds import COUNTED_RAW_TABLES, RAW_COLUMNS
 from orderlake.sources.raw import RawTables
@@ -153,8 +154,45 @@ def seller_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
                   gold.seller_performance(s.fact_order_items, s.fact_orders, s.raw.sellers, s.fact_reviews))
 
 
+def sorted_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four sorted reports as numbered lists of item and amount, best first or by day."""
+    s = Silver(spark, tables_dir)
+    reports = {
+        "rpt_daily_revenue": gold.daily_revenue(s.fact_orders, s.fact_order_items),
+        "rpt_product_performance": gold.product_performance(s.dim_products, s.fact_order_items, s.fact_orders,
+                                                            s.fact_reviews),
+        "rpt_payment_analysis": gold.payment_analysis(s.fact_payments),
+        "rpt_seller_performance": gold.seller_performance(s.fact_order_items, s.fact_orders, s.raw.sellers,
+                                                          s.fact_reviews),
+    }
+    path = table_path(new_warehouse(spark, "sorted_reports"), "gold", "display_rows")
+    for name, df in reports.items():
+        places = store_and_reload(gold.display_rows(name, df), path, "append")
+    return gold.with_positions(places)
+
+
+def report_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products and sellers whose reported revenue is off because repeated rows or reviews multiply their lines."""
+    s = Silver(spark, tables_dir)
+    products = gold.product_performance(s.dim_products, s.fact_order_items, s.fact_orders, s.fact_reviews)
+    sellers = gold.seller_performance(s.fact_order_items, s.fact_orders, s.raw.sellers, s.fact_reviews)
+    return analytics.report_inflation(products, sellers, s.fact_orders, s.fact_order_items)
+
+
+def dim_products_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per product id, from its newest load: the lookup that never multiplies order lines."""
+    return newest_products(Silver(spark, tables_dir).dim_products)
+
+
 # --- audits -----------------------------------------------------------------
 
+def silver_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows and loads that each silver table's task has not consumed yet."""
+    raw = RawTables(spark, tables_dir)
+    feeds = {feed: raw.table(feed) for _, feed in audit.SILVER_TASKS.values()}
+    return audit.silver_backlog(raw.table("task_runs"), feeds)
+
+
 def bronze_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of each of the seven raw feed tables, largest first."""
     raw = RawTables(spark, tables_dir)

@@ -9,6 +9,8 @@ see one row per key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,8 +37,8 @@ from orderlake.plans.snapshots import (
 DELIVERED = "delivered"
 
 
-def _delivered(fact_orders: DataFrame) -> DataFrame:
-    return current_orders(fact_orders).filter(F.col("order_status") == DELIVERED)
+def _delivered(fact_orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    return current_orders(fact_orders, columns).filter(F.col("order_status") == DELIVERED)
 
 
 def _line_totals(fact_order_items: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def _line_totals(fact_order_items: DataFrame) -> DataFrame:
 def monthly_revenue_by_category(fact_orders: DataFrame, fact_order_items: DataFrame,
                                 dim_products: DataFrame) -> DataFrame:
     """Delivered revenue, orders and lines per purchase month and English category."""
-    o = _delivered(fact_orders).select("order_id", F.trunc("purchase_ts", "month").alias("purchase_month"))
+    o = _delivered(fact_orders, []).select("order_id", F.trunc("purchase_ts", "month").alias("purchase_month"))
     p = newest_products(dim_products).select("product_id", "category_name_en")
     j = distinct_lines(fact_order_items).join(o, "order_id").join(p, "product_id", "left")
     return j.groupBy("purchase_month", "category_name_en").agg(
@@ -63,7 +65,7 @@ def monthly_revenue_by_category(fact_orders: DataFrame, fact_order_items: DataFr
 def revenue_by_customer_state(fact_orders: DataFrame, fact_order_items: DataFrame,
                               dim_customers: DataFrame) -> DataFrame:
     """Delivered revenue, orders and buyers per customer state (current location)."""
-    o = _delivered(fact_orders).select("order_id", "customer_id")
+    o = _delivered(fact_orders, ["customer_id"]).select("order_id", "customer_id")
     loc = current_locations(dim_customers).select("customer_id", "state")
     j = o.join(_line_totals(fact_order_items), "order_id").join(loc, "customer_id", "left")
     return j.groupBy("state").agg(
@@ -105,7 +107,7 @@ def seller_late_rate(fact_orders: DataFrame, fact_order_items: DataFrame) -> Dat
 def top_products_per_category(fact_orders: DataFrame, fact_order_items: DataFrame,
                               dim_products: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest delivered revenue in each English category."""
-    o = _delivered(fact_orders).select("order_id")
+    o = _delivered(fact_orders, []).select("order_id")
     p = newest_products(dim_products).select("product_id", "category_name_en")
     j = distinct_lines(fact_order_items).join(o, "order_id").join(p, "product_id")
     per_product = j.groupBy("category_name_en", "product_id").agg(
@@ -135,7 +137,8 @@ def payment_reconciliation(fact_order_items: DataFrame, fact_payments: DataFrame
 
 def _orders_by_person(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
     loc = current_locations(dim_customers).select("customer_id", "customer_unique_id")
-    return current_orders(fact_orders).select("order_id", "customer_id", "purchase_ts").join(loc, "customer_id")
+    orders = current_orders(fact_orders, ["customer_id"]).select("order_id", "customer_id", "purchase_ts")
+    return orders.join(loc, "customer_id")
 
 
 def repeat_buyers(fact_orders: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -167,7 +170,7 @@ def cohort_retention_monthly(fact_orders: DataFrame, dim_customers: DataFrame) -
 
 def order_status_daily(fact_orders: DataFrame) -> DataFrame:
     """Current orders per purchase day and status."""
-    return (current_orders(fact_orders)
+    return (current_orders(fact_orders, [])
             .groupBy(F.col("purchase_ts").cast("date").alias("order_date"), "order_status")
             .agg(F.count(F.lit(1)).alias("orders")))
 
@@ -221,7 +224,8 @@ def exact_median(df: DataFrame, group: str, value: str, accuracy: int = MEDIAN_A
 
 def approval_lag_daily(fact_orders: DataFrame) -> DataFrame:
     """Per purchase day: orders with both times, median and largest approval lag in hours."""
-    o = current_orders(fact_orders).filter(F.col("purchase_ts").isNotNull() & F.col("approved_ts").isNotNull())
+    o = current_orders(fact_orders, ["customer_id", "approved_ts"]).filter(
+        F.col("purchase_ts").isNotNull() & F.col("approved_ts").isNotNull())
     lag = seconds_between(F.col("purchase_ts"), F.col("approved_ts")).cast("double") / F.lit(3600.0)
     lags = o.select(F.col("purchase_ts").cast("date").alias("order_date"), lag.alias("lag"))
     m = exact_median(lags, "order_date", "lag")
@@ -256,7 +260,7 @@ def seller_states(raw_sellers: DataFrame) -> DataFrame:
 def seller_customer_state_flows(fact_orders: DataFrame, fact_order_items: DataFrame,
                                 dim_customers: DataFrame, raw_sellers: DataFrame) -> DataFrame:
     """Delivered revenue and orders from each seller state to each customer state."""
-    o = _delivered(fact_orders).select("order_id", "customer_id")
+    o = _delivered(fact_orders, ["customer_id"]).select("order_id", "customer_id")
     loc = current_locations(dim_customers).select("customer_id", F.col("state").alias("customer_state"))
     lines = distinct_lines(fact_order_items).select("order_id", "seller_id", "total_value")
     j = (lines.join(o, "order_id").join(seller_states(raw_sellers), "seller_id", "left")
@@ -292,3 +296,27 @@ def freight_share_by_category(fact_order_items: DataFrame, dim_products: DataFra
     )
     pct = rounded_ratio(unscaled(F.col("freight"), MONEY_SCALE) * 100, 0, unscaled(F.col("price"), MONEY_SCALE), 2)
     return agg.select("category_name_en", "lines", pct.alias("freight_pct"), "mean_weight_g")
+
+
+def report_inflation(product_performance: DataFrame, seller_performance: DataFrame, fact_orders: DataFrame,
+                     fact_order_items: DataFrame) -> DataFrame:
+    """Products and sellers whose reported revenue differs from the value of their lines counted once.
+
+    A product's lines count when their order is now delivered, a seller's
+    whatever the status.  ``excess`` is reported minus line revenue.
+    """
+    orders = current_orders(fact_orders, []).select("order_id", "order_status")
+    lines = distinct_lines(fact_order_items).join(orders, "order_id")
+
+    def gap(kind: str, report: DataFrame, sold: DataFrame, value: str) -> DataFrame:
+        key = f"{kind}_id"
+        reported = report.groupBy(key).agg(F.sum(F.coalesce(exact_money(F.col("total_revenue")), F.lit(0))).alias("said"))
+        once = sold.groupBy(key).agg(F.round(F.sum(exact_money(F.col(value))), 2).alias("line"))
+        both = reported.join(once, key, "left").withColumn("line", F.coalesce("line", F.lit(0)))
+        return both.filter("said != line").select(
+            F.lit(kind).alias("kind"), F.col(key).alias("id"), F.col("said").cast("double").alias("reported_revenue"),
+            F.col("line").cast("double").alias("line_revenue"), (F.col("said") - F.col("line")).cast("double").alias("excess"))
+
+    delivered = lines.filter(F.col("order_status") == DELIVERED)
+    return gap("product", product_performance, delivered, "price").unionByName(
+        gap("seller", seller_performance, lines, "total_value"))

@@ -205,3 +205,36 @@ def load_volume_daily(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Silver table -> (the task that fills it, the raw table it reads).
+SILVER_TASKS = {
+    "fact_orders": ("t_fact_orders", "raw_orders"),
+    "fact_order_items": ("t_fact_items", "raw_order_items"),
+    "fact_payments": ("t_fact_payments", "raw_payments"),
+    "fact_reviews": ("t_fact_reviews", "raw_reviews"),
+    "dim_customers": ("t_dim_customers", "raw_customers"),
+    "dim_products": ("t_dim_products", "raw_products"),
+}
+
+
+def silver_backlog(runs: DataFrame, feeds: Mapping[str, DataFrame]) -> DataFrame:
+    """Per silver table: how far its task has consumed the feed, and the rows and loads still waiting.
+
+    A successful run consumes every load up to its scheduled time.  Feeds are
+    counted per load before they meet the runs.
+    """
+    spark = runs.sparkSession
+    tasks = spark.createDataFrame([(name, task) for name, (task, _) in SILVER_TASKS.items()], "name string, task string")
+    done = runs.filter(F.col("state") == "SUCCEEDED").groupBy(F.col("name").alias("task")).agg(
+        F.max("scheduled_time").alias("consumed_until"))
+    tables = tasks.join(done, "task", "left").select("name", "consumed_until")
+    loads = None
+    for name, (_, feed) in SILVER_TASKS.items():
+        part = feeds[feed].groupBy("_load_ts").agg(F.count(F.lit(1)).alias("rows")).withColumn("name", F.lit(name))
+        loads = part if loads is None else loads.unionByName(part)
+    waits = F.col("consumed_until").isNull() | (F.col("_load_ts") > F.col("consumed_until"))
+    return tables.join(loads, "name", "left").groupBy("name", "consumed_until").agg(
+        F.coalesce(F.sum(F.when(waits, F.col("rows"))), F.lit(0)).alias("waiting_rows"),
+        F.count(F.when(waits, F.col("_load_ts"))).alias("waiting_loads"),
+        F.min(F.when(waits, F.col("_load_ts"))).alias("oldest_waiting_ts"))

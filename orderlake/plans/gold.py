@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import exact_money, rounded_money, rounded_ratio, unscaled
@@ -242,6 +242,36 @@ def for_display(report: str, df: DataFrame) -> DataFrame:
     return df.orderBy(*order) if order else df
 
 
+# What a reader looks at first in each sorted report: the item and its amount.
+DISPLAY_ITEMS = {
+    "rpt_daily_revenue": ("order_date", "gross_revenue"),
+    "rpt_product_performance": ("product_id", "total_revenue"),
+    "rpt_payment_analysis": ("payment_type", "total_value"),
+    "rpt_seller_performance": ("seller_id", "total_revenue"),
+}
+
+
+def display_rows(report: str, df: DataFrame) -> DataFrame:
+    """Item and amount of a report in reading order; ``place`` grows in that order once the rows are stored."""
+    item, amount = DISPLAY_ITEMS[report]
+    return for_display(report, df).select(F.lit(report).alias("report"), F.col(item).cast("string").alias("item"),
+                                          F.col(amount).alias("amount"), F.monotonically_increasing_id().alias("place"))
+
+
+def with_positions(places: DataFrame) -> DataFrame:
+    """Stored :func:`display_rows` with ``position`` from 1 per report.
+
+    A place holds the number of its sorted part in the upper bits and the row
+    within the part in the lower 33, so only the parts' sizes are summed up.
+    """
+    part = F.shiftright("place", 33)
+    sizes = places.groupBy("report", part.alias("part")).agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.partitionBy("report").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("report", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start"))
+    return places.withColumn("part", part).join(starts, ["report", "part"]).select(
+        "report", (F.col("start") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("position"), "item", "amount")
+
+
 # Stored names of the five reports.
 REPORT_TABLES = (
     "rpt_daily_revenue",

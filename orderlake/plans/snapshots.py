@@ -8,6 +8,8 @@ row and each customer's current location.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,16 @@ PAYMENT_COLUMNS = ("order_id", "payment_sequential", "payment_type", "payment_in
                    "payment_value")
 
 
-def current_orders(fact_orders: DataFrame) -> DataFrame:
-    """Per order id, the row of its newest load; ties go to the smallest (status, purchase time)."""
+def current_orders(fact_orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per order id, the row of its newest load; ties go to the smallest (status, purchase time).
+
+    ``columns`` names what the caller needs besides id, status and times of
+    purchase and load, so that nothing else is read, typed or shuffled.
+    Further ties are broken by the columns kept, in table order.
+    """
+    if columns is not None:
+        needed = {"order_id", "order_status", "purchase_ts", "dw_load_ts", *columns}
+        fact_orders = fact_orders.select(*[c for c in fact_orders.columns if c in needed])
     return keep_first(fact_orders, ["order_id"], ["order_status", "purchase_ts"], newest="dw_load_ts")
 
 

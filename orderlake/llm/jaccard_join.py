@@ -10,8 +10,9 @@ so each order is a filter and a pair has to pass all of them:
    their rarest tokens; tokens in many documents come last and never gather a
    crowd.
 
-Pairs from order 2 are tested under order 1 again and then verified on their
-whole sets.  To find the groups not every pair inside a crowd is compared:
+Where two nodes first meet under order 2, the tokens that follow must suffice
+for both.  Pairs that pass are tested under order 1 again and then verified on
+their whole sets.  To find the groups not every pair inside a crowd is compared:
 members are compared with a few leaders of the crowd, whoever joins their group
 is done, and only crowds that still hold several groups get more comparisons.
 """
@@ -69,6 +70,14 @@ class Overlap:
         """First tokens, by hash, that a set of ``n`` puts forward: those it may have alone, and ``least`` more."""
         return n - self.needed(n) + self.least(n)
 
+    def enough(self, common, n, m):
+        """Whether ``common`` shared tokens make sets of ``n`` and ``m`` similar."""
+        return common * (100 + self.percent) >= (n + m) * self.percent
+
+    def meet(self, lead: str) -> Column:
+        """Whether a member and the leader in the columns ``lead``... have enough tokens left where they meet."""
+        return self.enough(F.least("rest", f"{lead}rest"), F.col("n"), F.col(f"{lead}n"))
+
 
 def _sets(docs: DataFrame, length: int, rule: Overlap | None) -> DataFrame:
     """Per row: id, text key, set size, a 128-bit name of the set, and its first tokens (all without a rule)."""
@@ -95,13 +104,18 @@ def _shared(tokens: DataFrame) -> DataFrame:
 
 
 def _crowds(sets: DataFrame, rule: Overlap) -> DataFrame:
-    """Nodes meeting at a token that is among the rarest of each of them (order 2)."""
+    """Nodes meeting at a token that is among the rarest of each of them (order 2).
+
+    ``rest`` is the number of tokens a node can still share from this one on.
+    """
     shared = _shared(sets.select("node", "n", F.explode("tokens").alias("token")))
     ranked = shared.groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("nodes", "token"))).alias("common"))
     # Tokens of one node alone stand first and use up places without meeting anyone.
     places = F.size("common") - rule.needed(F.col("n")) + 1
     ranked = ranked.withColumn("places", places.cast("int")).filter("places > 0")
-    return ranked.select("node", F.explode(F.slice("common", F.lit(1), F.col("places"))["token"]).alias("token"))
+    first = F.slice("common", F.lit(1), F.col("places"))["token"]
+    return ranked.select("node", "n", F.size("common").alias("s"), F.posexplode(first).alias("place", "token")).select(
+        "token", "node", "n", (F.col("s") - F.col("place")).alias("rest"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, rule: Overlap) -> DataFrame:
@@ -113,49 +127,65 @@ def _similar(pairs: DataFrame, sets: DataFrame, rule: Overlap) -> DataFrame:
     first = F.size(F.array_intersect(*(F.slice(f"t{s}", F.lit(1), rule.shown(F.col(f"n{s}")).cast("int")) for s in "ab")))
     common = F.size(F.array_intersect("ta", "tb"))
     return both.filter(sized).filter(first >= rule.least(small)).filter(
-        common * 100 >= (F.col("na") + F.col("nb") - common) * rule.percent).select("a", "b")
+        rule.enough(common, F.col("na"), F.col("nb"))).select("a", "b")
+
 
+def _draw(seed: int) -> Column:
+    """A random place in [0, 1) per node, the same in all its crowds, so crowds that overlap repeat few pairs."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "node"), 11) / F.lit(float(1 << 53))
 
-def _open(crowds: DataFrame, groups: DataFrame, settled_size: int) -> DataFrame:
-    """Members of the crowds that hold several groups and more than ``settled_size`` nodes."""
-    members = crowds.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = members.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count(F.lit(1)).alias("size"))
-    return members.join(mixed.filter((F.col("low") != F.col("high")) & (F.col("size") > settled_size)).select("token"), "token")
+
+def _open(members: DataFrame, groups: DataFrame, rule: Overlap, seed: int) -> DataFrame:
+    """Members of the crowds that hold several groups and were not compared in full, with their crowd's first node.
+
+    Members that could not share enough with even the smallest set of their crowd leave it.
+    """
+    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")) \
+        .withColumn("draw", _draw(seed))
+    crowd = grouped.groupBy("token").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("size"),
+        F.min("n").alias("least_n"), F.min(F.struct("draw", "node", "n", "rest", "component")).alias("lead"))
+    return (grouped.join(crowd.filter("low != high").drop("low", "high"), "token")
+            .filter((F.col("led") < 1) & rule.enough(F.col("rest"), F.col("n"), F.col("least_n"))).drop("least_n"))
 
 
 def _groups(crowds: DataFrame, sets: DataFrame, rule: Overlap) -> DataFrame:
     """``node`` and ``component`` for every node similar to another that it meets in a crowd.
 
-    In the first passes every node is compared with one node only, the first
-    among the leaders of its crowds, which joins most of a large group at
-    little cost.  Later passes compare the members of crowds still open with
-    2, 8, 32, ... leaders each, until all members of an open crowd were leaders.
+    Two similar nodes also meet at the first token they share, and from there
+    on both have enough tokens left; other meetings are passed over.  In the
+    first passes every node is compared with one node only, the first among
+    the leaders of its crowds, which joins most of a large group at little
+    cost.  Later passes compare the members of crowds still open with about
+    4, 32, 256, ... leaders each, until all members of an open crowd have led.
+    ``led`` is the share of a crowd that has, so no pair comes twice in a crowd.
     """
-    links, settled, turn = None, 1, 0
+    links, turn = None, 0
     groups = sets.sparkSession.createDataFrame([], "node long, component long")
-    crowds = stored(crowds, "jaccard-crowds")
+    members = stored(crowds.withColumn("led", F.lit(0.0)), "jaccard-crowds")
     while True:
-        members = stored(_open(crowds, groups, settled), "jaccard-open")
+        thin = turn < SINGLE_PASSES
+        members = stored(_open(members, groups, rule, turn if thin else -1), "jaccard-open")
         if members.isEmpty():
             return groups
-        thin = turn < SINGLE_PASSES
-        leaders = 1 if thin else 2 * 4 ** (turn - SINGLE_PASSES)
-        # The order of nodes is the same in all crowds, so crowds that overlap repeat few pairs.
-        draw = F.xxhash64(F.lit(turn if thin else -1), "node")
-        order = Window.partitionBy("token").orderBy(draw, "node")
-        leads = (members.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= leaders)
-                 .select("token", F.struct(draw.alias("draw"), F.col("node").alias("id")).alias("lead"),
-                         F.col("component").alias("of_lead")))
-        pairs = members.join(leads, "token").filter("component != of_lead")
         if thin:
-            pairs = pairs.groupBy("node").agg(F.min("lead").alias("lead"))
-        pairs = pairs.select(F.least("lead.id", "node").alias("a"), F.greatest("lead.id", "node").alias("b")).distinct()
+            met = members.filter("component != lead.component").filter(rule.meet("lead."))
+            pairs = met.groupBy("node").agg(F.min("lead").alias("lead")).select("node", F.col("lead.node").alias("other"))
+        else:
+            members = members.withColumn("upto", F.least(F.lit(1.0), 4.0 * 8 ** (turn - SINGLE_PASSES) / F.col("size")))
+            leads = members.filter("draw >= led and draw < upto").select(
+                "token", *[F.col(c).alias(f"lead_{c}") for c in ("draw", "node", "n", "rest", "component")])
+            later = F.struct("draw", "node") > F.struct("lead_draw", "lead_node")
+            pairs = members.join(leads, "token").filter(
+                later & (F.col("component") != F.col("lead_component")) & rule.meet("lead_")
+            ).select("node", F.col("lead_node").alias("other"))
+            members = members.withColumn("led", F.col("upto"))
+        pairs = pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
         found = stored(_similar(pairs, sets, rule), "jaccard-links")
         links = found if links is None else links.unionByName(found)
         if not found.isEmpty():
             groups = connected_components(links)
-        settled, turn = settled if thin else leaders, turn + 1
+        members, turn = members.select("token", "node", "n", "rest", "led"), turn + 1
 
 
 def jaccard_groups(docs: DataFrame, percent: int = 85, length: int = 4) -> DataFrame:

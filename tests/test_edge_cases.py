@@ -293,3 +293,12 @@ def test_low_scores_are_one_and_two(spark):
     reviews = spark.createDataFrame([(f"r{s}", "o", s, T0) for s in (0, 1, 2, 5)],
                                     "review_id string, order_id string, review_score long, dw_load_ts timestamp_ntz")
     assert [tuple(r) for r in review_score_by_lateness(orders, reviews).collect()] == [("on_time", 4, 2.0, 50.0)]
+
+
+def test_a_quote_inside_a_plain_field_is_text(spark, monkeypatch):
+    # Lines made up for the test: plain fields with quotes next to a quoted field over two lines.
+    lines = _lines(spark, "landing/reviews/q.csv", ["a,b", '5" pipe,x', "c,d", '"two', 'lines",7"', "e,f"])
+    for size in (1, 4096):
+        monkeypatch.setattr(landing, "LINES_PER_CHUNK", size)
+        got = {r.record_no: r.fields for r in landing.data_records(landing.landing_records(lines)).collect()}
+        assert got == {1: ['5" pipe', "x"], 2: ["c", "d"], 3: ["two\nlines", '7"'], 4: ["e", "f"]}

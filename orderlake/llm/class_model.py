@@ -1,9 +1,11 @@
 """Scoring text with a class-based bigram language model.
 
-Exchange clustering moves frequent words between classes while the likelihood
-of adjacent classes grows.  A word's probability is that of its class after the
-last classed word, times the word's share of its class.  Words outside the
-classed vocabulary share one class, smoothed so that unseen words fit in.
+Exchange clustering moves words between classes while the likelihood of
+adjacent classes grows: first the most frequent words, as a start, then every
+word seen more than once, all at the same time.  The number of classes grows
+with the vocabulary.  A word's probability is that of its class after the last
+classed word, times the word's share of its class.  Words seen once share one
+class, smoothed so that unseen words fit in.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ from pyspark.sql import functions as F
 from orderlake.llm.common import Words, documents, fold, stored
 
 SMOOTHING = 0.1
-KNOWN = 1_000_000   # words whose counts travel with the tasks; rarer ones are joined
-CLASSED = 8_192     # words with a class of their own choice
-CORE = 1_024        # words that the exchange moves
-CLASSES = 48        # besides the end class and the class of all other words
+KNOWN = 1_000_000   # words whose counts and classes travel with the tasks; those of rarer ones are joined
+LEAST = 2           # words seen less often share one class, which stands for unseen words too
+CORE = 1_024        # words that are clustered first, as a start for the others
+ROUNDS = 6          # at most so many times all words choose a class
+SETTLED = 0.1       # a smaller gain in log likelihood per token ends the rounds; held-out texts gain nothing more
 END = np.int64(-1)  # the end mark's place among the word hashes
 
 
@@ -29,6 +32,16 @@ def _entropy(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
+def _likelihood(moves: np.ndarray) -> float:
+    """Log likelihood of the training text under its class transitions, up to a constant."""
+    return _entropy(moves).sum() - _entropy(moves.sum(1)).sum() - _entropy(moves.sum(0)).sum()
+
+
+def class_count(words: int) -> int:
+    """How many classes ``words`` words share: twice the cube root, so that transitions stay far fewer than words."""
+    return max(1, round(2 * words ** (1 / 3)))
+
+
 def exchange(pairs: np.ndarray, classes: int, rounds: int = 8) -> np.ndarray:
     """A class for each word, from the matrix of how often word i precedes word j.
 
@@ -115,86 +128,200 @@ def _coded(docs: DataFrame, known: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, f"doc_id {kind}, held_out boolean, words binary, others array<long>")
 
 
-def _counted(coded: DataFrame, shape: tuple[int, int], cells: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Sum over the training documents a matrix of ``shape``; ``cells`` lists the flat cells that a text counts in."""
+def _rare_words(counts: DataFrame, known: np.ndarray, times: np.ndarray) -> DataFrame:
+    """The words that are not known, without a class yet; those that choose one have an ``id``, others -1."""
+    rare = counts.filter(F.col("token") != int(END))
+    if len(times):  # words with equal counts are known together
+        rare = rare.filter(F.col("times") < int(times[-1]))
+    number = F.when(F.col("times") >= LEAST, F.monotonically_increasing_id() + len(known)).otherwise(-1)
+    return stored(rare.select("token", "times", number.alias("id"), F.lit(None).cast("int").alias("class")), "rare-words")
+
+
+def _with_rare(coded: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add to each text ``rare``: id, class and times of its words that are not known, in order."""
+    each = coded.select("row", F.posexplode("others").alias("at", "token")).join(rare, "token", "left")
+    found = each.groupBy(F.col("row").alias("_row")).agg(
+        F.sort_array(F.collect_list(F.struct("at", "id", "class", "times"))).alias("rare"))
+    return coded.join(found, coded["row"] == found["_row"], "left").drop("_row")
+
+
+class Sequence:
+    """The tokens of a batch of texts in one row, with end marks before the first text and after each.
+
+    ``ids`` are the ranks of known words, the ids of rare ones and -1 for all
+    other tokens; ``classes`` and ``times`` go with them.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, of: np.ndarray, end: int, times: np.ndarray | None = None):
+        """``of`` and ``times`` give class and count by rank; their last entries stand for unseen words."""
+        texts = batch["words"].to_pylist()
+        words = np.frombuffer(b"".join(texts), "<i4")
+        self.lengths = np.array([len(t) // 4 for t in texts], np.int64)
+        self.marks = np.concatenate([[0], np.cumsum(self.lengths + 1)])
+        self.is_word = np.ones(len(words) + len(self.marks), bool)
+        self.is_word[self.marks] = False
+        ids, classes = words.astype(np.int64), of[words]
+        self.times = None if times is None else times[words]
+        if "rare" in batch.schema.names:
+            rare, at = batch["rare"].flatten(), np.flatnonzero(words < 0)
+            seen = rare.field("times").is_valid().to_numpy(zero_copy_only=False)
+            at = at[seen]
+            ids[at] = rare.field("id").drop_null().to_numpy()
+            classes[at] = rare.field("class").fill_null(of[-1]).to_numpy(zero_copy_only=False)[seen]
+            if times is not None:
+                self.times[at] = rare.field("times").drop_null().to_numpy()
+        self.ids = np.full(len(self.is_word), -1)
+        self.ids[self.is_word] = ids
+        self.classes = np.full(len(self.is_word), end)
+        self.classes[self.is_word] = classes
+
+    def history(self, other: int) -> np.ndarray:
+        """For each token after the first mark, the class of the last token before it that is not in ``other``."""
+        last = np.maximum.accumulate(np.where(self.classes != other, np.arange(len(self.classes)), 0))
+        return self.classes[last[:-1]]
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Sums over each text's tokens, its end mark included."""
+        return np.add.reduceat(values, self.marks[:-1]) if len(values) else np.zeros(0)
+
+
+def _counted(coded: DataFrame, shape: tuple[int, int], cells: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """Sum over the training documents a matrix of ``shape``; ``cells`` lists the flat cells that a batch counts in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape[0] * shape[1], np.int64)
         for batch in batches:
-            found = [cells(np.frombuffer(w, "<i4")) for w in batch["words"].to_pylist()]
-            total += np.bincount(np.concatenate(found), minlength=len(total))
+            total += np.bincount(cells(batch), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "times"])
 
-    table = (coded.filter("not held_out").select("words").mapInArrow(run, "cell long, times long")
+    table = (coded.filter("not held_out").select(*_read(coded)).mapInArrow(run, "cell long, times long")
              .groupBy("cell").agg(F.sum("times").alias("times")).toArrow())
     out = np.zeros(shape[0] * shape[1])
     out[table["cell"].to_numpy()] = table["times"].to_numpy()
     return out.reshape(shape)
 
 
-def _history(classes: np.ndarray, end: int, other: int) -> np.ndarray:
-    """For each token the class of the last classed token before it; the end class at the start."""
-    last = np.where(classes != other, np.arange(1, len(classes) + 1), 0)
-    last = np.concatenate([[0], np.maximum.accumulate(last)[:-1]])
-    return np.concatenate([[end], classes])[last]
+def _read(coded: DataFrame) -> list[str]:
+    return [c for c in ("words", "rare") if c in coded.columns]
 
 
 class ClassModel:
-    """Classes of the known words, class transitions and word emissions, as log10 probabilities."""
+    """Classes of all words seen ``LEAST`` times, class transitions and word emissions, as log10 probabilities."""
+
+    def __init__(self, coded: DataFrame, times: np.ndarray, rare: DataFrame | None, distinct: int, classed: int):
+        """``times`` counts the known words by rank, ``rare`` holds the others.
+
+        ``distinct`` counts all training tokens that differ, ``classed`` the
+        words among them that get a class of their own choice.
+        """
+        self.classes = class_count(classed)
+        self.end, self.other = self.classes, self.classes + 1
+        self.choosing = int((times >= LEAST).sum())
+        self.core = core = min(CORE, self.choosing)
+        self.of = np.full(len(times) + 1, self.other)  # the last entry stands for words that are not known
+        if core:
+            self.of[:core] = exchange(self._neighbours(coded, core), self.classes)
+        if classed == self.choosing:
+            rare = None  # nothing but words seen once, which choose no class
+        self.texts = coded if rare is None else stored(_with_rare(coded, rare), "classed-texts")
+        moves = self._transitions()
+        for _ in range(ROUNDS if classed else 0):
+            before = self.of, self.texts, moves
+            frequent, chosen = self._choices(moves)
+            self.of = self.of.copy()
+            self.of[:core] = frequent
+            known = chosen.filter(F.col("id") < len(times)).toArrow()
+            self.of[known["id"].to_numpy()] = known["class"].to_numpy()
+            if rare is not None:
+                new = chosen.select(F.col("id").alias("_id"), F.col("class").alias("_class"))
+                rare = stored(rare.join(new, rare["id"] == new["_id"], "left").select(
+                    "token", "times", "id", F.coalesce("_class", "class").alias("class")), "rare-words")
+                self.texts = stored(_with_rare(coded, rare), "classed-texts")
+            moves = self._transitions()
+            gain = _likelihood(moves) - _likelihood(before[2])
+            if gain <= 0:
+                self.of, self.texts, moves = before
+            if gain < SETTLED * moves.sum():
+                break
+        self.size = np.log10(np.maximum(moves.sum(0), 1))
+        self.size[self.other] = np.log10(moves[:, self.other].sum() + SMOOTHING * max(distinct - classed, 1))
+        moves = moves + SMOOTHING
+        self.step = np.log10(moves / moves.sum(1, keepdims=True))
 
-    def __init__(self, coded: DataFrame, times: np.ndarray, tokens: int, distinct: int):
-        """``times`` counts the known words by rank; ``tokens`` and ``distinct`` count all training tokens."""
-        core, classed = min(CORE, len(times)), min(CLASSED, len(times))
-        self.end, self.other = end, other = CLASSES, CLASSES + 1
+    def _neighbours(self, coded: DataFrame, core: int) -> np.ndarray:
+        of, end = self.of, self.end
 
-        def neighbours(words: np.ndarray) -> np.ndarray:
-            a, b = words[:-1].astype(np.int64), words[1:]
+        def pairs(batch: pa.RecordBatch) -> np.ndarray:
+            ids = Sequence(batch, of, end).ids
+            a, b = ids[:-1], ids[1:]
             both = (a >= 0) & (a < core) & (b >= 0) & (b < core)
             return a[both] * core + b[both]
 
-        of = np.full(len(times) + 1, other)  # the last entry stands for words that are not known
-        if core:
-            of[:core] = exchange(_counted(coded, (core, core), neighbours), CLASSES)
-        self.of = of
-        if classed > core:
-            of[core:classed] = self._nearest(coded, core, classed)
-        moves = self._transitions(coded) + SMOOTHING
-        self.step = np.log10(moves / moves.sum(1, keepdims=True))
-        in_class = np.bincount(of[:classed], times[:classed], CLASSES)
-        rest = tokens - times[:classed].sum() - moves[:, end].sum() + SMOOTHING * len(moves)
-        self.rest = np.log10(rest + SMOOTHING * (distinct - classed))  # unseen words share one more place
-        self.emit = np.log10(times + SMOOTHING) - self.rest
-        self.emit[:classed] = np.log10(times[:classed] / in_class[of[:classed]])
+        return _counted(coded, (core, core), pairs)
 
-    def _transitions(self, coded: DataFrame) -> np.ndarray:
+    def _transitions(self) -> np.ndarray:
         of, end, other = self.of, self.end, self.other
 
-        def steps(words: np.ndarray) -> np.ndarray:
-            classes = np.append(of[words], end)
-            return _history(classes, end, other) * (CLASSES + 2) + classes
-
-        return _counted(coded, (CLASSES + 2, CLASSES + 2), steps)
-
-    def _nearest(self, coded: DataFrame, core: int, classed: int) -> np.ndarray:
-        """For the words after the core: the class whose transitions explain the core words around them best."""
-        of, other = self.of.copy(), self.other
-
-        def around(words: np.ndarray) -> np.ndarray:
-            word, c = words.astype(np.int64), of[words]
-            new = (word >= core) & (word < classed)
-            right, left = new[:-1] & (c[1:] != other), new[1:] & (c[:-1] != other)
-            return np.concatenate([(word[:-1][right] - core) * 2 * CLASSES + c[1:][right],
-                                   (word[1:][left] - core) * 2 * CLASSES + CLASSES + c[:-1][left]])
-
-        seen = _counted(coded, (classed - core, 2 * CLASSES), around)
-        between = self._transitions(coded)[:CLASSES, :CLASSES] + 0.5
-        profile = np.log(np.hstack([between / between.sum(1, keepdims=True), (between / between.sum(0)).T]))
-        return (seen @ profile.T).argmax(1)
-
-    def score(self, words: np.ndarray) -> float:
-        """log10 probability of a text, without the emissions of words that are not known."""
-        classes = np.append(self.of[words], self.end)
-        return self.step[_history(classes, self.end, self.other), classes].sum() + self.emit[words[words >= 0]].sum()
+        def steps(batch: pa.RecordBatch) -> np.ndarray:
+            tokens = Sequence(batch, of, end)
+            return tokens.history(other) * (other + 1) + tokens.classes[1:]
+
+        return _counted(self.texts, (other + 1, other + 1), steps)
+
+    def _choices(self, moves: np.ndarray) -> tuple[np.ndarray, DataFrame]:
+        """The class whose transitions explain the classes around a word best.
+
+        An array for the core, whose words are too frequent to gather their
+        places, and a table for all other words seen ``LEAST`` times.
+        """
+        of, end, other, core, choosing = self.of, self.end, self.other, self.core, self.choosing
+        width = 2 * other  # classes and end marks after the word, then those before it
+
+        def around(batch: pa.RecordBatch, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+            tokens = Sequence(batch, of, end)
+            ids, c = tokens.ids, tokens.classes
+            chooses = (ids >= first) & ((ids < last) | (ids >= len(of) - 1))
+            right, left = np.flatnonzero(chooses[:-1] & (c[1:] != other)), np.flatnonzero(chooses[1:] & (c[:-1] != other))
+            return np.concatenate([ids[right], ids[left + 1]]), np.concatenate([c[right + 1], c[left] + other])
+
+        def core_cells(batch: pa.RecordBatch) -> np.ndarray:
+            ids, cells = around(batch, 0, core)
+            return (ids * width + cells)[ids < core]
+
+        def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids, cells = around(batch, core, choosing)
+                order = np.argsort(ids, kind="stable")
+                ids, cells = ids[order], cells[order].astype(np.int32)
+                starts = np.flatnonzero(np.diff(ids, prepend=-1))
+                lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(ids)).astype(np.int32)), pa.array(cells))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[starts]), lists], ["id", "cells"])
+
+        between = moves[:other, :other] + 0.5
+        profile = np.log(np.hstack([between / between.sum(1, keepdims=True), (between / between.sum(0)).T]))[:end].T
+
+        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for whole in batches:
+                for start in range(0, len(whole), 2_000):
+                    batch = whole.slice(start, 2_000)
+                    row = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
+                    seen = np.bincount(row * width + batch["cells"].flatten().to_numpy(), minlength=len(batch) * width)
+                    best = (seen.reshape(-1, width).astype(float) @ profile).argmax(1).astype(np.int32)
+                    yield pa.RecordBatch.from_arrays([batch["id"], pa.array(best)], ["id", "class"])
+
+        words = (self.texts.filter("not held_out").select(*_read(self.texts)).mapInArrow(places, "id long, cells array<int>")
+                 .groupBy("id").agg(F.flatten(F.collect_list("cells")).alias("cells")))
+        return ((_counted(self.texts, (core, width), core_cells) @ profile).argmax(1),
+                stored(words.mapInArrow(choose, "id long, class int"), "word-classes"))
+
+    def score(self, tokens: Sequence) -> np.ndarray:
+        """log10 probability of each text."""
+        c = tokens.classes
+        score = self.step[tokens.history(self.other), c[1:]]
+        word = tokens.is_word[1:]
+        of = c[1:][word]
+        score[word] += np.log10(tokens.times + np.where(of == self.other, SMOOTHING, 0)) - self.size[of]
+        return tokens.per_text(score)
 
 
 def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
@@ -209,38 +336,37 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     docs = docs.select("doc_id", (fold(F.col("doc_id"), folds) == 0).alias("held_out"), "text")
     counts = stored(_token_counts(docs), "token-counts")
     known, times = _known_words(counts)
+    word = F.col("token") != int(END)
     total = counts.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct"),
-                       F.coalesce(F.sum(F.when(F.col("token") == int(END), F.col("times"))), F.lit(0)).alias("ends")).first()
+                       F.coalesce(F.sum(F.when(~word, F.col("times"))), F.lit(0)).alias("ends"),
+                       F.count_if(word).alias("words"), F.count_if(word & (F.col("times") >= LEAST)).alias("classed")).first()
     coded = stored(_coded(docs, known).withColumn("row", F.monotonically_increasing_id()), "coded-texts")
-    model = ClassModel(coded, times, total["tokens"], total["distinct"])
-    unigram = np.log10(np.append(times, total["ends"]) + SMOOTHING)
+    rare = _rare_words(counts, known, times) if total["words"] > len(known) else None
+    model = ClassModel(coded, times, rare, total["distinct"], total["classed"])
+    texts, model.texts = model.texts, None
+    if rare is not None and "rare" not in texts.columns:
+        texts = _with_rare(coded, rare)
     space = float(np.log10(total["tokens"] + SMOOTHING * (total["distinct"] + 1)))
-    shared = docs.sparkSession.sparkContext.broadcast((model, unigram))
+    shared = docs.sparkSession.sparkContext.broadcast((model, np.append(times, 0)))
+    ends = total["ends"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, unigram = shared.value
+        model, times = shared.value
         for batch in batches:
-            texts = [np.frombuffer(w, "<i4") for w in batch["words"].to_pylist()]
+            tokens = Sequence(batch, model.of, model.end, times)
+            seen = np.full(len(tokens.is_word) - 1, ends)
+            seen[tokens.is_word[1:]] = tokens.times
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["doc_id"], batch["held_out"], pa.array([len(w) + 1 for w in texts], pa.int64()),
-                 pa.array([int((w >= 0).sum()) for w in texts], pa.int64()),
-                 pa.array([float(unigram[w[w >= 0]].sum() + unigram[-1]) for w in texts], pa.float64()),
-                 pa.array([float(model.score(w)) for w in texts], pa.float64())],
-                ["row", "doc_id", "held_out", "n_tokens", "seen", "unigrams", "classes"])
+                [batch["doc_id"], batch["held_out"], pa.array(tokens.lengths + 1),
+                 pa.array(tokens.per_text((seen > 0).astype(np.int64)).astype(np.int64)),
+                 pa.array(tokens.per_text(np.log10(seen + SMOOTHING) - space)), pa.array(model.score(tokens))],
+                ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = coded.select("row", "doc_id", "held_out", "words").mapInArrow(
-        run, f"row long, doc_id {kind}, held_out boolean, n_tokens long, seen long, unigrams double, classes double")
-    others = (coded.select("row", F.explode("others").alias("token")).join(counts, "token", "left").groupBy("row").agg(
-        F.count(F.lit(1)).alias("others"), F.count("times").alias("others_seen"),
-        F.sum(F.log10(F.coalesce("times", F.lit(0)) + SMOOTHING)).alias("others_log")))
-    none = F.lit(0)
-    return scored.join(others, "row", "left").select(
-        "doc_id", "held_out", "n_tokens",
-        (F.col("seen") + F.coalesce("others_seen", none) + (1 if total["ends"] else 0)).alias("n_known"),
-        F.lit(total["tokens"]).cast("long").alias("train_tokens"),
-        (F.col("unigrams") + F.coalesce("others_log", none) - F.col("n_tokens") * space).alias("base_score"),
-        (F.col("classes") + F.coalesce("others_log", none) - F.coalesce("others", none) * float(model.rest)).alias("score"))
+    scored = texts.select("doc_id", "held_out", *_read(texts)).mapInArrow(
+        run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total["tokens"]).cast("long").alias("train_tokens"),
+                         "base_score", "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

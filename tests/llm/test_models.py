@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
 
+from orderlake.llm import class_model
 from orderlake.llm.class_model import exchange, score_texts
 from orderlake.llm.quality_rules import score_quality
 from orderlake.llm.toxicity import score_toxicity
@@ -60,3 +62,23 @@ def test_language_model_columns_match_a_direct_count(spark):
     assert Counter((*r[:5], round(r.base_score, 4)) for r in got) == expected
     assert all(r.score < 0 for r in got)
     assert score_texts(frame(spark, [])).count() == 0
+
+
+def test_every_repeated_word_takes_part_in_the_language_model(spark, monkeypatch):
+    # Made-up text: 7,000 nouns and 7,000 verbs take turns, and most of them are seen only a few times.
+    draw = random.Random(1)
+    rows = [(i, " ".join(f"{kind}{int(7000 * draw.random() ** 3)}" for _ in range(100) for kind in ("noun", "verb")))
+            for i in range(1000)]
+    scored = score_texts(frame(spark, rows)).collect()
+    held = [r for r in scored if r.held_out]
+    # Knowing which kind comes next is worth a factor of two, log10(2) = 0.3, for each word.
+    assert sum(r.score - r.base_score for r in held) / sum(r.n_tokens for r in held) > 0.25
+    # A vocabulary too large to travel with the tasks gives the same scores, also where only words seen once are left out.
+    learnt = {r.doc_id for r in scored if not r.held_out}
+    for known in (2_000, len({w for i, text in rows if i in learnt for w in text.split()}) - 1):
+        monkeypatch.setattr(class_model, "KNOWN", known)
+        joined = {r.doc_id: r for r in score_texts(frame(spark, rows)).collect()}
+        for r in scored:
+            assert joined[r.doc_id][:5] == r[:5]
+            assert math.isclose(joined[r.doc_id].score, r.score, rel_tol=1e-9)
+            assert math.isclose(joined[r.doc_id].base_score, r.base_score, rel_tol=1e-9)

@@ -86,6 +86,13 @@ def test_later_occurrences_of_three_lines_go(spark):
                            (5, "", 0): 1, (6, "a", 3): 1})
 
 
+def test_long_passages_of_one_or_two_lines_go(spark):
+    line, half, other, short = prose(1, 51), prose(2, 30), prose(3, 30), prose(4, 50)
+    rows = [(1, line), (2, line), (3, f"{half}\n\n{other}\nend"), (4, f"own\n{half}\n{other}"), (5, half), (6, short), (7, short)]
+    got = {r.doc_id: (r.text, r.removed_lines) for r in drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: (line, 0), 2: ("", 1), 3: (rows[2][1], 0), 4: ("own", 2), 5: (half, 0), 6: (short, 0), 7: (short, 0)}
+
+
 def test_benchmark_passages_are_found_and_clean_texts_stay(spark):
     items = spark.createDataFrame([(k, prose(500 + k, 30), "x") for k in range(5)] + [(9, "too short", "x"), (10, None, "x")],
                                   "item_id long, text string, doc_id string")

@@ -5,7 +5,7 @@ A window as long as a benchmark item is cut wherever a document shares a word
 fingerprints.  Fingerprints are split into one block more than the allowed
 number of differing bits, so any two within that radius agree in a block: an
 equality join on blocks finds them all.  The windows found are verified by the
-exact weighted similarity of their 5-grams.
+exact similarity of their 5-grams, plain or weighted by how few items share them.
 """
 
 from __future__ import annotations
@@ -68,18 +68,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
 
     Returns one row per document and item: ``doc_id``, ``item_id``,
     ``first_word`` and ``n_words`` of the most similar window, its
-    ``similarity`` and ``text_key``.  A 5-gram that several items share weighs
-    less.  Items and documents with fewer than five words, NULL texts and
+    ``similarity`` and ``text_key``.  The similarity is the higher one of two:
+    with equal weights, and with less weight for 5-grams that several items
+    share.  Items and documents with fewer than five words, NULL texts and
     items without an id match nothing.  Repeated items count once, repeated
     documents give one row.  Other columns are ignored.
     """
-    items = benchmark.filter("item_id is not null").groupBy("item_id").agg(F.min("text").alias("text"))
+    # Items with equal words are one passage, so that copies of an item do not lower its weight.
+    owners = benchmark.filter("item_id is not null").groupBy("item_id").agg(F.min("text").alias("text"))
+    words = F.array_join(F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD_PATTERN), F.lit(0)), " ")
+    owners = stored(owners.select("item_id", "text", F.xxhash64(words).alias("passage")), "benchmark-items")
+    items = owners.groupBy("passage").agg(F.min("text").alias("text"))
     items = stored(_each_shingle(items, "at").filter("shingle is not null"), "benchmark-shingles")
-    items = items.join(items.groupBy("item_id").agg(F.count(F.lit(1)).cast("int").alias("length")), "item_id")
-    weights = items.groupBy("shingle").agg((1 / F.count_distinct("item_id")).alias("weight"))
+    items = items.join(items.groupBy("passage").agg(F.count(F.lit(1)).cast("int").alias("length")), "passage")
+    weights = items.groupBy("shingle").agg((1 / F.count_distinct("passage")).alias("weight"))
     each = docs.select("doc_id", text_key(docs).alias("text_key"), "text")
     hits = _each_shingle(each, "pos").join(items, "shingle")
-    starts = stored(hits.select("doc_id", "text_key", "item_id", "length",
+    starts = stored(hits.select("doc_id", "text_key", "passage", "length",
                                 F.greatest(F.lit(0), F.col("pos") - F.col("at")).alias("start")).distinct(), "leak-windows")
     # Only documents with a window are read a second time, for the windows' other words.
     held = broadcast_if_small(stored(starts.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(),
@@ -88,25 +93,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
     words = _each_shingle(again, "pos").distinct()
     wanted = starts.withColumn("pos", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)))
     words = words.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("pos").alias("_pos"), "shingle")
-    key = ["doc_id", "text_key", "item_id", "start", "length"]
+    key = ["doc_id", "text_key", "passage", "start", "length"]
     windows = stored(wanted.join(words, wanted["doc_id"].eqNullSafe(F.col("_id")) & (wanted["text_key"] == F.col("_key"))
                                  & (wanted["pos"] == F.col("_pos"))).select(*key, "shingle"), "leak-shingles")
     prints = _blocks(_fingerprints(windows, key), radius)
-    known = _blocks(_fingerprints(items, ["item_id"]), radius).withColumnRenamed("print", "item_print")
-    near = (prints.join(known, ["item_id", "block", "bits"])
+    known = _blocks(_fingerprints(items, ["passage"]), radius).withColumnRenamed("print", "item_print")
+    near = (prints.join(known, ["passage", "block", "bits"])
             .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius).select(*key).distinct())
-    # Exact weighted similarity of the two sets of 5-grams.
-    own = items.select("item_id", "shingle").distinct().join(weights, "shingle")
-    full = own.groupBy("item_id").agg(F.sum("weight").alias("full"))
+    # Exact similarity of the two sets of 5-grams, plain and weighted: the higher one counts.
+    own = items.select("passage", "shingle").distinct().join(weights, "shingle")
+    full = own.groupBy("passage").agg(F.sum("weight").alias("full"), F.count(F.lit(1)).alias("n_full"))
     near = near.withColumnRenamed("doc_id", "_id")
     same = (windows["doc_id"].eqNullSafe(F.col("_id")) & (windows["text_key"] == near["text_key"])
-            & (windows["item_id"] == near["item_id"]) & (windows["start"] == near["start"]))
+            & (windows["passage"] == near["passage"]) & (windows["start"] == near["start"]))
     weighed = windows.distinct().join(near, same, "left_semi").join(weights, "shingle", "left")
-    common = own.select("item_id", "shingle", F.lit(True).alias("common"))
-    judged = (weighed.join(common, ["item_id", "shingle"], "left").groupBy(*key).agg(
-        F.sum(F.coalesce("weight", F.lit(1.0))).alias("window"), F.sum(F.when(F.col("common"), F.col("weight"))).alias("both"))
-        .join(full, "item_id").withColumn("similarity", F.col("both") / (F.col("window") + F.col("full") - F.col("both"))))
-    best = judged.filter(F.col("similarity") >= similarity - 1e-9).groupBy("doc_id", "text_key", "item_id").agg(
+    common = own.select("passage", "shingle", F.lit(True).alias("common"))
+    judged = (weighed.join(common, ["passage", "shingle"], "left").groupBy(*key).agg(
+        F.sum(F.coalesce("weight", F.lit(1.0))).alias("window"), F.sum(F.when(F.col("common"), F.col("weight"))).alias("both"),
+        F.count(F.lit(1)).alias("n_window"), F.count("common").alias("n_both")).join(full, "passage"))
+    plain = F.col("n_both") / (F.col("n_window") + F.col("n_full") - F.col("n_both"))
+    weighted = F.col("both") / (F.col("window") + F.col("full") - F.col("both"))
+    found = judged.withColumn("similarity", F.greatest(plain, weighted)).filter(F.col("similarity") >= similarity - 1e-9)
+    best = found.join(owners.select("item_id", "passage"), "passage").groupBy("doc_id", "text_key", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("start")).alias("back"), "length")).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.back")).alias("first_word"),
                        (F.col("best.length") + 4).alias("n_words"), F.col("best.similarity").alias("similarity"), "text_key")

@@ -105,3 +105,15 @@ def test_benchmark_passages_are_found_and_clean_texts_stay(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(1, 0), (2, 1)}
     assert sorted(r.doc_id for r in drop_leaking_documents(docs, items).collect()) == [3, 4, 5, 6]
     assert find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_near_copies_of_items_that_share_text_are_found(spark):
+    words = prose(600, 60).split()
+    partly = " ".join(words[:55] + prose(601, 5).split())
+    texts = [" ".join(words)] * 3 + [" ".join(words).replace(" ", "  "), partly]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    words[30] = "changed"
+    docs = frame(spark, [(1, prose(7, 40) + " " + " ".join(words) + " " + prose(8, 40)), (2, prose(9, 200))])
+    got = {(r.doc_id, r.item_id): round(r.similarity, 3) for r in find_leaks(docs, items).collect()}
+    assert {k: got.get(k) for k in [(1, i) for i in range(4)]} == {(1, i): round(51 / 61, 3) for i in range(4)}
+    assert {doc for doc, _ in got} == {1}

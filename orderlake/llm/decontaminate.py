@@ -71,11 +71,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
     ``similarity`` and ``text_key``.  The similarity is the higher one of two:
     with equal weights, and with less weight for 5-grams that several items
     share.  Items and documents with fewer than five words, NULL texts and
-    items without an id match nothing.  Repeated items count once, repeated
-    documents give one row.  Other columns are ignored.
+    items without an id match nothing.  Of an item with several texts each one is
+    searched.  Repeated items count once, repeated documents give one row.  Other columns are ignored.
     """
     # Items with equal words are one passage, so that copies of an item do not lower its weight.
-    owners = benchmark.filter("item_id is not null").groupBy("item_id").agg(F.min("text").alias("text"))
+    owners = benchmark.filter("item_id is not null").select("item_id", "text").distinct()
     words = F.array_join(F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(WORD_PATTERN), F.lit(0)), " ")
     owners = stored(owners.select("item_id", "text", F.xxhash64(words).alias("passage")), "benchmark-items")
     items = owners.groupBy("passage").agg(F.min("text").alias("text"))

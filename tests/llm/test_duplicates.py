@@ -117,3 +117,9 @@ def test_near_copies_of_items_that_share_text_are_found(spark):
     got = {(r.doc_id, r.item_id): round(r.similarity, 3) for r in find_leaks(docs, items).collect()}
     assert {k: got.get(k) for k in [(1, i) for i in range(4)]} == {(1, i): round(51 / 61, 3) for i in range(4)}
     assert {doc for doc, _ in got} == {1}
+
+
+def test_every_text_of_an_item_is_searched(spark):
+    items = spark.createDataFrame([(1, prose(700, 30)), (1, prose(701, 30)), (2, prose(702, 30))], "item_id long, text string")
+    docs = frame(spark, [(k, prose(k, 20) + " " + prose(700 + k, 30)) for k in range(3)])
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()) == [(0, 1), (1, 1), (2, 2)]

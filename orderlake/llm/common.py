@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -50,19 +53,31 @@ def text_key(docs: DataFrame) -> Column:
     return F.xxhash64(docs["text"])
 
 
+def in_pieces(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+    """``texts`` in runs of about ``size`` bytes, so that working memory depends on the longest text, not the batch.
+
+    There is always at least one run; a longer text is a run of its own.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    for a, b in zip(cuts, cuts[1:]):
+        yield texts.slice(a, b - a)
+
+
 def hashes(words: list[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 class Words:
-    """The lower-cased words of a batch of texts, as codes into the batch's distinct words.
+    """The words of a batch of texts, lower-cased by default, as codes into the batch's distinct words.
 
     ``codes`` lists all words in order, ``starts[i]:starts[i + 1]`` are those
     of text ``i``, and ``hashes`` gives the 64-bit hash of each distinct word.
     """
 
-    def __init__(self, texts: pa.Array):
-        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    def __init__(self, texts: pa.Array, lower: bool = True):
+        texts = pc.fill_null(texts, "")
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
         flat = split.flatten()
         real = pc.not_equal(flat, "").to_numpy(zero_copy_only=False)
         edges = np.concatenate([[0], np.cumsum(pc.list_value_length(split).to_numpy())]).astype(np.int64)
@@ -70,7 +85,10 @@ class Words:
         coded = flat.filter(pa.array(real)).dictionary_encode()
         self.codes = coded.indices.to_numpy()
         self.distinct = coded.dictionary
-        self.hashes = hashes(self.distinct.to_pylist())
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        return hashes(self.distinct.to_pylist())
 
     def __len__(self) -> int:
         return len(self.starts) - 1

@@ -275,7 +275,7 @@ class ClassModel:
         places, and a table for all other words seen ``LEAST`` times.
         """
         of, end, other, core, choosing = self.of, self.end, self.other, self.core, self.choosing
-        width = 2 * other  # classes and end marks after the word, then those before it
+        width = 2 * other  # classes and end marks after the word, then those before it; a short holds them for 5e11 words
 
         def around(batch: pa.RecordBatch, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
             tokens = Sequence(batch, of, end)
@@ -291,11 +291,13 @@ class ClassModel:
         def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids, cells = around(batch, core, choosing)
-                order = np.argsort(ids, kind="stable")
-                ids, cells = ids[order], cells[order].astype(np.int32)
+                seen, times = np.unique(ids * width + cells, return_counts=True)
+                ids, cells = seen // width, (seen % width).astype(np.int16)
                 starts = np.flatnonzero(np.diff(ids, prepend=-1))
-                lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(ids)).astype(np.int32)), pa.array(cells))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[starts]), lists], ["id", "cells"])
+                ends = pa.array(np.append(starts, len(ids)).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[starts]), pa.ListArray.from_arrays(ends, pa.array(cells)),
+                     pa.ListArray.from_arrays(ends, pa.array(times.astype(np.int32)))], ["id", "cells", "times"])
 
         between = moves[:other, :other] + 0.5
         profile = np.log(np.hstack([between / between.sum(1, keepdims=True), (between / between.sum(0)).T]))[:end].T
@@ -305,12 +307,14 @@ class ClassModel:
                 for start in range(0, len(whole), 2_000):
                     batch = whole.slice(start, 2_000)
                     row = np.repeat(np.arange(len(batch)), batch["cells"].value_lengths().to_numpy())
-                    seen = np.bincount(row * width + batch["cells"].flatten().to_numpy(), minlength=len(batch) * width)
-                    best = (seen.reshape(-1, width).astype(float) @ profile).argmax(1).astype(np.int32)
+                    seen = np.bincount(row * width + batch["cells"].flatten().to_numpy(), batch["times"].flatten().to_numpy(),
+                                       minlength=len(batch) * width)
+                    best = (seen.reshape(-1, width) @ profile).argmax(1).astype(np.int32)
                     yield pa.RecordBatch.from_arrays([batch["id"], pa.array(best)], ["id", "class"])
 
-        words = (self.texts.filter("not held_out").select(*_read(self.texts)).mapInArrow(places, "id long, cells array<int>")
-                 .groupBy("id").agg(F.flatten(F.collect_list("cells")).alias("cells")))
+        words = (self.texts.filter("not held_out").select(*_read(self.texts)).mapInArrow(places, "id long, cells array<short>, times array<int>")
+                 .groupBy("id").agg(F.collect_list(F.struct("cells", "times")).alias("parts"))
+                 .select("id", F.flatten("parts.cells").alias("cells"), F.flatten("parts.times").alias("times")))
         return ((_counted(self.texts, (core, width), core_cells) @ profile).argmax(1),
                 stored(words.mapInArrow(choose, "id long, class int"), "word-classes"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from orderlake.llm.common import Words, documents, fold, stored
+from orderlake.llm.common import Words, documents, fold, in_pieces, stored
 
 STATISTICS = ("words", "word_length", "distinct_share", "top_word_share", "repeated_next_share", "upper_share",
               "symbol_share", "digit_share", "bare_symbol_words", "marked_word_share", "line_length", "line_end_share")
@@ -63,7 +63,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 @F.arrow_udf(ArrayType(DoubleType()))
 def _statistics(texts: pa.Array) -> pa.Array:
-    table = text_statistics(texts)
+    table = np.concatenate([text_statistics(piece) for piece in in_pieces(texts)])
     return pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1], table.reshape(-1))
 
 
@@ -149,8 +149,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) ->
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose quality score reaches the threshold, columns unchanged."""
-    measured = stored(with_statistics(docs.select("doc_id", "text")).drop("text"), "quality-statistics")
-    score = score_column(fit_quality(measured, labels), "_statistics")
+    labelled = docs.select("doc_id", "text").join(one_label(labels, "quality").select("doc_id"), "doc_id", "left_semi")
+    score = score_column(fit_quality(with_statistics(labelled), labels), "_statistics")
     return with_statistics(docs, "_statistics").filter(score >= threshold).select(*docs.columns)
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import Words, documents, fold, hashes, mix64
+from orderlake.llm.common import Words, documents, fold, hashes, in_pieces, mix64
 from orderlake.llm.quality_rules import one_label
 
 SLOTS = 1 << 20
@@ -45,6 +45,13 @@ def slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(found) & np.uint64(SLOTS - 1)).astype(np.int32), np.concatenate(owner)
 
 
+def slots_per_text(texts: pa.Array) -> list[list[int]]:
+    """The distinct feature slots of each text."""
+    slot, owner = slots(texts)
+    cuts = np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1]
+    return [np.unique(x).tolist() for x in np.split(slot[np.argsort(owner, kind="stable")], cuts)][:len(texts)]
+
+
 class Ftrl:
     """Logistic regression over binary features with FTRL-proximal updates."""
 
@@ -76,9 +83,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slot, owner = slots(batch["text"])
-            each = [np.unique(x).tolist() for x in np.split(slot[np.argsort(owner, kind="stable")],
-                                                           np.cumsum(np.bincount(owner, minlength=batch.num_rows))[:-1])]
+            each = [found for piece in in_pieces(batch["text"]) for found in slots_per_text(piece)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], pa.array(each, pa.list_(pa.int32()))],
                                              ["doc_id", "label", "slots"])
 
@@ -105,15 +110,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     """
     used, values = fit_toxicity(docs, labels)
 
-    @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        weight = np.zeros(SLOTS + 1)
-        weight[used] = values
+    def totals(texts: pa.Array, weight: np.ndarray) -> np.ndarray:
         slot, owner = slots(texts)
         heavy = weight[slot] != 0
         # A feature counts once per text however often it occurs.
         pair = np.unique(owner[heavy].astype(np.int64) * SLOTS + slot[heavy])
-        total = np.bincount(pair // SLOTS, weight[pair % SLOTS], minlength=len(texts)) + weight[SLOTS]
+        return np.bincount(pair // SLOTS, weight[pair % SLOTS], minlength=len(texts)) + weight[SLOTS]
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        weight = np.zeros(SLOTS + 1)
+        weight[used] = values
+        total = np.concatenate([totals(piece, weight) for piece in in_pieces(texts)])
         return pa.array(1 / (1 + np.exp(-np.clip(total, -35, 35))))
 
     return docs.select("doc_id", (fold(F.col("doc_id"), 4) == 2).alias("held_out"),

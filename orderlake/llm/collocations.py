@@ -84,6 +84,19 @@ def _longer(codes: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.nd
     return number, row
 
 
+def _merged(batches: Iterator[pa.RecordBatch], rows: int = 150_000) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``rows`` rows, so that phrases repeat within them and are summed before they are passed on."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _phrase_bits(word_hashes: np.ndarray, lang_hash: np.ndarray) -> np.ndarray:
     """The place in the bitmap of phrases, whose words' hashes are the columns."""
     h = lang_hash
@@ -100,7 +113,7 @@ def count_phrases(chunks: DataFrame, length: int, frequent: np.ndarray | None) -
     shared = chunks.sparkSession.sparkContext.broadcast(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _merged(batches):
             words = Words(batch["chunk"], lower=False)
             langs = batch["lang"].dictionary_encode()
             lang = langs.indices.to_numpy().astype(np.int64)

@@ -440,6 +440,26 @@ def refresh_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_refresh.run_records_frame(wh, silver_refresh.refresh_silver(wh))
 
 
+def refresh_silver_two_waves(spark: SparkSession, tables_dir: str, cut: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
+    """Two daily silver runs on one warehouse, for the loads before ``cut`` and all others: what each run added."""
+    wh, raw = Warehouse.fresh(spark, "two_waves"), RawTables(spark, tables_dir)
+    wh.land_raw("raw_category_translation", raw.table("raw_category_translation"), "initial")
+    before = F.col("_load_ts") < ntz_literal(cut)
+    rows = []
+    for run, arrived in enumerate((before, ~before), 1):
+        for table in silver_refresh.SOURCES.values():
+            wh.land_raw(table, raw.table(table).filter(arrived), f"wave-{run}")
+        rows += [(run, r.table, r.rows_loaded or 0, r.versions_closed, wh.read_silver(r.table).count())
+                 for r in silver_refresh.refresh_silver(wh)]
+    return spark.createDataFrame(rows, "run int, name string, rows_added bigint, versions_closed bigint, total_rows bigint")
+
+
+def customer_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of the customer history that change when whole loads are sent again corrected."""
+    wh = _warehouse_with(spark, tables_dir, "customer_replay", ("raw_customers",))
+    return silver_refresh.replay_customer_loads(wh, spark.read.parquet(f"{tables_dir}/raw_customers_resent.parquet"), "resent")
+
+
 def incremental_fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """fact_orders kept by consuming raw orders as a stream; a second run adds nothing."""
     wh = _warehouse_with(spark, tables_dir, "incremental_fact_orders", ("raw_orders",))
@@ -522,6 +542,12 @@ def stream_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.payment_totals(_warehouse_with(spark, tables_dir, "stream_payments", ("raw_payments",)))
 
 
+def stream_revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each day's revenue was restated by later loads of orders and lines."""
+    return streams.revenue_restatements(
+        _warehouse_with(spark, tables_dir, "stream_revenue", ("raw_orders", "raw_order_items")))
+
+
 def stream_customer_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change feed of customer location versions: new customers and moves."""
     return streams.customer_change_feed(
@@ -536,7 +562,7 @@ def declare_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.land_tables(tables_dir)
     counts = []
     for layer, name, location in declared.collect():
-        if path_exists(spark, location):
+        if location and path_exists(spark, location):
             spark.catalog.recoverPartitions(name)
         counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(location).alias("location"),

@@ -31,29 +31,21 @@ def location_versions(rows: DataFrame, key: str, tracked: Sequence[str], at: str
     """Versions from ``rows`` (one per key and ``at`` time), applied in time order.
 
     Output: key, carried, tracked, is_current, dw_start_ts, dw_end_ts, then
-    ``_seed``, ``_has_previous`` and ``previous_<tracked>`` (the values of the
-    version before).  A row with ``_seed`` true (an existing current version)
-    never opens a version but takes part in the comparison and can be closed.
+    ``_has_previous`` and ``previous_<tracked>`` (the values of the version before).
     """
-    if "_seed" not in rows.columns:
-        rows = rows.withColumn("_seed", F.lit(False))
-    w = Window.partitionBy(key).orderBy(F.col(at), F.col("_seed").desc())
+    w = Window.partitionBy(key).orderBy(at)
     lagged = rows
     for c in tracked:
         lagged = lagged.withColumn(f"_prev_{c}", F.lag(c).over(w))
     lagged = lagged.withColumn("_has_prev", F.lag(F.lit(1)).over(w).isNotNull())
-    opens = F.col("_seed") | ~F.col("_has_prev") | ~_same(tracked, "_prev_")
-    versions = lagged.filter(opens)
-    w2 = Window.partitionBy(key).orderBy(F.col(at), F.col("_seed").desc())
-    end = F.lead(at).over(w2)
-    previous = [F.lag(c).over(w2).alias(f"previous_{c}") for c in tracked]
+    versions = lagged.filter(~F.col("_has_prev") | ~_same(tracked, "_prev_"))
+    end = F.lead(at).over(w)
+    previous = [F.lag(c).over(w).alias(f"previous_{c}") for c in tracked]
     return versions.select(
         key, *carried, *tracked,
         end.isNull().alias("is_current"),
         F.col(at).alias("dw_start_ts"),
         end.alias("dw_end_ts"),
-        F.col("_seed"),
-        F.lag(F.lit(1)).over(w2).isNotNull().alias("_has_previous"),
+        F.lag(F.lit(1)).over(w).isNotNull().alias("_has_previous"),
         *previous,
     )
-

@@ -112,18 +112,13 @@ CAST_CHECKS: dict[str, tuple[tuple[str, str], ...]] = {
 _VALIDATORS = {"ts": is_valid_ts, "long": is_valid_long, "double": is_valid_double}
 
 
-# Silver leaves out rows without these keys before it casts anything.
-_KEYS = {"raw_orders": "order_id", "raw_payments": "order_id", "raw_reviews": "review_id", "raw_products": "product_id"}
-
-
 def unparseable(table: str) -> Column:
-    """What silver cannot parse in a row of a raw table, as a message; NULL for a row that loads."""
+    """What does not parse in a row of a raw table, whether silver keeps the row or not; NULL where everything parses."""
     found = []
     for c, kind in CAST_CHECKS[table]:
         v = nullify(F.col(c))
         found.append(F.when(v.isNotNull() & ~_VALIDATORS[kind](v), F.concat(F.lit(f"cannot parse {c}: "), v)))
-    message = F.coalesce(*found)
-    return F.when(nullify(F.col(_KEYS[table])).isNotNull(), message) if table in _KEYS else message
+    return F.coalesce(*found)
 
 
 def value_validation(tables: Mapping[str, DataFrame]) -> DataFrame:

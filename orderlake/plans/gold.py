@@ -242,6 +242,33 @@ def for_display(report: str, df: DataFrame) -> DataFrame:
     return df.orderBy(*order) if order else df
 
 
+def revenue_versions(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """How each day of :func:`daily_revenue` grew load by load: one version per day and load that added pairs to it.
+
+    A pair of an order row and a line arrives with the later of the two.
+    ``total_orders`` and ``gross_revenue`` are those of all pairs that had
+    arrived by ``load_ts``; ``revenue_change`` is the step from the version before.
+    """
+    lines = items.groupBy("order_id", F.col("dw_load_ts").alias("line_ts")).agg(
+        F.sum(exact_money(F.col("total_value"))).alias("total"))
+    o = orders.filter(F.col("order_status") == DELIVERED).groupBy(
+        "order_id", F.col("purchase_ts").cast("date").alias("order_date"), F.col("dw_load_ts").alias("order_ts")).agg(
+        F.count(F.lit(1)).alias("times"))
+    pairs = o.join(lines, "order_id").groupBy("order_date", "order_id", F.greatest("order_ts", "line_ts").alias("load_ts")).agg(
+        F.sum(F.col("total") * F.col("times")).alias("total"))
+    # An order counts from the load that brought its first pair on.
+    first = F.row_number().over(Window.partitionBy("order_date", "order_id").orderBy("load_ts")) == 1
+    steps = pairs.withColumn("first", first).groupBy("order_date", "load_ts").agg(
+        F.sum("total").alias("total"), F.count_if("first").alias("orders"))
+    so_far = Window.partitionBy("order_date").orderBy("load_ts")
+    known = steps.select("order_date", "load_ts", F.row_number().over(so_far).cast("long").alias("version"),
+                         F.sum("orders").over(so_far).alias("total_orders"),
+                         F.round(F.sum("total").over(so_far), 2).alias("gross"))
+    change = F.coalesce("gross", F.lit(0)) - F.coalesce(F.lag("gross").over(so_far), F.lit(0))
+    return known.select("order_date", "load_ts", "version", "total_orders", F.col("gross").cast("double").alias("gross_revenue"),
+                        change.cast("double").alias("revenue_change"))
+
+
 # What a reader looks at first in each sorted report: the item and its amount.
 DISPLAY_ITEMS = {
     "rpt_daily_revenue": ("order_date", "gross_revenue"),
@@ -254,7 +281,8 @@ DISPLAY_ITEMS = {
 def display_rows(report: str, df: DataFrame) -> DataFrame:
     """Item and amount of a report in reading order; ``place`` grows in that order once the rows are stored."""
     item, amount = DISPLAY_ITEMS[report]
-    return for_display(report, df).select(F.lit(report).alias("report"), F.col(item).cast("string").alias("item"),
+    shown = F.col(item).cast("date") if item == "order_date" else F.col(item)  # the report holds days as midnights
+    return for_display(report, df).select(F.lit(report).alias("report"), shown.cast("string").alias("item"),
                                           F.col(amount).alias("amount"), F.monotonically_increasing_id().alias("place"))
 
 

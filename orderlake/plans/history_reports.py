@@ -62,6 +62,25 @@ def history_integrity(dim: DataFrame) -> DataFrame:
     return agg.select("customer_id", F.explode(problems).alias("problem"), "versions")
 
 
+def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Versions that differ between two customer histories: added, removed or changed in any column.
+
+    A version is known by its customer (NULL is one) and its start.
+    """
+    def side(dim: DataFrame, name: str) -> DataFrame:
+        others = [c for c in dim.columns if c not in ("customer_id", "dw_start_ts")]
+        return dim.select(F.struct("customer_id", "dw_start_ts").alias(f"{name}_key"), F.struct(*others).alias(name))
+
+    both = side(old, "old").join(side(new, "new"), F.col("old_key").eqNullSafe(F.col("new_key")), "full")
+    change = (F.when(F.col("old_key").isNull(), "added").when(F.col("new_key").isNull(), "removed")
+              .when(~F.col("old").eqNullSafe(F.col("new")), "changed"))
+    return both.withColumn("change", change).filter("change is not null").withColumn(
+        "key", F.coalesce("old_key", "new_key")).select(
+        "key.customer_id", "key.dw_start_ts", "change",
+        F.col("old.city").alias("old_city"), F.col("old.state").alias("old_state"), F.col("old.dw_end_ts").alias("old_end_ts"),
+        F.col("new.city").alias("new_city"), F.col("new.state").alias("new_state"), F.col("new.dw_end_ts").alias("new_end_ts"))
+
+
 def category_translation_gaps(raw_products: DataFrame, raw_translation: DataFrame) -> DataFrame:
     """Raw categories with no exactly equal translation row, with product rows and products."""
     p = raw_products.select("product_id", nullify(F.col("product_category_name")).alias("product_category_name"))

@@ -1,6 +1,6 @@
 -- uses: daily_revenue, product_performance, payment_analysis, seller_performance
 SELECT 'rpt_daily_revenue' AS report, row_number() OVER (ORDER BY order_date NULLS LAST) AS position,
-       CAST(order_date AS VARCHAR) AS item, gross_revenue AS amount FROM daily_revenue
+       strftime(order_date, '%Y-%m-%d') AS item, gross_revenue AS amount FROM daily_revenue
 UNION ALL
 SELECT 'rpt_product_performance',
        row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, product_id NULLS LAST, category_name_en NULLS LAST),

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from orderlake.sources.feeds import RAW_COLUMNS, SILVER_SCHEMAS, raw_schema
-from orderlake.sources.warehouse import DIM_ENDS, DIM_VERSIONS, END_COLUMNS, VERSION_COLUMNS, Warehouse
+from orderlake.sources.warehouse import CUSTOMER_HISTORIES, Warehouse
 
 LAYER_NAMES = ("raw", "silver", "gold")
 
@@ -21,20 +20,17 @@ def declared_tables(wh: Warehouse) -> list[tuple[str, str, str, str]]:
     for t in RAW_COLUMNS:
         out.append(("raw", t, _columns_ddl(raw_schema(t)) + ", `ingest_batch` string", "ingest_batch"))
     for t, schema in SILVER_SCHEMAS.items():
-        if t == "dim_customers":
-            for name, cols in ((DIM_VERSIONS, VERSION_COLUMNS), (DIM_ENDS, END_COLUMNS)):
-                part = StructType([f for f in schema.fields if f.name in cols])
-                out.append(("silver", name, _columns_ddl(part) + ", `batch_id` bigint", "batch_id"))
-        else:
-            out.append(("silver", t, _columns_ddl(schema) + ", `batch_id` bigint", "batch_id"))
+        name = CUSTOMER_HISTORIES if t == "dim_customers" else t
+        out.append(("silver", name, _columns_ddl(schema) + ", `batch_id` bigint", "batch_id"))
     return out
 
 
 def declare_layers(spark: SparkSession, wh: Warehouse, namespace: str) -> DataFrame:
     """Create ``<namespace>_raw``, ``_silver`` and ``_gold`` and declare the tables if absent.
 
-    Existing namespaces and tables are left as they are.  Returns one row per
-    declared table with its layer, qualified name and location.
+    ``dim_customers`` is a view of the histories that are still valid.  Existing
+    namespaces and tables are left as they are.  Returns one row per declared
+    table with its layer, qualified name and location (NULL for the view).
     """
     rows = []
     for layer in LAYER_NAMES:
@@ -45,4 +41,9 @@ def declare_layers(spark: SparkSession, wh: Warehouse, namespace: str) -> DataFr
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
                   f"PARTITIONED BY (`{part}`) LOCATION '{location}'")
         rows.append((layer, f"{namespace}_{layer}.{table}", location))
+    columns = ", ".join(f"`{f.name}`" for f in SILVER_SCHEMAS["dim_customers"].fields)
+    spark.sql(f"CREATE VIEW IF NOT EXISTS `{namespace}_silver`.`dim_customers` AS SELECT {columns} FROM ("
+              f"SELECT *, max(batch_id) OVER (PARTITION BY customer_id) AS newest "
+              f"FROM `{namespace}_silver`.`{CUSTOMER_HISTORIES}`) WHERE batch_id = newest AND dw_start_ts IS NOT NULL")
+    rows.append(("silver", f"{namespace}_silver.dim_customers", None))
     return spark.createDataFrame(rows, "layer string, table_name string, location string")

@@ -4,8 +4,7 @@ Layout under the root::
 
     raw/<raw table>/ingest_batch=<id>/       all-text feed rows and _load_ts
     silver/<fact or dim_products>/batch_id=<n>/   rows written by stream batch n
-    silver/dim_customers_versions/batch_id=<n>/ customer versions opened by stream batch n
-    silver/dim_customers_ends/batch_id=<n>/     end times of the versions batch n closed
+    silver/dim_customers_histories/batch_id=<n>/  whole histories of the customers that stream batch n touched
     gold/<report>/
     _quarantine/<table>/
     _state/checkpoints/<stream>/, _state/<log table>/
@@ -21,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -35,10 +34,10 @@ from orderlake.sources.storage import (
     write_table,
 )
 
-DIM_VERSIONS = "dim_customers_versions"
-DIM_ENDS = "dim_customers_ends"
-VERSION_COLUMNS = ("customer_id", "customer_unique_id", "zip_code_prefix", "city", "state", "dw_start_ts")
-END_COLUMNS = ("customer_id", "dw_start_ts", "dw_end_ts")
+CUSTOMER_HISTORIES = "dim_customers_histories"
+
+# Partitions that no stream batch owns have negative ids, so a stream's first batch never replaces them.
+BACKFILL_BATCH = -1
 
 
 def _with_column(schema: StructType, name: str) -> StructType:
@@ -49,6 +48,12 @@ def _with_long(schema: StructType, name: str) -> StructType:
     return StructType(list(schema.fields) + [StructField(name, LongType(), True)])
 
 
+def latest_of_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that the latest batch stored for each value of ``key`` (NULL is a value)."""
+    newest = F.max("batch_id").over(Window.partitionBy(key))
+    return rows.withColumn("_newest", newest).filter(F.col("batch_id") == F.col("_newest")).drop("_newest")
+
+
 class Warehouse:
     """Tables of one warehouse root; every method takes and returns DataFrames."""
 
@@ -87,8 +92,29 @@ class Warehouse:
             self.land_raw(t, read_raw(self.spark, tables_dir, t), ingest_batch)
 
     def read_raw(self, table: str) -> DataFrame:
-        schema = self.raw_schema(table)
-        return read_table(self.spark, self.path("raw", table), schema).drop("ingest_batch")
+        """The rows of a raw table, without those that a corrected load has replaced."""
+        rows = read_table(self.spark, self.path("raw", table), self.raw_schema(table))
+        if path_exists(self.spark, self._replaced(table)):
+            # One row per load and ingest batch that was ever corrected: Spark broadcasts it by its size.
+            gone = self.spark.read.parquet(self._replaced(table))
+            rows = rows.join(gone, ["_load_ts", "ingest_batch"], "left_anti").select(*rows.columns)
+        return rows.drop("ingest_batch")
+
+    def _replaced(self, table: str) -> str:
+        return self.state(f"replaced_loads/{table}")
+
+    def replace_loads(self, table: str, rows: DataFrame, ingest_batch: str) -> None:
+        """Store corrected loads as one ingest batch, in place of all rows the table has with their load times.
+
+        What was stored stays on disk but is no longer read; streams see only
+        the new rows.  Doing this again changes nothing.
+        """
+        self.land_raw(table, rows, ingest_batch)
+        stored = read_table(self.spark, self.path("raw", table), self.raw_schema(table))
+        loads = stored.filter(F.col("ingest_batch") == ingest_batch).select("_load_ts").distinct()
+        gone = (stored.filter(F.col("ingest_batch") != ingest_batch).join(loads, "_load_ts", "left_semi")
+                .select("_load_ts", "ingest_batch", F.lit(ingest_batch).alias("replaced_by")).distinct())
+        overwrite_partitions(gone, self._replaced(table), ("replaced_by",))
 
     def stream_raw(self, table: str) -> DataFrame:
         """New rows of a raw table as a stream (files are picked up once each)."""
@@ -125,53 +151,33 @@ class Warehouse:
             return self.read_dim_customers()
         return self.read_silver_batches(name).drop("batch_id")
 
-    # The customer history is stored as what each stream batch changed: the
-    # versions it opened and the end times of the versions it closed.  Storage
-    # grows with the number of versions, and a replayed batch rewrites only its
-    # own two partitions.  A batch counts once its versions partition exists
-    # (it is written last); ends of a later, unfinished batch are ignored.
-
-    def _versions(self) -> DataFrame:
-        schema = StructType([f for f in SILVER_SCHEMAS["dim_customers"].fields if f.name in VERSION_COLUMNS])
-        return read_table(self.spark, self.path("silver", DIM_VERSIONS), _with_long(schema, "batch_id"))
-
-    def _ends(self) -> DataFrame:
-        schema = StructType([f for f in SILVER_SCHEMAS["dim_customers"].fields if f.name in END_COLUMNS])
-        return read_table(self.spark, self.path("silver", DIM_ENDS), _with_long(schema, "batch_id"))
-
-    def _history(self, below: int | None, keys: DataFrame | None = None) -> DataFrame:
-        versions, ends = self._versions(), self._ends()
-        if keys is not None:
-            # Keep only the given customers before the join; the key set is the
-            # small side, so the stored history is scanned but not shuffled.
-            versions = versions.join(keys, versions["customer_id"].eqNullSafe(keys["customer_id"]), "left_semi")
-            ends = ends.join(keys, ends["customer_id"].eqNullSafe(keys["customer_id"]), "left_semi")
+    # A stream batch stores the whole history of every customer it touches, so
+    # loads may arrive late, again or corrected.  A customer's history is the one
+    # that the latest batch stored; a row without a start says that none is left.
+
+    def write_customer_histories(self, batch_id: int, histories: DataFrame) -> None:
+        """Replace what batch ``batch_id`` stored; ``histories`` holds all versions of each of its customers."""
+        columns = [f.name for f in SILVER_SCHEMAS["dim_customers"].fields]
+        self.write_silver(CUSTOMER_HISTORIES, histories.select(*columns), batch_id)
+
+    def last_customer_batch(self) -> int | None:
+        return self._customer_batches().agg(F.max("batch_id")).first()[0]
+
+    def backfilled_customers(self) -> DataFrame | None:
+        """The versions that were stored without raw rows, or None."""
+        path = f"{self.path('silver', CUSTOMER_HISTORIES)}/batch_id={BACKFILL_BATCH}"
+        return self.spark.read.schema(SILVER_SCHEMAS["dim_customers"]).parquet(path) if path_exists(self.spark, path) else None
+
+    def _customer_batches(self) -> DataFrame:
+        schema = _with_long(SILVER_SCHEMAS["dim_customers"], "batch_id")
+        return read_table(self.spark, self.path("silver", CUSTOMER_HISTORIES), schema)
+
+    def read_dim_customers(self, below: int | None = None) -> DataFrame:
+        """Every customer version with its validity interval and current flag, optionally as before batch ``below``."""
+        stored = self._customer_batches()
         if below is not None:
-            versions = versions.filter(F.col("batch_id") < below)
-            ends = ends.filter(F.col("batch_id") < below)
-        else:
-            done = versions.agg(F.max("batch_id")).first()[0]
-            ends = ends.filter(F.col("batch_id") <= F.lit(done if done is not None else -1))
-        key = versions["customer_id"].eqNullSafe(ends["customer_id"]) & (versions["dw_start_ts"] == ends["dw_start_ts"])
-        joined = versions.join(ends.select("customer_id", "dw_start_ts", "dw_end_ts"), key, "left")
-        return joined.select(
-            versions["customer_id"], "customer_unique_id", "zip_code_prefix", "city", "state",
-            ends["dw_end_ts"].isNull().alias("is_current"), versions["dw_start_ts"], ends["dw_end_ts"])
-
-    def current_customers(self, below: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """Current customer versions after every batch before ``below`` (all batches if None),
-        optionally only for the customers in ``keys`` (a ``customer_id`` column)."""
-        return self._history(below, keys).filter(F.col("is_current"))
-
-    def read_dim_customers(self) -> DataFrame:
-        """Every customer version with its validity interval and current flag."""
-        return self._history(None)
-
-    def write_customer_batch(self, batch_id: int, opened: DataFrame, ended: DataFrame) -> None:
-        """Store what one batch changed: end times first, the opened versions last."""
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        overwrite_partitions(ended.select(*END_COLUMNS, tag), self.path("silver", DIM_ENDS), ("batch_id",))
-        overwrite_partitions(opened.select(*VERSION_COLUMNS, tag), self.path("silver", DIM_VERSIONS), ("batch_id",))
+            stored = stored.filter(F.col("batch_id") < below)
+        return latest_of_key(stored, "customer_id").filter(F.col("dw_start_ts").isNotNull()).drop("batch_id")
 
     # --- reports and logs ----------------------------------------------------
     def write_report(self, name: str, df: DataFrame) -> DataFrame:

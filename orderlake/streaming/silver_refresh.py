@@ -24,12 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
-from orderlake.functions import ntz_literal
+from orderlake.functions import ntz_literal, nullify
 from orderlake.operators import location_versions
 from orderlake.plans import silver
 from orderlake.plans.audit import unparseable
+from orderlake.plans.history_reports import history_changes, history_integrity
 from orderlake.sources.storage import read_table
-from orderlake.sources.warehouse import Warehouse
+from orderlake.sources.warehouse import BACKFILL_BATCH, CUSTOMER_HISTORIES, Warehouse
 from orderlake.streaming.incremental import start_new_rows
 
 # Silver table -> the raw table it consumes.
@@ -42,9 +43,6 @@ SOURCES = {
     "dim_products": "raw_products",
 }
 
-# Partitions that no stream batch owns have negative ids, so a stream's first batch never replaces them.
-BACKFILL_BATCH = -1
-
 # Task names of the daily run records, per silver table.
 TASK_NAMES = {
     "fact_orders": "t_fact_orders",
@@ -55,6 +53,8 @@ TASK_NAMES = {
     "dim_products": "t_dim_products",
 }
 
+CLOSED = "versions closed"
+
 RUN_SCHEMA = ("run_id bigint, name string, state string, scheduled_time timestamp_ntz, "
               "completed_time timestamp_ntz, error_message string, rows_loaded bigint")
 
@@ -79,6 +79,7 @@ class RunRecord:
     error_message: str | None
     scheduled_time: dt.datetime
     completed_time: dt.datetime | None
+    versions_closed: int = 0
 
 
 def fact_transform(wh: Warehouse, table: str,
@@ -95,28 +96,6 @@ def fact_transform(wh: Warehouse, table: str,
     }[table]
 
 
-def customer_changes(wh: Warehouse, raw_batch: DataFrame, batch_id: int) -> DataFrame:
-    """Apply one stream batch of raw customers to the stored history.
-
-    Current versions of the customers in the batch seed the comparison; the
-    batch's cleaned rows open versions where city or state changes.  Stores
-    the versions opened and the end times of the versions closed under
-    ``batch_id`` and returns the versions opened (with previous values).
-    """
-    clean = silver.clean_customers(raw_batch)
-    touched = clean.select("customer_id").distinct()
-    seeds = wh.current_customers(below=batch_id, keys=touched).select(
-        "customer_id", *silver.CUSTOMER_CARRIED, *silver.CUSTOMER_TRACKED,
-        F.col("dw_start_ts").alias("load_ts"), F.lit(True).alias("_seed"))
-    rows = clean.select("customer_id", *silver.CUSTOMER_CARRIED, *silver.CUSTOMER_TRACKED, "load_ts",
-                        F.lit(False).alias("_seed"))
-    versions = location_versions(seeds.unionByName(rows), "customer_id", silver.CUSTOMER_TRACKED,
-                                 "load_ts", silver.CUSTOMER_CARRIED).checkpoint()
-    opened = versions.filter(~F.col("_seed"))
-    wh.write_customer_batch(batch_id, opened, versions.filter(~F.col("is_current")))
-    return opened
-
-
 def _of_loads(column: str, loads: list[dt.datetime | None]) -> Column:
     """True for rows of the given loads; None stands for rows without a load time."""
     times = ", ".join(f"TIMESTAMP_NTZ'{t}'" for t in loads if t is not None)
@@ -125,6 +104,65 @@ def _of_loads(column: str, loads: list[dt.datetime | None]) -> Column:
     return found | F.col(column).isNull() if None in loads else found
 
 
+def rebuild_customers(wh: Warehouse, batch: DataFrame, before: DataFrame | None) -> DataFrame:
+    """The whole history of every customer that a stream batch of raw customers touches, from all raw rows.
+
+    A customer is touched by a row in the batch, or by losing a version that
+    one of the batch's loads had opened in the history ``before``.  Without a
+    history all customers are built.  Returns all versions with the values of
+    the version before each; a customer without any rows left has one row of NULLs.
+
+    Versions that a backfill left count as rows of their loads, unless the raw table holds those loads.
+    """
+    raw = wh.read_raw("raw_customers")
+    clean = silver.clean_customers(raw)
+    backfilled = wh.backfilled_customers()
+    if backfilled is not None:
+        held = raw.select(F.col("_load_ts").alias("load_ts")).distinct()
+        clean = clean.unionByName(backfilled.withColumnRenamed("dw_start_ts", "load_ts").select(*clean.columns)
+                                  .join(held, "load_ts", "left_anti").select(*clean.columns))
+
+    def history(rows: DataFrame) -> DataFrame:
+        return location_versions(rows, "customer_id", silver.CUSTOMER_TRACKED, "load_ts", silver.CUSTOMER_CARRIED)
+
+    if before is None:
+        return history(clean).checkpoint()
+    loads = [r[0] for r in batch.select("_load_ts").distinct().collect()]
+    touched = (batch.select(nullify(F.col("customer_id")).alias("_id"))
+               .union(before.filter(_of_loads("dw_start_ts", loads)).select("customer_id")).distinct().checkpoint())
+    rebuilt = history(clean.join(touched, clean["customer_id"].eqNullSafe(touched["_id"]), "left_semi"))
+    return touched.join(rebuilt, touched["_id"].eqNullSafe(rebuilt["customer_id"]), "left").withColumn(
+        "customer_id", F.col("_id")).drop("_id").checkpoint()
+
+
+def update_customers(wh: Warehouse, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
+    """Rebuild and store the histories a stream batch touches; returns them and the whole history before (None at first).
+
+    Loads count by their time, not by when they arrive: late, repeated and
+    corrected loads give the same history as a full rebuild.
+    """
+    before = None if wh.last_customer_batch() is None else wh.read_dim_customers(below=batch_id)
+    rebuilt = rebuild_customers(wh, batch, before)
+    problems = history_integrity(rebuilt.filter("dw_start_ts is not null")).limit(1).collect()
+    if problems:
+        raise ValueError(f"customer history is broken: {problems[0]['problem']} of customer {problems[0]['customer_id']}")
+    wh.write_customer_histories(batch_id, rebuilt)
+    return rebuilt, before
+
+
+def load_customer_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> tuple[int, int]:
+    """Bring the customers that a stream batch touches up to date; returns the versions opened and closed."""
+    rebuilt, before = update_customers(wh, batch, batch_id)
+    versions = rebuilt.filter("dw_start_ts is not null").select("customer_id", "dw_start_ts", "dw_end_ts")
+    if before is None:
+        return versions.count(), versions.filter("dw_end_ts is not null").count()
+    old = before.select(F.col("customer_id").alias("_id"), F.col("dw_start_ts").alias("_start"), F.col("dw_end_ts").alias("_end"))
+    both = versions.join(old, versions["customer_id"].eqNullSafe(old["_id"]) & (versions["dw_start_ts"] == old["_start"]), "left")
+    counts = both.agg(F.count_if(F.col("_start").isNull()).alias("opened"),
+                      F.count_if(F.col("dw_end_ts").isNotNull() & ~F.col("dw_end_ts").eqNullSafe(F.col("_end"))).alias("closed"))
+    return tuple(counts.first())
+
+
 def _take_over(wh: Warehouse, table: str, loads: list[dt.datetime | None], batch_id: int) -> None:
     """Remove the loads that partition ``batch_id`` now holds from all others but the backfill."""
     stored = wh.read_silver_batches(table).filter(~F.col("batch_id").isin(batch_id, BACKFILL_BATCH))
@@ -157,8 +195,9 @@ def load_fact_batch(wh: Warehouse, table: str, batch: DataFrame, batch_id: int)
 def _handler(wh: Warehouse, table: str, counts: dict[str, int], failures: dict[str, list[str]]):
     if table == "dim_customers":
         def handle(batch: DataFrame, batch_id: int) -> None:
-            opened = customer_changes(wh, batch, batch_id)
-            counts[table] = counts.get(table, 0) + opened.count()
+            opened, closed = load_customer_batch(wh, batch, batch_id)
+            counts[table] = counts.get(table, 0) + opened
+            counts[CLOSED] = counts.get(CLOSED, 0) + closed
         return handle
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -194,8 +233,9 @@ def refresh_silver(wh: Warehouse, tables=tuple(SOURCES), now: dt.datetime | None
         try:
             query.awaitTermination()
             failed = "; ".join(failures.get(table, []))
+            closed = counts.get(CLOSED, 0) if table == "dim_customers" else 0
             records.append(RunRecord(table, "FAILED" if failed else "SUCCEEDED", counts.get(table, 0), failed or None,
-                                     scheduled, wh.now()))
+                                     scheduled, wh.now(), closed))
         except Exception as e:
             records.append(RunRecord(table, "FAILED", None, failure_text(e), scheduled, wh.now()))
     _log_runs(wh, records)
@@ -221,7 +261,8 @@ def backfill_silver(wh: Warehouse, raw: dict[str, DataFrame], tables=tuple(SOURC
     for table in tables:
         rows = raw[SOURCES[table]]
         if table == "dim_customers":
-            out[table] = customer_changes(wh, rows, BACKFILL_BATCH).count()
+            histories = silver.dim_customers(silver.clean_customers(rows))
+            out[table] = wh.write_silver(CUSTOMER_HISTORIES, histories, BACKFILL_BATCH)
         else:
             transform = fact_transform(wh, table, raw.get("raw_category_translation"))
             out[table] = wh.write_silver(table, transform(rows), BACKFILL_BATCH)
@@ -273,8 +314,26 @@ def replay_load(wh: Warehouse, load_ts: dt.datetime,
     return out
 
 
+def replay_customer_loads(wh: Warehouse, corrected: DataFrame, ingest_batch: str) -> DataFrame:
+    """Put corrected loads in place of what ``raw_customers`` has with their load times, and list what that changes.
+
+    The history is brought up to date first, so that the result shows only what
+    the corrections change: one row per version added, removed or changed.
+    """
+    def refresh() -> None:
+        (record,) = refresh_silver(wh, ("dim_customers",))
+        if record.state != "SUCCEEDED":
+            raise RuntimeError(f"customer history was not refreshed: {record.error_message}")
+
+    refresh()
+    last = wh.last_customer_batch()
+    wh.replace_loads("raw_customers", corrected, ingest_batch)
+    refresh()
+    return history_changes(wh.read_dim_customers(below=0 if last is None else last + 1), wh.read_dim_customers())
+
+
 def versions_with_previous(versions: DataFrame) -> DataFrame:
-    """Opened versions as change events: 'new' for a first version, else 'move'."""
+    """Versions as change events: 'new' for a first version, else 'move'."""
     return versions.select(
         "customer_id",
         F.col("dw_start_ts").alias("change_ts"),

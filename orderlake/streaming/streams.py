@@ -18,11 +18,11 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 
 from orderlake.functions import exact_money, nullify, parse_ts, rounded_money, strip_spaces, truncate_hour
 from orderlake.operators import keep_first
-from orderlake.plans import silver
+from orderlake.plans import gold, silver
 from orderlake.sources.storage import overwrite_partitions, read_table, write_table
-from orderlake.sources.warehouse import Warehouse
+from orderlake.sources.warehouse import Warehouse, latest_of_key
 from orderlake.streaming.incremental import process_new_rows, start_new_rows
-from orderlake.streaming.silver_refresh import customer_changes, versions_with_previous
+from orderlake.streaming.silver_refresh import update_customers, versions_with_previous
 
 
 def _complete_to_table(wh: Warehouse, name: str, finish=None):
@@ -116,18 +116,54 @@ def review_first_arrivals(wh: Warehouse) -> DataFrame:
 
 
 def customer_change_feed(wh: Warehouse) -> DataFrame:
-    """Customer versions opened as batches stream in: new customers and moves."""
+    """Customer versions opened as batches stream in: new customers and moves.
+
+    A batch publishes all changes of the customers it touches, in place of
+    those published before, so that late and corrected loads count too.
+    """
     path = wh.path("gold", "customer_changes")
+    schema = _ddl("customer_id string, change_ts timestamp_ntz, change_type string, city string, state string, "
+                  "previous_city string, previous_state string, batch_id bigint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        opened = customer_changes(wh, batch, batch_id)
-        events = versions_with_previous(opened).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        histories, _ = update_customers(wh, batch, batch_id)
+        events = versions_with_previous(histories).withColumn("batch_id", F.lit(batch_id).cast("long"))
         overwrite_partitions(events, path, ("batch_id",))
 
     process_new_rows(wh.stream_raw("raw_customers"), wh.checkpoint("customer_changes"), handle)
-    schema = ("customer_id string, change_ts timestamp_ntz, change_type string, city string, state string, "
-              "previous_city string, previous_state string, batch_id bigint")
-    return read_table(wh.spark, path, _ddl(schema)).drop("batch_id")
+    published = latest_of_key(read_table(wh.spark, path, schema), "customer_id")
+    return published.filter(F.col("change_ts").isNotNull()).drop("batch_id")
+
+
+def revenue_restatements(wh: Warehouse) -> DataFrame:
+    """Every version of each day's revenue, kept up to date as orders and lines arrive in any order.
+
+    A batch finds the days its orders and lines touch and stores their versions
+    anew in its own partition; the latest partition that holds a day counts.
+    So a repeated batch, a late load and a load stored again leave each version once.
+    """
+    path = wh.path("gold", "revenue_versions")
+    schema = _ddl("order_date date, load_ts timestamp_ntz, version bigint, total_orders bigint, gross_revenue double, "
+                  "revenue_change double, batch_id bigint")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        orders = silver.fact_orders(wh.read_raw("raw_orders")).select("order_id", "order_status", "purchase_ts", "dw_load_ts")
+        items = silver.fact_order_items(wh.read_raw("raw_order_items")).select("order_id", "total_value", "dw_load_ts")
+        if batch_id:
+            ids = batch.select(nullify(F.col("order_id")).alias("order_id")).distinct()
+            loads = batch.select(F.col("_load_ts").alias("load_ts")).distinct()
+            # Days that lose what a load had brought before it was stored again are touched as well.
+            published = read_table(wh.spark, path, schema).filter(F.col("batch_id") < batch_id)
+            days = (orders.join(ids, "order_id", "left_semi").select(F.col("purchase_ts").cast("date").alias("day"))
+                    .union(published.join(loads, "load_ts", "left_semi").select("order_date")).distinct().checkpoint())
+            orders = orders.join(days, orders["purchase_ts"].cast("date").eqNullSafe(days["day"]), "left_semi")
+        versions = gold.revenue_versions(orders, items)
+        overwrite_partitions(versions.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ("batch_id",))
+
+    arrived = wh.stream_raw("raw_orders").select("order_id", "_load_ts").union(
+        wh.stream_raw("raw_order_items").select("order_id", "_load_ts"))
+    process_new_rows(arrived, wh.checkpoint("revenue_versions"), handle)
+    return latest_of_key(read_table(wh.spark, path, schema), "order_date").drop("batch_id")
 
 
 def _ddl(ddl: str) -> StructType:

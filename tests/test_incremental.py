@@ -238,3 +238,66 @@ def test_a_run_stopped_between_write_and_commit_is_repeated(spark):
     assert _paid(wh) == [("a", 5.0)]
     refresh_silver(wh, ("fact_payments",))
     assert _paid(wh) == [("a", 5.0)]
+
+
+def _customer(name, city, load):
+    return {"customer_id": name, "customer_unique_id": "u", "customer_zip_code_prefix": "00001",
+            "customer_city": city, "customer_state": "s", "_load_ts": load}
+
+
+def test_corrected_customer_loads_change_only_what_they_must(spark):
+    wh = _wh(spark, "corrected-customers")
+    rows = [_customer("A", "x", T0), _customer("A", "y", T1), _customer("A", "z", T2), _customer("B", "x", T0),
+            _customer("C", "x", T1), _customer("D", "x", T0), _customer("D", "y", T2)]
+    wh.land_raw("raw_customers", raw(spark, "raw_customers", rows, T0), "1")
+    # The second load again: A had not moved, C is missing and E is new.
+    corrected = raw(spark, "raw_customers", [_customer("A", "x", T1), _customer("E", "x", T1)], T1)
+    changes = silver_refresh.replay_customer_loads(wh, corrected, "fixed").collect()
+    assert sorted((r.customer_id, r.dw_start_ts, r.change, r.old_city, r.old_end_ts, r.new_city, r.new_end_ts) for r in changes) == [
+        ("A", T0, "changed", "X", T1, "X", T2), ("A", T1, "removed", "Y", T2, None, None),
+        ("C", T1, "removed", "X", None, None, None), ("E", T1, "added", None, None, "X", None)]
+    assert silver_refresh.replay_customer_loads(wh, corrected, "fixed").count() == 0
+    assert wh.read_silver("dim_customers").count() == 6
+
+
+def test_a_stream_continues_backfilled_customer_histories(spark):
+    wh = _wh(spark, "backfilled-customers")
+    first = raw(spark, "raw_customers", [_customer("A", "x", T0), _customer("B", "x", T0)], T0)
+    silver_refresh.backfill_silver(wh, {"raw_customers": first}, ("dim_customers",))
+    wh.land_raw("raw_customers", raw(spark, "raw_customers", [_customer("A", "y", T1)], T1), "next")
+    (record,) = refresh_silver(wh, ("dim_customers",))
+    assert (record.state, record.rows_loaded, record.versions_closed) == ("SUCCEEDED", 1, 1)
+    assert sorted((r.customer_id, r.city, r.is_current) for r in wh.read_silver("dim_customers").collect()) == [
+        ("A", "X", False), ("A", "Y", True), ("B", "X", True)]
+
+
+def test_rows_that_silver_drops_hold_their_load_back_too(spark):
+    wh = _wh(spark, "bad-keyless-rows")
+    wh.land_raw("raw_category_translation", raw(spark, "raw_category_translation", [], T0), "1")
+    wh.land_raw("raw_products", raw(spark, "raw_products", [{"product_id": None, "product_weight_g": "heavy"}], T0), "1")
+    wh.land_raw("raw_orders", raw(spark, "raw_orders", [{**_order("a", T0), "order_id": None,
+                                                         "order_purchase_timestamp": "Null"}], T0), "1")
+    assert [(r.state, r.rows_loaded) for r in refresh_silver(wh, ("fact_orders", "dim_products"))] == [("FAILED", 0)] * 2
+    wh.land_raw("raw_products", raw(spark, "raw_products", [{"product_id": "p", "product_weight_g": "5"}], T1), "2")
+    wh.land_raw("raw_orders", raw(spark, "raw_orders", [_order("b", T1)], T1), "2")
+    assert [(r.state, r.rows_loaded) for r in refresh_silver(wh, ("fact_orders", "dim_products"))] == [("SUCCEEDED", 1)] * 2
+
+
+def test_revenue_versions_follow_orders_and_lines_in_any_order(spark):
+    wh = _wh(spark, "revenue-versions")
+
+    def versions():
+        rows = sorted(streams.revenue_restatements(wh).collect(), key=lambda r: r.load_ts)
+        return [(r.load_ts, r.version, r.total_orders, r.gross_revenue, r.revenue_change) for r in rows]
+
+    wh.land_raw("raw_orders", raw(spark, "raw_orders", [_order("a", T0), _order("b", T0)], T0), "1")
+    wh.land_raw("raw_order_items", raw(spark, "raw_order_items", [_item("a", 1, T0)], T0), "1")
+    assert versions() == [(T0, 1, 1, 11.0, 11.0)]
+    # Lines of two later loads; the later one is stored first.
+    wh.land_raw("raw_order_items", raw(spark, "raw_order_items", [_item("b", 1, T2)], T2), "3")
+    assert versions() == [(T0, 1, 1, 11.0, 11.0), (T2, 2, 2, 22.0, 11.0)]
+    wh.land_raw("raw_order_items", raw(spark, "raw_order_items", [_item("a", 2, T1)], T1), "2")
+    assert versions() == [(T0, 1, 1, 11.0, 11.0), (T1, 2, 1, 22.0, 11.0), (T2, 3, 2, 33.0, 11.0)]
+    # A load stored again with other rows takes back what it had brought.
+    wh.land_raw("raw_order_items", raw(spark, "raw_order_items", [_item("c", 1, T2)], T2), "3")
+    assert versions() == versions() == [(T0, 1, 1, 11.0, 11.0), (T1, 2, 1, 22.0, 11.0)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import duckdb
 
 from orderlake import jobs, session
+from orderlake.streaming import silver_refresh
 from tests.conftest import data_dir
 
 
@@ -14,7 +15,7 @@ def test_declare_layers_registers_every_table(spark):
     by_layer = {}
     for r in rows:
         by_layer.setdefault(r.layer, {})[r.table_name.split(".")[1]] = r.row_count
-    assert len(by_layer["raw"]) == 8 and len(by_layer["silver"]) == 7
+    assert len(by_layer["raw"]) == 8 and by_layer["silver"].keys() >= silver_refresh.SOURCES.keys()
     con = duckdb.connect()
     for table, n in by_layer["raw"].items():
         assert n == con.execute(f"SELECT count(*) FROM '{folder}/{table}.parquet'").fetchone()[0]

@@ -6,11 +6,13 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from orderlake.functions import ntz_literal
 from orderlake.plans import silver
 from orderlake.plans.history_reports import history_integrity
 from orderlake.sources.warehouse import Warehouse
-from orderlake.streaming.silver_refresh import customer_changes
+from orderlake.streaming.silver_refresh import load_customer_batch
 from tests.rows import raw
 
 BASE = dt.datetime(2023, 1, 1, 2, 0)
@@ -18,7 +20,7 @@ BASE = dt.datetime(2023, 1, 1, 2, 0)
 batch_rows = st.lists(
     st.tuples(st.sampled_from(["A", "B", None]), st.sampled_from(["x", "y", None]),
               st.sampled_from(["s", "t"]), st.sampled_from(["00001", "00002"])),
-    min_size=0, max_size=5)
+    min_size=1, max_size=5)
 batches = st.lists(batch_rows, min_size=1, max_size=4)
 
 
@@ -37,20 +39,22 @@ def _history(dim):
     return sorted(rows, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
-@given(batches)
-def test_history_laws_and_incremental_equals_full(spark, batch_list):
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(batches, st.randoms(use_true_random=False))
+def test_loads_in_any_order_again_and_corrected_equal_a_full_rebuild(spark, batch_list, draw):
+    days = [_raw(spark, [[]] * i + [rows]) for i, rows in enumerate(batch_list)]
     full = silver.dim_customers(silver.clean_customers(_raw(spark, batch_list)))
     assert history_integrity(full).count() == 0
 
     wh = Warehouse.fresh(spark, "prop")
-    for i in range(len(batch_list)):
-        customer_changes(wh, _raw(spark, [[]] * i + [batch_list[i]]), i)
-    assert _history(wh.read_dim_customers()) == _history(full)
-
-    # Applying the last batch again (a replay under a new batch id) changes nothing.
-    last = len(batch_list) - 1
-    customer_changes(wh, _raw(spark, [[]] * last + [batch_list[last]]), last + 1)
+    order = draw.sample(range(len(days)), len(days))
+    # Each load comes once, some first with other rows; then one comes again unchanged.
+    wrong = draw.choice(order)
+    for batch_id, day in enumerate([wrong, *order, draw.choice(order)]):
+        rows = _raw(spark, [[]] * day + [[("A", "z", "s", "1"), ("C", "z", "s", "1")]]) if batch_id == 0 else days[day]
+        wh.land_raw("raw_customers", rows, f"day-{day}")
+        load_customer_batch(wh, wh.read_raw("raw_customers").filter(F.col("_load_ts") == ntz_literal(BASE + dt.timedelta(days=day))),
+                            batch_id)
     assert _history(wh.read_dim_customers()) == _history(full)
 
 

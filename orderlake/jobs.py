@@ -508,9 +508,18 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every landing file; accepted records go to raw tables, rejects to quarantine."""
     wh = Warehouse.fresh(spark, "ingest_landing_files")
-    records = landing.landing_records(_landing_lines(spark, tables_dir)).checkpoint()
-    landing_ingest.load_records(wh, records, LANDING_LOAD_TS, "landing", 0)
-    return landing.data_records(records)
+    lines = _landing_lines(spark, tables_dir)
+    landing_ingest.land_lines(wh, lines)
+    landing_ingest.ingest_new_files(wh, LANDING_LOAD_TS)
+    return landing.data_records(landing.landing_records(lines))
+
+
+def load_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that may be delivered more than once, loaded from the first delivery with a right header; one row per name."""
+    wh = Warehouse.fresh(spark, "delivered_files")
+    landing_ingest.land_lines(wh, spark.read.parquet(f"{tables_dir}/landing_deliveries.parquet"))
+    landing_ingest.ingest_new_files(wh, LANDING_LOAD_TS)
+    return landing_ingest.read_log(wh)
 
 
 def ingest_new_files_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

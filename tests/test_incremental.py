@@ -301,3 +301,33 @@ def test_revenue_versions_follow_orders_and_lines_in_any_order(spark):
     # A load stored again with other rows takes back what it had brought.
     wh.land_raw("raw_order_items", raw(spark, "raw_order_items", [_item("c", 1, T2)], T2), "3")
     assert versions() == versions() == [(T0, 1, 1, 11.0, 11.0), (T1, 2, 1, 22.0, 11.0)]
+
+
+def test_a_held_file_name_waits_for_a_right_delivery(spark):
+    wh = _wh(spark, "deliveries")
+    good = "order_id,payment_sequential,payment_type,payment_installments,payment_value"
+    swapped = "payment_sequential,order_id,payment_type,payment_installments,payment_value"
+
+    def deliver(day, name, *lines):
+        at = dt.datetime(2023, 1, day)
+        rows = [(f"landing/payments/{name}.csv", i + 1, line, at) for i, line in enumerate(lines)]
+        landing_ingest.land_lines(wh, spark.createDataFrame(rows, landing_ingest.LINES_SCHEMA))
+
+    def log():
+        return {r.file_name.split("/")[2][0]: tuple(r)[2:] for r in landing_ingest.read_log(wh).collect()}
+
+    deliver(1, "a", swapped, "1,o1,voucher,1,5.00")
+    deliver(1, "b", "", good.replace("order_id", '"order_id"'), 'o2,1,"vou', 'cher, ""x""",1,5.00', "", 'o3,1,5" pipe,1,NULL')
+    deliver(2, "b", good, "o9,1,voucher,1,9.00")
+    deliver(1, "c", good.upper(), "o4,1,voucher,1,5.00")
+    deliver(1, "d", good + ",extra", "o4,1,voucher,1,5.00,x")
+    landing_ingest.ingest_new_files(wh, T2)
+    held = (1, 1, None, 0, 0)
+    assert log() == {"a": held, "b": (2, 0, dt.datetime(2023, 1, 1), 2, 0), "c": held, "d": held}
+    deliver(3, "a", good, "o1,1,voucher,1,5.00", "short,1")
+    deliver(4, "a", good, "o8,1,voucher,1,5.00")
+    for _ in range(2):
+        landing_ingest.ingest_new_files(wh, T2)
+    assert log()["a"] == (3, 1, dt.datetime(2023, 1, 3), 1, 1)
+    assert sorted((r.order_id, r.payment_type, r.payment_value) for r in wh.read_raw("raw_payments").collect()) == [
+        ("o1", "voucher", "5.00"), ("o2", 'vou\ncher, "x"', "5.00"), ("o3", '5" pipe', None)]

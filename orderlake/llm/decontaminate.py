@@ -1,7 +1,8 @@
 """Benchmark passages in documents, found by SimHash over item-sized windows.
 
-A window as long as a benchmark item is cut wherever a document shares a word
-5-gram with it, aligned with the item.  Windows and items get 64-bit SimHash
+A document and a benchmark item are compared if they share one of the item's
+rarest word 5-grams.  Windows as long as the item are then cut wherever they
+share any 5-gram, aligned with the item.  Windows and items get 64-bit SimHash
 fingerprints.  Fingerprints are split into one block more than the allowed
 number of differing bits, so any two within that radius agree in a block: an
 equality join on blocks finds them all.  The windows found are verified by the
@@ -10,7 +11,7 @@ exact similarity of their 5-grams, plain or weighted by how few items share them
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import WORD_PATTERN, ascii_lower, broadcast_if_small, documents, stored, text_key
@@ -82,15 +83,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
     items = stored(_each_shingle(items, "at").filter("shingle is not null"), "benchmark-shingles")
     items = items.join(items.groupBy("passage").agg(F.count(F.lit(1)).cast("int").alias("length")), "passage")
     weights = items.groupBy("shingle").agg((1 / F.count_distinct("passage")).alias("weight"))
+    # A window that is similar enough holds one of an item's rarest 5-grams: all but a share of ``similarity`` of them,
+    # and one more.  Wordings that many items have in common are not among these, so they bring up no pairs.
+    rank = F.row_number().over(Window.partitionBy("passage").orderBy(F.desc("weight"), "shingle"))
+    distinct = items.select("passage", "shingle").distinct().join(weights, "shingle").withColumn("rank", rank)
+    sizes = distinct.groupBy("passage").agg(F.count(F.lit(1)).alias("size"))
+    rarest = stored(distinct.join(sizes, "passage").filter(
+        F.col("rank") <= F.col("size") - F.ceil(F.col("size") * similarity - 1e-9) + 1).select("passage", "shingle"), "rare-shingles")
     each = docs.select("doc_id", text_key(docs).alias("text_key"), "text")
-    hits = _each_shingle(each, "pos").join(items, "shingle")
-    starts = stored(hits.select("doc_id", "text_key", "passage", "length",
-                                F.greatest(F.lit(0), F.col("pos") - F.col("at")).alias("start")).distinct(), "leak-windows")
-    # Only documents with a window are read a second time, for the windows' other words.
-    held = broadcast_if_small(stored(starts.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(),
-                                     "leak-documents"))
+    pairs = stored(_each_shingle(each, "pos").join(rarest, "shingle").select(
+        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "passage").distinct(), "leak-pairs")
+    # Only documents of such a pair are read a second time, to cut windows at every 5-gram they share with the item.
+    held = broadcast_if_small(stored(pairs.select("_id", "_key").distinct(), "leak-documents"))
     again = each.join(held, each["doc_id"].eqNullSafe(F.col("_id")) & (each["text_key"] == F.col("_key")), "left_semi")
-    words = _each_shingle(again, "pos").distinct()
+    words = stored(_each_shingle(again, "pos").distinct(), "leak-words")
+    starts = (words.join(pairs, words["doc_id"].eqNullSafe(F.col("_id")) & (words["text_key"] == F.col("_key")))
+              .join(items, ["passage", "shingle"])
+              .select("doc_id", "text_key", "passage", "length",
+                      F.greatest(F.lit(0), F.col("pos") - F.col("at")).alias("start")).distinct())
     wanted = starts.withColumn("pos", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)))
     words = words.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("pos").alias("_pos"), "shingle")
     key = ["doc_id", "text_key", "passage", "start", "length"]

@@ -234,10 +234,11 @@ def keep_one_per_group(docs: DataFrame, **options) -> DataFrame:
     # Only rows that go, or that repeat exactly, have to be looked up.
     special = broadcast_if_small(stored(judged.filter("not stays or rows > 1").select(
         F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "stays"), "jaccard-dropped"))
-    keyed = docs.withColumn("_text_key", text_key(docs))
-    found = keyed.join(special, keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["_text_key"] == F.col("_key")), "left")
-    once = found.filter("stays").dropDuplicates(["doc_id", "_text_key"])
-    return found.filter("stays is null").unionByName(once).select(*docs.columns)
+    # The row travels as one column, so that its columns may have any names.
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), text_key(docs).alias("row_key"))
+    found = keyed.join(special, F.col("row_id").eqNullSafe(F.col("_id")) & (F.col("row_key") == F.col("_key")), "left")
+    once = found.filter("stays").dropDuplicates(["row_id", "row_key"])
+    return found.filter("stays is null").unionByName(once).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

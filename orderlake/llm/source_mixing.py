@@ -138,23 +138,25 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     # Repeated rows of one document share a key: spread their takes over one row of it.
     takes = takes.groupBy("_id", "_taken_hash").agg(F.max("_size").alias("_size"), F.sum("_taken").alias("_taken"),
                                                     F.max("_first").alias("_first"))
-    one = docs.withColumn("_hash", F.xxhash64("text"))
-    repeated = one.groupBy("doc_id", "_hash").count().filter("count > 1").select(
-        F.col("doc_id").alias("_rid"), F.col("_hash").alias("_rhash"))
-    again = one["doc_id"].eqNullSafe(F.col("_rid")) & (one["_hash"] == F.col("_rhash"))
+    # The row travels as one column, so that its columns may have any names.
+    one = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), F.xxhash64("text").alias("row_hash"))
+    repeated = one.groupBy("row_id", "row_hash").count().filter("count > 1").select(
+        F.col("row_id").alias("_rid"), F.col("row_hash").alias("_rhash"))
+    again = one["row_id"].eqNullSafe(F.col("_rid")) & (one["row_hash"] == F.col("_rhash"))
     one = one.join(repeated, again, "left_anti").unionByName(
-        one.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "_hash"]))
+        one.join(repeated, again, "left_semi").dropDuplicates(["row_id", "row_hash"]))
     whole, part = F.expr("_taken div _size").cast("int"), (F.col("_taken") % F.col("_size")).cast("int")
     copies = F.concat(F.array_repeat(F.lit(0), whole), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
-    joined = one.join(takes, one["doc_id"].eqNullSafe(F.col("_id")) & (one["_hash"] == F.col("_taken_hash")))
-    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0))
+    joined = one.join(takes, one["row_id"].eqNullSafe(F.col("_id")) & (one["row_hash"] == F.col("_taken_hash")))
+    text = F.col("row")["text"]
+    words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), F.lit(0))
     # A run that wraps around a shard's only document ends at the words before its start.
     piece = F.array_join(F.slice(F.concat(words, words), F.col("_first").cast("int") + 1, F.col("_part")), " ")
-    out = joined.withColumn("_part", F.explode(copies)).withColumn(
-        "text", F.when(F.col("_part") > 0, piece).otherwise(F.col("text")))
+    out = joined.withColumn("_part", F.explode(copies)).withColumn("_text", F.when(F.col("_part") > 0, piece).otherwise(text))
+    changed = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_part") > 0, F.char_length("text")).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        changed["n_chars"] = F.when(F.col("_part") > 0, F.char_length("_text")).otherwise(F.col("row")["n_chars"])
+    return out.select(*[(changed[c] if c in changed else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
+from orderlake.llm import decontaminate
 from orderlake.llm.block_naming import exact_duplicates
+from orderlake.llm.common import stored
 from orderlake.llm.components import connected_components
 from orderlake.llm.decontaminate import drop_leaking_documents, find_leaks
 from orderlake.llm.jaccard_join import jaccard_groups, keep_one_per_group
@@ -66,8 +71,9 @@ def test_near_duplicate_groups_match_all_pairs(spark):
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, prose(1, 50)), (2, prose(1, 50) + " more"), (2, prose(1, 50) + " more"), (3, prose(2, 50)), (3, prose(2, 50)),
             (4, None), (5, ""), (6, "")]
-    kept = keep_one_per_group(frame(spark, rows), percent=80, length=5)
-    assert kept.columns == frame(spark, []).columns
+    docs = frame(spark, rows).withColumn("stays", F.lit(1)).withColumn("_id", F.lit(1))  # names that the operator uses itself
+    kept = keep_one_per_group(docs, percent=80, length=5)
+    assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 5, 6]
 
 
@@ -123,3 +129,44 @@ def test_every_text_of_an_item_is_searched(spark):
     items = spark.createDataFrame([(1, prose(700, 30)), (1, prose(701, 30)), (2, prose(702, 30))], "item_id long, text string")
     docs = frame(spark, [(k, prose(k, 20) + " " + prose(700 + k, 30)) for k in range(3)])
     assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()) == [(0, 1), (1, 1), (2, 2)]
+
+
+def test_an_opening_that_all_items_and_documents_share_brings_up_no_pairs(spark, monkeypatch):
+    opening = prose(900, 12)
+    items = spark.createDataFrame([(k, f"{opening} {prose(1000 + k, 40)}") for k in range(60)], "item_id long, text string")
+    rows = [(k, f"{opening} {prose(2000 + k, 60)}") for k in range(60)] + [(99, f"x {opening} {prose(1007, 40)} {prose(3, 30)}")]
+    sizes = {}
+
+    def counted(df, purpose):
+        out = stored(df, purpose)
+        sizes[purpose] = out.count()
+        return out
+
+    monkeypatch.setattr(decontaminate, "stored", counted)
+    assert [(r.doc_id, r.item_id, r.first_word) for r in find_leaks(frame(spark, rows), items).collect()] == [(99, 7, 1)]
+    assert sizes["leak-pairs"] < 5  # not 61 times 60
+
+
+def test_leaks_match_a_comparison_of_all_windows(spark):
+    draw = random.Random(8)
+
+    def shingles(words):
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    items = [prose(1100 + k, 25).lower().split() for k in range(6)]
+    rows = []
+    for k in range(60):
+        words = list(items[k % 6])
+        for _ in range(draw.randint(0, 2)):
+            words[draw.randrange(len(words))] = "changed"
+        rows.append((k, " ".join([*prose(k, 15).lower().split(), *words, *prose(k + 70, 15).lower().split()])))
+    expected = set()
+    for doc_id, text in rows:
+        words = text.split()
+        for item_id, item in enumerate(items):
+            windows = (shingles(words[i:i + len(item)]) for i in range(len(words) - len(item) + 1))
+            if any(len(w & shingles(item)) >= 0.8 * len(w | shingles(item)) for w in windows):
+                expected.add((doc_id, item_id))
+    table = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(frame(spark, rows), table).collect()} == expected
+    assert 5 < len(expected) < 60 and find_leaks(frame(spark, []), table).count() == 0

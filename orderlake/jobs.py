@@ -10,8 +10,10 @@ return the lazy DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import ntz_literal
@@ -20,9 +22,9 @@ from orderlake.plans.snapshots import newest_products
 from orderlake.sources import landing, layers
 from orderlake.sources.feeds import COUNTED_RAW_TABLES, RAW_COLUMNS
 from orderlake.sources.raw import RawTables
-from orderlake.sources.storage import new_warehouse, path_exists, store_and_reload, table_path
+from orderlake.sources.storage import new_warehouse, store_and_reload, table_path
 from orderlake.sources.warehouse import Warehouse
-from orderlake.streaming import daily_run, landing_ingest, silver_refresh, streams
+from orderlake.streaming import daily_run, landing_ingest, report_refresh, silver_refresh, streams
 
 # Reports are computed as of this date unless a caller passes another.
 DEFAULT_AS_OF = dt.date(2023, 7, 1)
@@ -440,6 +442,11 @@ def refresh_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver_refresh.run_records_frame(wh, silver_refresh.refresh_silver(wh))
 
 
+def _land_wave(wh: Warehouse, raw: RawTables, tables: Iterable[str], arrived: Column, wave: int) -> None:
+    for table in tables:
+        wh.land_raw(table, raw.table(table).filter(arrived), f"wave-{wave}")
+
+
 def refresh_silver_two_waves(spark: SparkSession, tables_dir: str, cut: dt.datetime = dt.datetime(2023, 1, 1)) -> DataFrame:
     """Two daily silver runs on one warehouse, for the loads before ``cut`` and all others: what each run added."""
     wh, raw = Warehouse.fresh(spark, "two_waves"), RawTables(spark, tables_dir)
@@ -447,13 +454,39 @@ def refresh_silver_two_waves(spark: SparkSession, tables_dir: str, cut: dt.datet
     before = F.col("_load_ts") < ntz_literal(cut)
     rows = []
     for run, arrived in enumerate((before, ~before), 1):
-        for table in silver_refresh.SOURCES.values():
-            wh.land_raw(table, raw.table(table).filter(arrived), f"wave-{run}")
+        _land_wave(wh, raw, silver_refresh.SOURCES.values(), arrived, run)
         rows += [(run, r.table, r.rows_loaded or 0, r.versions_closed, wh.read_silver(r.table).count())
                  for r in silver_refresh.refresh_silver(wh)]
     return spark.createDataFrame(rows, "run int, name string, rows_added bigint, versions_closed bigint, total_rows bigint")
 
 
+def refresh_gold_changes(spark: SparkSession, tables_dir: str, cut: dt.datetime = dt.datetime(2023, 6, 1)) -> DataFrame:
+    """Report rows that the loads from ``cut`` on add, remove or change, in reports that stood on all earlier loads."""
+    wh, raw = Warehouse.fresh(spark, "gold_changes"), RawTables(spark, tables_dir)
+    wh.land_raw("raw_category_translation", raw.table("raw_category_translation"), "initial")
+    before = F.coalesce(F.col("_load_ts") < ntz_literal(cut), F.lit(False))
+    for wave, arrived in enumerate((before, ~before), 1):
+        _land_wave(wh, raw, (*silver_refresh.SOURCES.values(), "raw_sellers"), arrived, wave)
+        silver_refresh.refresh_silver(wh)
+        changes = report_refresh.refresh_changed_reports(wh, DEFAULT_AS_OF)
+    return changes
+
+
+def silver_load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each raw load brought to its silver table, after the newest load of every feed was stored a second time."""
+    wh = _warehouse_with(spark, tables_dir, "load_ledger", tuple(t for t in RAW_COLUMNS if t != "raw_sellers"))
+    landing_ingest.land_lines(wh, _landing_lines(spark, tables_dir))
+    landing_ingest.ingest_new_files(wh, LANDING_LOAD_TS)
+    silver_refresh.refresh_silver(wh)
+    for table in silver_refresh.SOURCES.values():
+        rows = wh.read_raw(table)
+        newest = rows.agg(F.max("_load_ts")).first()[0]
+        if newest is not None:
+            wh.replace_loads(table, rows.filter(F.col("_load_ts") == ntz_literal(newest)), "again")
+    silver_refresh.refresh_silver(wh)
+    return silver_refresh.load_ledger(wh)
+
+
 def customer_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versions of the customer history that change when whole loads are sent again corrected."""
     wh = _warehouse_with(spark, tables_dir, "customer_replay", ("raw_customers",))
@@ -488,7 +521,7 @@ def refresh_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "refresh_gold")
     raw = RawTables(spark, tables_dir)
     silver_refresh.backfill_silver(wh, {t: raw.table(t) for t in RAW_COLUMNS})
-    return daily_run.refresh_gold(wh, DEFAULT_AS_OF, raw.sellers)
+    return report_refresh.refresh_gold(wh, DEFAULT_AS_OF, raw.sellers)
 
 
 def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -563,23 +596,32 @@ def stream_customer_change_feed(spark: SparkSession, tables_dir: str) -> DataFra
         _warehouse_with(spark, tables_dir, "stream_customers", ("raw_customers",)))
 
 
+def _declared(spark: SparkSession, purpose: str) -> tuple[Warehouse, str, DataFrame]:
+    """A fresh warehouse, its namespace in the catalog and the tables declared there."""
+    wh = Warehouse.fresh(spark, purpose)
+    namespace = "orderlake_" + wh.root.rsplit("-", 1)[-1]
+    return wh, namespace, layers.declare_layers(spark, wh, namespace)
+
+
 def declare_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declare the layer namespaces and tables, land the raw tables, and count each table."""
-    wh = Warehouse.fresh(spark, "layers")
-    namespace = "orderlake_" + wh.root.rsplit("-", 1)[-1]
-    declared = layers.declare_layers(spark, wh, namespace)
+    wh, namespace, declared = _declared(spark, "layers")
     wh.land_tables(tables_dir)
-    counts = []
-    for layer, name, location in declared.collect():
-        if location and path_exists(spark, location):
-            spark.catalog.recoverPartitions(name)
-        counts.append(spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(location).alias("location"),
-            "row_count"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    layers.publish_tables(spark, wh, namespace)
+    counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(location).alias("location"), "row_count")
+        for layer, name, location in declared.collect()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def warehouse_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data dictionary of a refreshed warehouse: every column that SQL users find, its type and how often it is filled."""
+    wh, namespace, _ = _declared(spark, "catalog")
+    wh.land_tables(tables_dir)
+    silver_refresh.refresh_silver(wh)
+    report_refresh.refresh_gold(wh, DEFAULT_AS_OF)
+    layers.publish_tables(spark, wh, namespace)
+    return layers.data_dictionary(spark, namespace)
 
 
 def raw_load_volume_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -300,11 +300,16 @@ def with_positions(places: DataFrame) -> DataFrame:
         "report", (F.col("start") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("position"), "item", "amount")
 
 
-# Stored names of the five reports.
-REPORT_TABLES = (
-    "rpt_daily_revenue",
-    "rpt_product_performance",
-    "rpt_customer_segments",
-    "rpt_payment_analysis",
-    "rpt_seller_performance",
-)
+# Stored names of the five reports, with their columns.
+REPORT_TABLES = {
+    "rpt_daily_revenue": "order_date timestamp_ntz, total_orders bigint, unique_customers bigint, gross_revenue double, "
+                         "aov double, late_delivery_pct double",
+    "rpt_product_performance": "product_id string, category_name_en string, total_orders bigint, total_revenue double, "
+                               "avg_price double, avg_review_score double, review_count bigint",
+    "rpt_customer_segments": "customer_id string, city string, state string, frequency bigint, monetary double, "
+                             "recency_days bigint, segment string",
+    "rpt_payment_analysis": "payment_type string, order_count bigint, total_value double, avg_installments double, "
+                            "avg_payment double",
+    "rpt_seller_performance": "seller_id string, seller_city string, seller_state string, orders_fulfilled bigint, "
+                              "total_revenue double, avg_review double, late_deliveries bigint",
+}

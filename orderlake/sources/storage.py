@@ -46,6 +46,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def completed_at(spark: SparkSession, path: str) -> int:
+    """When the last write of a table finished, in milliseconds; -1 if none did or one is under way."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jpath).getModificationTime() if fs.exists(jpath) else -1
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as Parquet; a whole-table overwrite unless ``mode`` says otherwise."""

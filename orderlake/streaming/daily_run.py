@@ -1,4 +1,4 @@
-"""The daily run: new landing files into raw tables, silver up to date, reports rebuilt."""
+"""The daily run: new landing files into raw tables, silver up to date, reports up to date."""
 
 from __future__ import annotations
 
@@ -12,31 +12,9 @@ from orderlake.plans.audit import row_counts
 from orderlake.sources.feeds import RAW_COLUMNS
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import landing_ingest
+from orderlake.streaming.report_refresh import refresh_changed_reports
 from orderlake.streaming.silver_refresh import SOURCES, read_silver_tables, refresh_silver
 
-def report_frames(wh: Warehouse, as_of: dt.date,
-                  sellers: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The five reports over the warehouse's stored silver tables (and raw sellers)."""
-    s = read_silver_tables(wh)
-    sellers = sellers if sellers is not None else wh.read_raw("raw_sellers")
-    orders, items, reviews = s["fact_orders"], s["fact_order_items"], s["fact_reviews"]
-    return {
-        "rpt_daily_revenue": gold.daily_revenue(orders, items),
-        "rpt_product_performance": gold.product_performance(s["dim_products"], items, orders, reviews),
-        "rpt_customer_segments": gold.customer_segments(
-            gold.customer_rfm(orders, items, s["dim_customers"], as_of)),
-        "rpt_payment_analysis": gold.payment_analysis(s["fact_payments"]),
-        "rpt_seller_performance": gold.seller_performance(items, orders, sellers, reviews),
-    }
-
-
-def refresh_gold(wh: Warehouse, as_of: dt.date | None = None, sellers: DataFrame | None = None) -> DataFrame:
-    """Replace the five stored reports, computed as of today unless told otherwise, and return their row counts."""
-    as_of = as_of or wh.now().date()
-    stored = {name: wh.write_report(name, df) for name, df in report_frames(wh, as_of, sellers).items()}
-    counts = row_counts(stored)
-    return counts.select("table_name", "row_count")
-
 
 def table_counts(wh: Warehouse) -> DataFrame:
     """Row counts of every raw, silver and report table of the warehouse."""
@@ -59,10 +37,10 @@ def daily_run(wh: Warehouse, load_ts: dt.datetime, as_of: dt.date | None = None)
     Each step resumes from its own checkpoint or log, so rerunning after a
     failure, or with no new file, adds nothing twice.  A load with text that
     does not parse as its type is set aside and its table recorded as FAILED
-    in the run log; the reports are rebuilt from silver as it stands, as of
-    the load's date unless ``as_of`` is given.
+    in the run log; the reports follow silver as it stands, as of the load's
+    date unless ``as_of`` is given.
     """
     landing_ingest.ingest_new_files(wh, load_ts)
     refresh_silver(wh, tuple(SOURCES))
-    refresh_gold(wh, as_of or load_ts.date())
+    refresh_changed_reports(wh, as_of or load_ts.date())
     return table_counts(wh)

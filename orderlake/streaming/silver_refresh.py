@@ -19,6 +19,7 @@ import datetime as dt
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from pyspark.sql.types import _parse_datatype_string
 from orderlake.functions import ntz_literal, nullify
 from orderlake.operators import location_versions
 from orderlake.plans import silver
-from orderlake.plans.audit import unparseable
+from orderlake.plans.audit import CAST_CHECKS, unparseable
 from orderlake.plans.history_reports import history_changes, history_integrity
 from orderlake.sources.storage import read_table
 from orderlake.sources.warehouse import BACKFILL_BATCH, CUSTOMER_HISTORIES, Warehouse
@@ -96,7 +97,7 @@ def fact_transform(wh: Warehouse, table: str,
     }[table]
 
 
-def _of_loads(column: str, loads: list[dt.datetime | None]) -> Column:
+def of_loads(column: str, loads: list[dt.datetime | None]) -> Column:
     """True for rows of the given loads; None stands for rows without a load time."""
     times = ", ".join(f"TIMESTAMP_NTZ'{t}'" for t in loads if t is not None)
     # One parsed expression: a first run may list a thousand loads.
@@ -129,7 +130,7 @@ def rebuild_customers(wh: Warehouse, batch: DataFrame, before: DataFrame | None)
         return history(clean).checkpoint()
     loads = [r[0] for r in batch.select("_load_ts").distinct().collect()]
     touched = (batch.select(nullify(F.col("customer_id")).alias("_id"))
-               .union(before.filter(_of_loads("dw_start_ts", loads)).select("customer_id")).distinct().checkpoint())
+               .union(before.filter(of_loads("dw_start_ts", loads)).select("customer_id")).distinct().checkpoint())
     rebuilt = history(clean.join(touched, clean["customer_id"].eqNullSafe(touched["_id"]), "left_semi"))
     return touched.join(rebuilt, touched["_id"].eqNullSafe(rebuilt["customer_id"]), "left").withColumn(
         "customer_id", F.col("_id")).drop("_id").checkpoint()
@@ -166,7 +167,7 @@ def load_customer_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> tuple
 def _take_over(wh: Warehouse, table: str, loads: list[dt.datetime | None], batch_id: int) -> None:
     """Remove the loads that partition ``batch_id`` now holds from all others but the backfill."""
     stored = wh.read_silver_batches(table).filter(~F.col("batch_id").isin(batch_id, BACKFILL_BATCH))
-    theirs = _of_loads("dw_load_ts", loads)
+    theirs = of_loads("dw_load_ts", loads)
     for (part,) in stored.filter(theirs).select("batch_id").distinct().collect():
         kept = stored.filter((F.col("batch_id") == part) & ~F.coalesce(theirs, F.lit(False))).drop("batch_id")
         wh.write_silver(table, kept.checkpoint(), part)
@@ -181,12 +182,12 @@ def load_fact_batch(wh: Warehouse, table: str, batch: DataFrame, batch_id: int)
     if not loads:
         return 0, []
     raw = wh.read_raw(SOURCES[table])
-    failures = (raw.filter(_of_loads("_load_ts", loads))
+    failures = (raw.filter(of_loads("_load_ts", loads))
                 .select("_load_ts", unparseable(SOURCES[table]).alias("failure")).filter("failure is not null")
                 .groupBy("_load_ts").agg(F.min("failure").alias("failure")).orderBy("_load_ts").collect())
     bad = {r["_load_ts"] for r in failures}
     good = [t for t in loads if t not in bad]
-    rebuilt = fact_transform(wh, table)(raw.filter(_of_loads("_load_ts", good)))
+    rebuilt = fact_transform(wh, table)(raw.filter(of_loads("_load_ts", good)))
     written = wh.write_silver(table, rebuilt, batch_id)
     _take_over(wh, table, good, batch_id)
     return written, [f"load {r['_load_ts']}: {r['failure']}" for r in failures]
@@ -275,6 +276,40 @@ def run_log(wh: Warehouse) -> DataFrame:
     return read_table(wh.spark, wh.state("task_runs"), _parse_datatype_string(RUN_SCHEMA))
 
 
+# The declared key of each silver table that has one in a single column and may repeat it.
+LEDGER_KEYS = {"fact_orders": "order_id", "fact_reviews": "review_id", "dim_products": "product_id"}
+
+
+def load_ledger(wh: Warehouse) -> DataFrame:
+    """Every raw load per silver table: whether it went in, its raw rows, the silver rows it brought and the keys it repeated.
+
+    A load is HELD while a value in it does not parse.  ``repeated_keys``
+    counts rows beyond one per key value that no earlier load had brought.
+    Everything is counted from the stored tables, so a load that was stored
+    again counts as if it had been stored once.
+    """
+    zero = F.lit(0).cast("long")
+
+    def entries(name: str) -> DataFrame:
+        raw = wh.read_raw(SOURCES[name])
+        held = unparseable(SOURCES[name]).isNotNull() if SOURCES[name] in CAST_CHECKS else F.lit(False)
+        loads = raw.groupBy(F.col("_load_ts").alias("load_ts")).agg(
+            F.count(F.lit(1)).alias("raw_rows"), F.max(held).alias("held")).select("*", zero.alias("added"), zero.alias("firsts"))
+        silver_rows = wh.read_silver(name).withColumn("load_ts", F.col("dw_start_ts" if name == "dim_customers" else "dw_load_ts"))
+        parts = loads.union(silver_rows.groupBy("load_ts").agg(F.count(F.lit(1)).alias("n")).select(
+            "load_ts", zero, F.lit(False), "n", zero))
+        if name in LEDGER_KEYS:
+            first = silver_rows.groupBy(LEDGER_KEYS[name]).agg(F.min("load_ts").alias("load_ts"))
+            parts = parts.union(first.groupBy("load_ts").agg(F.count(F.lit(1)).alias("n")).select(
+                "load_ts", zero, F.lit(False), zero, "n"))
+        repeated = F.sum("added") - F.sum("firsts") if name in LEDGER_KEYS else zero
+        return parts.groupBy("load_ts").agg(
+            F.when(F.max("held"), "HELD").otherwise("CONSUMED").alias("state"), F.sum("raw_rows").alias("raw_rows"),
+            F.sum("added").alias("rows_added"), repeated.alias("repeated_keys")).select(F.lit(name).alias("name"), "*")
+
+    return reduce(DataFrame.unionByName, (entries(name) for name in SOURCES))
+
+
 def run_records_frame(wh: Warehouse, records: list[RunRecord]) -> DataFrame:
     """Run records as the refresh report: name, state, rows_loaded, error_message."""
     rows = [(r.table, r.state, r.rows_loaded, r.error_message) for r in records]

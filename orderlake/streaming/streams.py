@@ -22,7 +22,7 @@ from orderlake.plans import gold, silver
 from orderlake.sources.storage import overwrite_partitions, read_table, write_table
 from orderlake.sources.warehouse import Warehouse, latest_of_key
 from orderlake.streaming.incremental import process_new_rows, start_new_rows
-from orderlake.streaming.silver_refresh import update_customers, versions_with_previous
+from orderlake.streaming.silver_refresh import of_loads, update_customers, versions_with_previous
 
 
 def _complete_to_table(wh: Warehouse, name: str, finish=None):
@@ -55,22 +55,31 @@ def hourly_purchases(wh: Warehouse) -> DataFrame:
 
 
 def payment_totals(wh: Warehouse) -> DataFrame:
-    """Running payment count and amount per load day and normalised payment type."""
-    raw = wh.stream_raw("raw_payments")
-    typed = silver.fact_payments(raw).select(
-        F.col("dw_load_ts").cast("date").alias("load_date"),
-        strip_spaces(F.lower("payment_type")).alias("payment_type"),
-        exact_money(F.col("payment_value")).alias("amount"))
-    agg = typed.groupBy("load_date", "payment_type").agg(
-        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount"))
-
-    def finish(df: DataFrame) -> DataFrame:
-        return df.select("load_date", "payment_type", "payments", rounded_money(F.col("amount")).alias("amount"))
-
-    process_new_rows(agg, wh.checkpoint("payment_totals"), _complete_to_table(wh, "payment_totals", finish),
-                     "complete")
-    return read_table(wh.spark, wh.path("gold", "payment_totals"),
-                      _ddl("load_date date, payment_type string, payments bigint, amount double"))
+    """Running payment count and amount per load day and normalised payment type.
+
+    Totals are stored per load and added up per day.  A batch computes the
+    totals of its loads anew from the raw table, so a load that arrives in
+    pieces, or is stored again, counts once.
+    """
+    path = wh.path("gold", "payment_totals")
+    schema = _ddl("load_ts timestamp_ntz, payment_type string, payments bigint, amount decimal(38,6), batch_id bigint")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        loads = batch.select(F.col("_load_ts").alias("load_ts")).distinct()
+        arrived = [r[0] for r in loads.collect()]
+        typed = silver.fact_payments(wh.read_raw("raw_payments").filter(of_loads("_load_ts", arrived))).select(
+            F.col("dw_load_ts").alias("load_ts"), strip_spaces(F.lower("payment_type")).alias("payment_type"),
+            exact_money(F.col("payment_value")).alias("amount"))
+        totals = typed.groupBy("load_ts", "payment_type").agg(
+            F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(38,6)").alias("amount"))
+        # A load without payments leaves a row too, in place of what it had before.
+        empty = loads.select("load_ts", F.lit(None).cast("string"), F.lit(0).cast("long"), F.lit(None).cast("decimal(38,6)"))
+        overwrite_partitions(totals.union(empty).withColumn("batch_id", F.lit(batch_id).cast("long")), path, ("batch_id",))
+
+    process_new_rows(wh.stream_raw("raw_payments"), wh.checkpoint("payment_totals"), handle)
+    return (latest_of_key(read_table(wh.spark, path, schema), "load_ts").filter("payments > 0")
+            .groupBy(F.col("load_ts").cast("date").alias("load_date"), "payment_type")
+            .agg(F.sum("payments").alias("payments"), rounded_money(F.sum("amount")).alias("amount")))
 
 
 def _first_arrivals(wh: Warehouse, source: str, name: str, reduce, key: str, schema: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlake.plans import silver
 from orderlake.plans.audit import run_history
 from orderlake.sources.warehouse import Warehouse
-from orderlake.streaming import daily_run, landing_ingest, silver_refresh, streams
+from orderlake.streaming import daily_run, landing_ingest, report_refresh, silver_refresh, streams
 from orderlake.streaming.incremental import process_new_rows
 from orderlake.streaming.silver_refresh import refresh_silver, replay_load, run_log
 from tests.rows import T0, T1, T2, raw
@@ -72,11 +72,11 @@ def test_late_line_counts_on_its_purchase_day_at_next_refresh(spark):
               "raw_sellers", "raw_category_translation"):
         wh.land_raw(t, raw(spark, t, [], T0), "1")
     refresh_silver(wh)
-    daily_run.refresh_gold(wh)
+    report_refresh.refresh_gold(wh)
     assert wh.read_report("rpt_daily_revenue").count() == 0
     wh.land_raw("raw_orders", raw(spark, "raw_orders", [_order("a", T1)], T1), "2")
     refresh_silver(wh)
-    daily_run.refresh_gold(wh)
+    report_refresh.refresh_gold(wh)
     rows = wh.read_report("rpt_daily_revenue").collect()
     assert [(r.order_date, r.total_orders, r.gross_revenue) for r in rows] == [(dt.datetime(2023, 1, 1), 1, 11.0)]
 

@@ -36,3 +36,22 @@ def test_apply_missing_keeps_what_the_session_sets(spark):
     applied = session.apply_missing(spark, {"spark.sql.shuffle.partitions": "999"})
     assert "spark.sql.shuffle.partitions" not in applied
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_data_dictionary_describes_every_table(spark):
+    folder = data_dir("sf0.001")
+    rows = jobs.warehouse_catalog(spark, folder).collect()
+    found = {}
+    for r in sorted(rows, key=lambda r: r.position):
+        found.setdefault((r.layer, r.table_name), []).append(r)
+    assert len(found) == 19
+    con = duckdb.connect()
+    for (layer, table), columns in found.items():
+        assert [c.position for c in columns] == list(range(1, len(columns) + 1))
+        if layer == "raw":
+            names = [d[0] for d in con.execute(f"SELECT * FROM '{folder}/{table}.parquet' LIMIT 0").description]
+            filled = con.execute(f"SELECT count(*), {', '.join(f'count({n})' for n in names)} FROM '{folder}/{table}.parquet'").fetchone()
+            assert [c.column_name for c in columns] == names
+            assert [columns[0].row_count, *(c.filled for c in columns)] == list(filled)
+    assert {r.data_type for r in rows} <= {"string", "bigint", "double", "boolean", "timestamp_ntz"}
+    assert all(columns[0].row_count > 0 for columns in found.values())

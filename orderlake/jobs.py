@@ -384,6 +384,13 @@ def freight_share_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     return analytics.freight_share_by_category(s.fact_order_items, s.dim_products)
 
 
+def order_lines_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One flat, stored table of order lines with everything reporting tools ask about them."""
+    s = Silver(spark, tables_dir)
+    return _store(spark, "order_lines_wide", "gold", "order_lines_wide", analytics.order_lines_wide(
+        s.fact_orders, s.fact_order_items, s.dim_products, s.dim_customers, s.fact_reviews, s.raw.sellers))
+
+
 def approx_daily_unique_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct buyers per purchase day of delivered orders."""
     return approx.approx_daily_unique_buyers(Silver(spark, tables_dir).fact_orders)

@@ -320,3 +320,33 @@ def report_inflation(product_performance: DataFrame, seller_performance: DataFra
     delivered = lines.filter(F.col("order_status") == DELIVERED)
     return gap("product", product_performance, delivered, "price").unionByName(
         gap("seller", seller_performance, lines, "total_value"))
+
+
+def order_lines_wide(fact_orders: DataFrame, fact_order_items: DataFrame, dim_products: DataFrame,
+                     dim_customers: DataFrame, fact_reviews: DataFrame, raw_sellers: DataFrame) -> DataFrame:
+    """Each distinct line of a current order with its order, category, seller, review and the customer's location at purchase.
+
+    Every lookup has one row per key, so none drops or multiplies lines; what
+    has no match is NULL.  A purchase before the customer's first version, or
+    without a time, gets that first version.
+    """
+    orders = current_orders(fact_orders).select("order_id", "customer_id", "order_status", "purchase_ts", "is_late")
+    # The first version holds from the beginning of time.
+    first = F.min("dw_start_ts").over(Window.partitionBy("customer_id"))
+    versions = dim_customers.select(
+        F.col("customer_id").alias("_customer"), F.col("city").alias("customer_city"), F.col("state").alias("customer_state"),
+        (F.col("dw_start_ts") == first).alias("_first"), "dw_start_ts", "dw_end_ts")
+    bought = F.col("purchase_ts")
+    valid = (F.when(F.col("_first"), bought.isNull() | F.col("dw_end_ts").isNull() | (bought < F.col("dw_end_ts")))
+             .otherwise((bought >= F.col("dw_start_ts")) & (F.col("dw_end_ts").isNull() | (bought < F.col("dw_end_ts")))))
+    located = orders.join(versions, (F.col("customer_id") == F.col("_customer")) & valid, "left")
+    scores = keep_first(fact_reviews.select("order_id", "review_id", "review_score", "dw_load_ts"), ["order_id"],
+                        ["review_id"], newest="dw_load_ts").select("order_id", "review_score")
+    categories = newest_products(dim_products).select("product_id", "category_name_en")
+    sellers = keep_first(raw_sellers.select("seller_id", nullify(F.col("seller_state")).alias("seller_state"), "_load_ts"),
+                         ["seller_id"], newest="_load_ts").select("seller_id", "seller_state")
+    return (distinct_lines(fact_order_items).join(located.join(scores, "order_id", "left"), "order_id")
+            .join(categories, "product_id", "left").join(sellers, "seller_id", "left")
+            .select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value", "total_value",
+                    "customer_id", "order_status", "purchase_ts", "is_late", "category_name_en", "seller_state",
+                    "customer_city", "customer_state", "review_score"))

@@ -391,6 +391,13 @@ def order_lines_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
         s.fact_orders, s.fact_order_items, s.dim_products, s.dim_customers, s.fact_reviews, s.raw.sellers))
 
 
+def late_delivery_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller, whether late deliveries began with a late hand-over to the carrier or on the carrier's way."""
+    raw = RawTables(spark, tables_dir)
+    return analytics.late_delivery_causes(silver.fact_orders(raw.orders, "order_delivered_carrier_date"),
+                                          silver.fact_order_items(raw.order_items, "shipping_limit_date"))
+
+
 def approx_daily_unique_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct buyers per purchase day of delivered orders."""
     return approx.approx_daily_unique_buyers(Silver(spark, tables_dir).fact_orders)

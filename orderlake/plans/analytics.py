@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import (
     exact_money,
+    is_valid_ts,
     nullify,
     rounded_money,
     rounded_ratio,
@@ -350,3 +351,21 @@ def order_lines_wide(fact_orders: DataFrame, fact_order_items: DataFrame, dim_pr
             .select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value", "total_value",
                     "customer_id", "order_status", "purchase_ts", "is_late", "category_name_en", "seller_state",
                     "customer_city", "customer_state", "review_score"))
+
+
+def late_delivery_causes(fact_orders: DataFrame, fact_order_items: DataFrame) -> DataFrame:
+    """Per seller, late deliveries by where they began: at the hand-over to the carrier or on its way.
+
+    Orders carry ``order_delivered_carrier_date`` and lines ``shipping_limit_date``
+    as text; what is no valid time counts as unknown.
+    """
+    def time(column: str) -> Column:
+        return F.when(is_valid_ts(F.col(column)), F.col(column).try_cast("timestamp_ntz"))
+
+    carrier = fact_orders.withColumn("carrier_ts", time("order_delivered_carrier_date")).drop("order_delivered_carrier_date")
+    late = _delivered(carrier).filter("is_late").select("order_id", "carrier_ts")
+    limits = fact_order_items.groupBy("order_id", "seller_id").agg(F.max(time("shipping_limit_date")).alias("limit_ts"))
+    in_time = F.col("carrier_ts") <= F.col("limit_ts")
+    return limits.join(late, "order_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("late_orders"), F.count_if(~in_time).alias("late_handover"),
+        F.count_if(in_time).alias("late_transport"), F.count_if(in_time.isNull()).alias("unknown"))

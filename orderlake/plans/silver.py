@@ -22,13 +22,13 @@ from orderlake.functions import (
 from orderlake.operators import keep_first, location_versions
 
 
-def fact_orders(raw_orders: DataFrame) -> DataFrame:
+def fact_orders(raw_orders: DataFrame, *carried: str) -> DataFrame:
     """Typed orders with delivery delay in days and a never-NULL late flag.
 
     Rows without an order id are dropped; repeated rows stay.  Status is
     lower-cased and space-trimmed.  The delay is delivered minus estimated in
     seconds over 86400, NULL when either time is missing.  Unparseable time
-    text fails the query.
+    text fails the query.  ``carried`` names raw columns to keep as text.
     """
     r = nullify_all(raw_orders).filter(F.col("order_id").isNotNull())
     delivered = parse_ts(F.col("order_delivered_customer_date"), "order_delivered_customer_date")
@@ -42,6 +42,7 @@ def fact_orders(raw_orders: DataFrame) -> DataFrame:
         delivered.alias("delivered_ts"),
         estimated.alias("estimated_delivery_ts"),
         F.col("_load_ts").alias("dw_load_ts"),
+        *carried,
     )
     delay = seconds_between(F.col("estimated_delivery_ts"), F.col("delivered_ts")).cast("double") / F.lit(86400.0)
     return typed.select(
@@ -50,14 +51,15 @@ def fact_orders(raw_orders: DataFrame) -> DataFrame:
         delay.alias("delivery_delay_days"),
         F.coalesce(delay > 0, F.lit(False)).alias("is_late"),
         "dw_load_ts",
+        *carried,
     )
 
 
-def fact_order_items(raw_items: DataFrame) -> DataFrame:
+def fact_order_items(raw_items: DataFrame, *carried: str) -> DataFrame:
     """Typed order lines with a line total; lines without a positive price are dropped.
 
     ``total_value`` is price plus freight, NULL when freight is NULL.  There
-    is no key filter and no dedup.
+    is no key filter and no dedup.  ``carried`` names raw columns to keep as text.
     """
     r = nullify_all(raw_items)
     price = parse_double(F.col("price"), "price")
@@ -70,11 +72,13 @@ def fact_order_items(raw_items: DataFrame) -> DataFrame:
         price.alias("price"),
         freight.alias("freight_value"),
         F.col("_load_ts").alias("dw_load_ts"),
+        *carried,
     ).filter(F.col("price") > 0)
     return typed.select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
         (F.col("price") + F.col("freight_value")).alias("total_value"),
         "dw_load_ts",
+        *carried,
     )
 
 

@@ -427,12 +427,12 @@ def list_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landing_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each landing file's header names its feed's columns in order."""
-    return landing.header_check(landing.landing_records(_landing_lines(spark, tables_dir)))
+    return landing.header_check(_landing_lines(spark, tables_dir))
 
 
 def landing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Malformed landing records, stored in a quarantine table the raw readers do not see."""
-    records = landing.landing_records(_landing_lines(spark, tables_dir))
+    records = landing.landing_records(_landing_lines(spark, tables_dir), new_warehouse(spark, "landing_files"))
     return _store(spark, "landing_rejects", "_quarantine", "landing_rejects", landing.rejected_records(records))
 
 
@@ -558,7 +558,7 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _landing_lines(spark, tables_dir)
     landing_ingest.land_lines(wh, lines)
     landing_ingest.ingest_new_files(wh, LANDING_LOAD_TS)
-    return landing.data_records(landing.landing_records(lines))
+    return landing.data_records(landing.landing_records(lines, f"{wh.root}/_landing_records"))
 
 
 def load_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -213,7 +213,7 @@ def _lines(spark, file_name, text_lines):
         "file_name string, line_no bigint, line string, arrived_ts timestamp_ntz")
 
 
-def test_landing_parse_quotes_newlines_and_tokens(spark):
+def test_landing_parse_quotes_newlines_and_tokens(spark, tmp_path):
     lines = _lines(spark, "landing/reviews/r.csv", [
         "a,b,c",
         'x,"one, two","say ""hi"""',
@@ -225,7 +225,7 @@ def test_landing_parse_quotes_newlines_and_tokens(spark):
         "too,many,fields,here",
         'end,"back\\",z',
     ])
-    recs = landing.landing_records(lines)
+    recs = landing.landing_records(lines, str(tmp_path / "files"))
     data = {r.record_no: r for r in landing.data_records(recs).collect()}
     assert data[1].fields == ["x", "one, two", 'say "hi"'] and not data[1].rejected
     assert data[2].fields == ["multi\nline", None, None]
@@ -236,18 +236,22 @@ def test_landing_parse_quotes_newlines_and_tokens(spark):
     assert rejects == {4: (2, 3), 5: (4, 3)}
 
 
-def test_landing_records_do_not_depend_on_chunk_size(spark, monkeypatch):
+def test_landing_records_over_empty_lines_and_several_header_widths(spark, tmp_path):
+    # Records made up for the test: quoted fields over several lines, between empty lines.
     lines = _lines(spark, "landing/reviews/r.csv", [
         "", "a,b,c", '"x', '', 'y",2,3', "", "", "4,5,6", '"q""', '",7,8', "9,10",
-    ])
-    def parse():
-        recs = landing.landing_records(lines)
-        return sorted((r.record_index, r.record_text, r.rejected) for r in recs.collect())
-    whole = parse()
-    for size in (1, 2, 3):
-        monkeypatch.setattr(landing, "LINES_PER_CHUNK", size)
-        assert parse() == whole
-    assert [r[1] for r in whole] == ["a,b,c", '"x\n\ny",2,3', "4,5,6", '"q""\n",7,8', "9,10"]
+    ]).union(_lines(spark, "landing/orders/wide.csv", ["a,b", "1,2", '"3,4', '5",6,,' + "," * 40])).union(
+        _lines(spark, "landing/orders/empty.csv", ["", ""]))
+    recs = landing.landing_records(lines, str(tmp_path / "files")).collect()
+    got = {(r.file_name[8:], r.record_no): (r.fields, r.field_count, r.record_text) for r in recs}
+    assert got == {
+        ("reviews/r.csv", 1): (["x\n\ny", "2", "3"], 3, None), ("reviews/r.csv", 2): (["4", "5", "6"], 3, None),
+        ("reviews/r.csv", 3): (['q"\n', "7", "8"], 3, None), ("reviews/r.csv", 4): (["9", "10"], 2, "9,10"),
+        ("orders/wide.csv", 1): (["1", "2"], 2, None),
+        ("orders/wide.csv", 2): (["3,4\n5", "6"] + [None] * 42, 44, '"3,4\n5",6,,' + "," * 40),
+    }
+    heads = {r.file_name: (r.feed, r.header_fields, r.header_ok) for r in landing.header_check(lines).collect()}
+    assert heads == {"landing/reviews/r.csv": ("reviews", 3, False), "landing/orders/wide.csv": ("orders", 2, False)}
 
 
 def test_exact_median_odd_even_and_repeats(spark):
@@ -295,10 +299,9 @@ def test_low_scores_are_one_and_two(spark):
     assert [tuple(r) for r in review_score_by_lateness(orders, reviews).collect()] == [("on_time", 4, 2.0, 50.0)]
 
 
-def test_a_quote_inside_a_plain_field_is_text(spark, monkeypatch):
+def test_a_quote_inside_a_plain_field_is_text(spark, tmp_path):
     # Lines made up for the test: plain fields with quotes next to a quoted field over two lines.
     lines = _lines(spark, "landing/reviews/q.csv", ["a,b", '5" pipe,x', "c,d", '"two', 'lines",7"', "e,f"])
-    for size in (1, 4096):
-        monkeypatch.setattr(landing, "LINES_PER_CHUNK", size)
-        got = {r.record_no: r.fields for r in landing.data_records(landing.landing_records(lines)).collect()}
-        assert got == {1: ['5" pipe', "x"], 2: ["c", "d"], 3: ["two\nlines", '7"'], 4: ["e", "f"]}
+    records = landing.landing_records(lines, str(tmp_path / "files"))
+    got = {r.record_no: r.fields for r in landing.data_records(records).collect()}
+    assert got == {1: ['5" pipe', "x"], 2: ["c", "d"], 3: ["two\nlines", '7"'], 4: ["e", "f"]}

@@ -398,6 +398,13 @@ def late_delivery_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           silver.fact_order_items(raw.order_items, "shipping_limit_date"))
 
 
+def segment_migration_monthly(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2021, 2, 1),
+                              last: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Customers per month and pair of segments, with the segment report as it stood at each month's start."""
+    s = Silver(spark, tables_dir)
+    return history_reports.segment_migration(s.fact_orders, s.fact_order_items, s.clean_customers, first, last)
+
+
 def approx_daily_unique_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct buyers per purchase day of delivered orders."""
     return approx.approx_daily_unique_buyers(Silver(spark, tables_dir).fact_orders)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import exact_money, ntz_literal, nullify, parse_ts, rounded_money
 from orderlake.operators import keep_first
+from orderlake.plans import gold
 
 
 def current_customers(dim: DataFrame) -> DataFrame:
@@ -145,3 +146,43 @@ def orphan_order_lines(fact_order_items: DataFrame, fact_orders: DataFrame) -> D
         rounded_money(F.sum(exact_money(F.col("total_value")))).alias("amount"),
     )
 
+
+def segment_migration(orders: DataFrame, items: DataFrame, customers: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """How many customers move from one segment to another between the starts of two months.
+
+    The customer report is rebuilt as it stood at each month's start from
+    ``first`` to ``last``, from what had loaded before.  Each pair of an order
+    row and a line, and each customer (``customers`` holds cleaned rows), counts
+    from the first snapshot after its load on, so one pass over the tables
+    gives running totals per customer instead of one report run a month.
+    A customer's first snapshot has no segment to come from.
+    """
+    def snapshot(load_ts: Column) -> Column:
+        return F.greatest(F.add_months(F.trunc(load_ts.cast("date"), "month"), 1), F.lit(first))
+
+    lines = items.groupBy("order_id", snapshot(F.col("dw_load_ts")).alias("line_month")).agg(
+        F.sum(exact_money(F.col("total_value"))).alias("total"))
+    bought = orders.groupBy("customer_id", "order_id", snapshot(F.col("dw_load_ts")).alias("order_month")).agg(
+        F.count(F.lit(1)).alias("times"), F.max("purchase_ts").alias("last_ts"))
+    pairs = bought.join(lines, "order_id").groupBy(
+        "customer_id", "order_id", F.greatest("order_month", "line_month").alias("month")).agg(
+        F.sum(F.col("total") * F.col("times")).alias("total"), F.max("last_ts").alias("last_ts"))
+    new_order = F.row_number().over(Window.partitionBy("customer_id", "order_id").orderBy("month")) == 1
+    steps = pairs.withColumn("new_order", new_order).groupBy("customer_id", "month").agg(
+        F.count_if("new_order").alias("orders"), F.sum("total").alias("total"), F.max("last_ts").alias("last_ts"))
+    known = customers.groupBy("customer_id").agg(snapshot(F.min("load_ts")).alias("known_from"))
+
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    until = F.lead("month", 1).over(by_month)
+    totals = steps.join(known, "customer_id").select(
+        "customer_id", F.greatest("month", "known_from").alias("start"),
+        F.least(F.coalesce(F.add_months(until, -1), F.lit(last)), F.lit(last)).alias("stop"),
+        F.sum("orders").over(by_month).alias("frequency"),
+        rounded_money(F.sum("total").over(by_month)).alias("monetary"),
+        F.max("last_ts").over(by_month).cast("date").alias("last_day"))
+    months = F.explode(F.sequence("start", "stop", F.expr("INTERVAL 1 MONTH")))
+    report = totals.filter("start <= stop").select("*", months.alias("month")).withColumn(
+        "recency_days", F.datediff("month", "last_day"))
+    moves = gold.customer_segments(report).select(
+        "month", F.lag("segment").over(by_month).alias("from_segment"), F.col("segment").alias("to_segment"))
+    return moves.groupBy("month", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))

@@ -1,8 +1,7 @@
 """Continuous jobs over raw tables read as streams.
 
-Aggregates whose state is small and exact in Spark's stream engine (counts
-and sums per window or day) use streaming aggregation with a state-store
-checkpoint; their complete result replaces a stored table after each batch.
+Totals per hour, day or load are stored per batch: a batch computes those that
+its loads touch anew from the raw table, so a load stored again counts once.
 First-arrival logic (alerts, dedup, change feeds) runs per batch with
 ``foreachBatch``: the batch is reduced to one row per key with a partial
 aggregate, keys emitted by earlier batches are removed with an anti-join,
@@ -19,39 +18,44 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from orderlake.functions import exact_money, nullify, parse_ts, rounded_money, strip_spaces, truncate_hour
 from orderlake.operators import keep_first
 from orderlake.plans import gold, silver
-from orderlake.sources.storage import overwrite_partitions, read_table, write_table
+from orderlake.sources.storage import overwrite_partitions, read_table
 from orderlake.sources.warehouse import Warehouse, latest_of_key
-from orderlake.streaming.incremental import process_new_rows, start_new_rows
+from orderlake.streaming.incremental import process_new_rows
 from orderlake.streaming.silver_refresh import of_loads, update_customers, versions_with_previous
 
 
-def _complete_to_table(wh: Warehouse, name: str, finish=None):
-    path = wh.path("gold", name)
+def hourly_purchases(wh: Warehouse) -> DataFrame:
+    """Orders and raw rows per purchase hour, late rows counted under their own hour.
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        write_table(finish(df) if finish else df, path, "overwrite")
-    return handle
+    A batch finds the hours its loads touch, or touched before they were stored
+    again, and counts these anew from the raw table; the latest count of an hour holds.
+    """
+    path = wh.path("gold", "hourly_purchases")
+    schema = _ddl("window_start timestamp_ntz, orders bigint, raw_rows bigint, loads array<timestamp_ntz>, batch_id bigint")
 
+    def typed(raw: DataFrame) -> DataFrame:
+        purchase = parse_ts(nullify(F.col("order_purchase_timestamp")), "order_purchase_timestamp")
+        return raw.select(nullify(F.col("order_id")).alias("order_id"), truncate_hour(purchase).alias("window_start"),
+                          F.col("_load_ts").alias("load_ts")).filter(F.col("window_start").isNotNull())
 
-def hourly_purchases(wh: Warehouse) -> DataFrame:
-    """Orders and raw rows per purchase hour, late rows counted under their own hour."""
-    raw = wh.stream_raw("raw_orders")
-    purchase = parse_ts(nullify(F.col("order_purchase_timestamp")), "order_purchase_timestamp")
-    typed = raw.select(nullify(F.col("order_id")).alias("order_id"),
-                       truncate_hour(purchase).alias("window_start")
-                       ).filter(F.col("window_start").isNotNull())
-    rows = typed.groupBy("window_start").agg(F.count(F.lit(1)).alias("raw_rows"))
-    orders = (typed.filter(F.col("order_id").isNotNull()).dropDuplicates(["window_start", "order_id"])
-              .groupBy("window_start").agg(F.count(F.lit(1)).alias("orders")))
-    q1 = start_new_rows(rows, wh.checkpoint("hourly_rows"), _complete_to_table(wh, "hourly_rows"), "complete")
-    q2 = start_new_rows(orders, wh.checkpoint("hourly_orders"), _complete_to_table(wh, "hourly_orders"),
-                        "complete")
-    q1.awaitTermination()
-    q2.awaitTermination()
-    r = read_table(wh.spark, wh.path("gold", "hourly_rows"), _ddl("window_start timestamp_ntz, raw_rows bigint"))
-    o = read_table(wh.spark, wh.path("gold", "hourly_orders"), _ddl("window_start timestamp_ntz, orders bigint"))
-    return r.join(o, "window_start", "left").select(
-        "window_start", F.coalesce("orders", F.lit(0)).alias("orders"), "raw_rows")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = typed(wh.read_raw("raw_orders"))
+        hours = typed(batch).select("window_start")
+        if batch_id:
+            counted = read_table(wh.spark, path, schema).filter(F.col("batch_id") < batch_id)
+            again = counted.select("window_start", F.explode("loads").alias("load_ts")).join(
+                batch.select(F.col("_load_ts").alias("load_ts")).distinct(), "load_ts", "left_semi")
+            hours = hours.union(again.select("window_start")).distinct().checkpoint()
+            rows = rows.join(hours, "window_start", "left_semi")
+        counts = rows.groupBy("window_start").agg(F.count_distinct("order_id").alias("orders"),
+                                                  F.count(F.lit(1)).alias("raw_rows"), F.collect_set("load_ts").alias("loads"))
+        # An hour without rows leaves a count of 0, in place of what it had before.
+        counts = hours.distinct().join(counts, "window_start", "left").na.fill(0, ["orders", "raw_rows"])
+        overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ("batch_id",))
+
+    process_new_rows(wh.stream_raw("raw_orders"), wh.checkpoint("hourly_purchases"), handle)
+    return latest_of_key(read_table(wh.spark, path, schema), "window_start").filter("raw_rows > 0").select(
+        "window_start", "orders", "raw_rows")
 
 
 def payment_totals(wh: Warehouse) -> DataFrame:
@@ -167,12 +171,15 @@ def revenue_restatements(wh: Warehouse) -> DataFrame:
                     .union(published.join(loads, "load_ts", "left_semi").select("order_date")).distinct().checkpoint())
             orders = orders.join(days, orders["purchase_ts"].cast("date").eqNullSafe(days["day"]), "left_semi")
         versions = gold.revenue_versions(orders, items)
+        if batch_id:  # a day without versions leaves an empty row, in place of what it had before
+            versions = days.withColumnRenamed("day", "order_date").join(
+                versions.withColumnRenamed("order_date", "_day"), F.col("order_date").eqNullSafe(F.col("_day")), "left").drop("_day")
         overwrite_partitions(versions.withColumn("batch_id", F.lit(batch_id).cast("long")), path, ("batch_id",))
 
     arrived = wh.stream_raw("raw_orders").select("order_id", "_load_ts").union(
         wh.stream_raw("raw_order_items").select("order_id", "_load_ts"))
     process_new_rows(arrived, wh.checkpoint("revenue_versions"), handle)
-    return latest_of_key(read_table(wh.spark, path, schema), "order_date").drop("batch_id")
+    return latest_of_key(read_table(wh.spark, path, schema), "order_date").filter("version IS NOT NULL").drop("batch_id")
 
 
 def _ddl(ddl: str) -> StructType:

@@ -305,3 +305,20 @@ def test_a_quote_inside_a_plain_field_is_text(spark, tmp_path):
     records = landing.landing_records(lines, str(tmp_path / "files"))
     got = {r.record_no: r.fields for r in landing.data_records(records).collect()}
     assert got == {1: ['5" pipe', "x"], 2: ["c", "d"], 3: ["two\nlines", '7"'], 4: ["e", "f"]}
+
+
+def test_segment_migration_counts_late_rows_from_the_next_month_on(spark):
+    from orderlake.plans.history_reports import segment_migration
+
+    feb = dt.datetime(2023, 2, 1)  # exactly at the snapshot: counts from March on
+    orders = silver.fact_orders(raw(spark, "raw_orders", [
+        _order("a"), {**_order("b"), "_load_ts": feb}, {**_order("x", customer="c2"), "_load_ts": feb}], T0))
+    items = silver.fact_order_items(raw(spark, "raw_order_items", [
+        {"order_id": o, "order_item_id": "1", "price": "300.00", "freight_value": "0.00"} for o in ("a", "b", "x")], T0))
+    customers = silver.clean_customers(raw(spark, "raw_customers", [
+        {"customer_id": "c1", "customer_city": "x"}, {"customer_id": "c1", "customer_city": "y", "_load_ts": feb},
+        {"customer_id": "c2", "_load_ts": dt.datetime(2023, 3, 5)}], T0))
+    got = segment_migration(orders, items, customers, dt.date(2023, 2, 1), dt.date(2023, 5, 1)).collect()
+    assert sorted((r.month.month, r.from_segment or "", r.to_segment, r.customers) for r in got) == [
+        (2, "", "Recent", 1), (3, "Recent", "Champions", 1), (4, "", "Recent", 1), (4, "Champions", "Champions", 1),
+        (5, "Champions", "Loyal", 1), (5, "Recent", "At Risk", 1)]

@@ -301,6 +301,31 @@ def test_revenue_versions_follow_orders_and_lines_in_any_order(spark):
     # A load stored again with other rows takes back what it had brought.
     wh.land_raw("raw_order_items", raw(spark, "raw_order_items", [_item("c", 1, T2)], T2), "3")
     assert versions() == versions() == [(T0, 1, 1, 11.0, 11.0), (T1, 2, 1, 22.0, 11.0)]
+    # A day that loses all its orders has no versions any more.
+    wh.land_raw("raw_orders", raw(spark, "raw_orders", [], T0), "1")
+    wh.land_raw("raw_orders", raw(spark, "raw_orders", [{**_order("z", T0), "order_status": "shipped"}], T0), "1")
+    assert versions() == []
+
+
+def test_hourly_purchases_count_a_load_stored_again_once(spark):
+    wh = _wh(spark, "hourly")
+
+    def hours():
+        return sorted((r.window_start.hour, r.orders, r.raw_rows) for r in streams.hourly_purchases(wh).collect())
+
+    def at(order_id, hour):
+        return {"order_id": order_id, "order_purchase_timestamp": f"2023-01-01 {hour:02}:30:00"}
+
+    first = raw(spark, "raw_orders", [at("a", 9), at("a", 9), at(None, 9), at("b", 10)], T0)
+    wh.land_raw("raw_orders", first, "1")
+    assert hours() == [(9, 1, 3), (10, 1, 1)]
+    wh.land_raw("raw_orders", first, "1")
+    assert hours() == [(9, 1, 3), (10, 1, 1)]
+    wh.land_raw("raw_orders", raw(spark, "raw_orders", [at("a", 9), at("c", 9)], T1), "2")
+    assert hours() == [(9, 2, 5), (10, 1, 1)]
+    # Corrected: the order of 10 o'clock was bought at 11.
+    wh.land_raw("raw_orders", raw(spark, "raw_orders", [at("a", 9), at("b", 11)], T0), "1")
+    assert hours() == hours() == [(9, 2, 3), (11, 1, 1)]
 
 
 def test_a_held_file_name_waits_for_a_right_delivery(spark):

@@ -559,6 +559,16 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_run.daily_run(wh, LANDING_LOAD_TS, DEFAULT_AS_OF)
 
 
+def release_held_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After the daily run: rows that held their loads back are quarantined, the rest of those loads goes to silver and the reports."""
+    wh = _warehouse_with(spark, tables_dir, "release_held_loads")
+    landing_ingest.land_lines(wh, _landing_lines(spark, tables_dir))
+    daily_run.daily_run(wh, LANDING_LOAD_TS, DEFAULT_AS_OF)
+    released = silver_refresh.release_held_loads(wh)
+    report_refresh.refresh_changed_reports(wh, DEFAULT_AS_OF)
+    return released
+
+
 def ingest_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every landing file; accepted records go to raw tables, rejects to quarantine."""
     wh = Warehouse.fresh(spark, "ingest_landing_files")

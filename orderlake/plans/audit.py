@@ -112,13 +112,19 @@ CAST_CHECKS: dict[str, tuple[tuple[str, str], ...]] = {
 _VALIDATORS = {"ts": is_valid_ts, "long": is_valid_long, "double": is_valid_double}
 
 
-def unparseable(table: str) -> Column:
-    """What does not parse in a row of a raw table, whether silver keeps the row or not; NULL where everything parses."""
+def unparseable_values(table: str) -> Column:
+    """The columns of a raw row that do not parse, each with its text, whether silver keeps the row or not."""
     found = []
     for c, kind in CAST_CHECKS[table]:
         v = nullify(F.col(c))
-        found.append(F.when(v.isNotNull() & ~_VALIDATORS[kind](v), F.concat(F.lit(f"cannot parse {c}: "), v)))
-    return F.coalesce(*found)
+        found.append(F.when(v.isNotNull() & ~_VALIDATORS[kind](v), F.struct(F.lit(c).alias("column_name"), v.alias("value"))))
+    return F.array_compact(F.array(*found))
+
+
+def unparseable(table: str) -> Column:
+    """The first value of a raw row that does not parse, as an error message; NULL where everything parses."""
+    first = F.get(unparseable_values(table), F.lit(0))
+    return F.concat(F.lit("cannot parse "), first["column_name"], F.lit(": "), first["value"])
 
 
 def value_validation(tables: Mapping[str, DataFrame]) -> DataFrame:

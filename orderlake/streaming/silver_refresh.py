@@ -28,10 +28,11 @@ from pyspark.sql.types import _parse_datatype_string
 from orderlake.functions import ntz_literal, nullify
 from orderlake.operators import location_versions
 from orderlake.plans import silver
-from orderlake.plans.audit import CAST_CHECKS, unparseable
+from orderlake.plans.audit import CAST_CHECKS
 from orderlake.plans.history_reports import history_changes, history_integrity
 from orderlake.sources.storage import read_table
 from orderlake.sources.warehouse import BACKFILL_BATCH, CUSTOMER_HISTORIES, Warehouse
+from orderlake.streaming.held_loads import holding_rows, note_release, quarantine, without_quarantined
 from orderlake.streaming.incremental import start_new_rows
 
 # Silver table -> the raw table it consumes.
@@ -173,6 +174,14 @@ def _take_over(wh: Warehouse, table: str, loads: list[dt.datetime | None], batch
         wh.write_silver(table, kept.checkpoint(), part)
 
 
+def _store_loads(wh: Warehouse, table: str, loads: list[dt.datetime | None], batch_id: int) -> int:
+    """Build whole loads from their raw rows into partition ``batch_id``; returns the rows written."""
+    raw = wh.read_raw(SOURCES[table]).filter(of_loads("_load_ts", loads))
+    written = wh.write_silver(table, fact_transform(wh, table)(without_quarantined(wh, SOURCES[table], raw)), batch_id)
+    _take_over(wh, table, loads, batch_id)
+    return written
+
+
 def load_fact_batch(wh: Warehouse, table: str, batch: DataFrame, batch_id: int) -> tuple[int, list[str]]:
     """Rebuild the loads of one stream batch; returns the rows written and why loads were set aside.
 
@@ -181,15 +190,10 @@ def load_fact_batch(wh: Warehouse, table: str, batch: DataFrame, batch_id: int)
     loads = [r[0] for r in batch.select("_load_ts").distinct().collect()]
     if not loads:
         return 0, []
-    raw = wh.read_raw(SOURCES[table])
-    failures = (raw.filter(of_loads("_load_ts", loads))
-                .select("_load_ts", unparseable(SOURCES[table]).alias("failure")).filter("failure is not null")
-                .groupBy("_load_ts").agg(F.min("failure").alias("failure")).orderBy("_load_ts").collect())
+    failures = (holding_rows(wh, SOURCES[table]).filter(of_loads("_load_ts", loads)).groupBy("_load_ts").agg(F.min("failure").alias("failure")).orderBy("_load_ts").collect())
     bad = {r["_load_ts"] for r in failures}
     good = [t for t in loads if t not in bad]
-    rebuilt = fact_transform(wh, table)(raw.filter(of_loads("_load_ts", good)))
-    written = wh.write_silver(table, rebuilt, batch_id)
-    _take_over(wh, table, good, batch_id)
+    written = _store_loads(wh, table, good, batch_id)
     return written, [f"load {r['_load_ts']}: {r['failure']}" for r in failures]
 
 
@@ -252,6 +256,28 @@ def _log_runs(wh: Warehouse, records: list[RunRecord]) -> None:
     wh.append_log("task_runs", wh.spark.createDataFrame(rows, RUN_SCHEMA))
 
 
+RELEASE_SCHEMA = "name string, held_loads bigint, quarantined_rows bigint, rows_added bigint, total_rows bigint"
+
+
+def release_held_loads(wh: Warehouse) -> DataFrame:
+    """Quarantine the raw rows that hold loads back and take the other rows of these loads into silver.
+
+    One row per silver table.  Doing this again changes nothing; a release that
+    was stopped is completed by the next one.
+    """
+    counts = []
+    for table, source in SOURCES.items():
+        before = wh.read_silver(table).count()
+        held, rows, loads = quarantine(wh, source)
+        if loads:
+            lowest = wh.read_silver_batches(table).agg(F.min("batch_id")).first()[0]
+            _store_loads(wh, table, loads, min(lowest or 0, BACKFILL_BATCH) - 1)
+            note_release(wh, source)
+        total = wh.read_silver(table).count() if loads else before
+        counts.append((table, held, rows, total - before, total))
+    return wh.spark.createDataFrame(counts, RELEASE_SCHEMA)
+
+
 def backfill_silver(wh: Warehouse, raw: dict[str, DataFrame], tables=tuple(SOURCES)) -> dict[str, int]:
     """Build silver tables from a snapshot of raw tables in one batch each.
 
@@ -292,9 +318,11 @@ def load_ledger(wh: Warehouse) -> DataFrame:
 
     def entries(name: str) -> DataFrame:
         raw = wh.read_raw(SOURCES[name])
-        held = unparseable(SOURCES[name]).isNotNull() if SOURCES[name] in CAST_CHECKS else F.lit(False)
-        loads = raw.groupBy(F.col("_load_ts").alias("load_ts")).agg(
-            F.count(F.lit(1)).alias("raw_rows"), F.max(held).alias("held")).select("*", zero.alias("added"), zero.alias("firsts"))
+        loads = raw.groupBy(F.col("_load_ts").alias("load_ts")).agg(F.count(F.lit(1)).alias("raw_rows")).select(
+            "*", F.lit(False).alias("held"), zero.alias("added"), zero.alias("firsts"))
+        if SOURCES[name] in CAST_CHECKS:
+            held = holding_rows(wh, SOURCES[name]).select(F.col("_load_ts").alias("load_ts")).distinct()
+            loads = loads.union(held.select("load_ts", zero, F.lit(True), zero, zero))
         silver_rows = wh.read_silver(name).withColumn("load_ts", F.col("dw_start_ts" if name == "dim_customers" else "dw_load_ts"))
         parts = loads.union(silver_rows.groupBy("load_ts").agg(F.count(F.lit(1)).alias("n")).select(
             "load_ts", zero, F.lit(False), "n", zero))
@@ -335,6 +363,8 @@ def replay_load(wh: Warehouse, load_ts: dt.datetime,
     out = {}
     for table in tables:
         raw = wh.read_raw(SOURCES[table]).filter(F.col("_load_ts") == at)
+        if holding_rows(wh, SOURCES[table]).filter(F.col("_load_ts") == at).isEmpty():  # else the load fails as a whole
+            raw = without_quarantined(wh, SOURCES[table], raw)
         rebuilt = fact_transform(wh, table)(raw)
         stored = wh.read_silver_batches(table)
         holders = sorted(r[0] for r in stored.filter(F.col("dw_load_ts") == at).select("batch_id").distinct().collect())

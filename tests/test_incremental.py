@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderlake.plans import silver
 from orderlake.plans.audit import run_history
 from orderlake.sources.warehouse import Warehouse
-from orderlake.streaming import daily_run, landing_ingest, report_refresh, silver_refresh, streams
+from orderlake.streaming import daily_run, held_loads, landing_ingest, report_refresh, silver_refresh, streams
 from orderlake.streaming.incremental import process_new_rows
 from orderlake.streaming.silver_refresh import refresh_silver, replay_load, run_log
 from tests.rows import T0, T1, T2, raw
@@ -356,3 +356,44 @@ def test_a_held_file_name_waits_for_a_right_delivery(spark):
     assert log()["a"] == (3, 1, dt.datetime(2023, 1, 3), 1, 1)
     assert sorted((r.order_id, r.payment_type, r.payment_value) for r in wh.read_raw("raw_payments").collect()) == [
         ("o1", "voucher", "5.00"), ("o2", 'vou\ncher, "x"', "5.00"), ("o3", '5" pipe', None)]
+
+
+def test_held_loads_are_released_without_the_rows_that_do_not_parse(spark, monkeypatch):
+    wh = _wh(spark, "release")
+    wh.land_raw("raw_category_translation", raw(spark, "raw_category_translation", [], T0), "1")
+    bad = {**_order("bad", T1), "order_purchase_timestamp": "Null", "order_approved_at": "soon"}
+    second = [_order("b", T1), _order("b", T1), bad, bad, {**bad, "order_id": None}]
+    wh.land_raw("raw_orders", raw(spark, "raw_orders", [_order("a", T0)], T0), "1")
+    wh.land_raw("raw_orders", raw(spark, "raw_orders", second, T1), "2")
+    refresh_silver(wh)
+
+    def released():
+        return {r.name: tuple(r)[1:] for r in silver_refresh.release_held_loads(wh).collect()}
+
+    def orders():
+        return sorted(r.order_id for r in wh.read_silver("fact_orders").collect())
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    assert orders() == ["a"]
+    with monkeypatch.context() as patched:  # stops after the quarantine is written, before silver is
+        patched.setattr(silver_refresh, "_store_loads", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            released()
+    none = (0, 0, 0, 0)
+    others = dict.fromkeys(("fact_order_items", "fact_payments", "fact_reviews", "dim_customers", "dim_products"), none)
+    assert released() == {"fact_orders": (1, 3, 2, 3), **others}
+    assert released() == {"fact_orders": (0, 0, 0, 3), **others}
+    assert orders() == ["a", "b", "b"] and wh.read_raw("raw_orders").count() == 6
+    kept = held_loads.quarantined_rows(wh, "raw_orders").filter("row_text like '%\"bad\"%'").first()
+    assert (kept["_load_ts"], [tuple(f) for f in kept.failing]) == (
+        T1, [("order_purchase_timestamp", "Null"), ("order_approved_at", "soon")])
+    # The load may be stored again and replayed; a new value that does not parse holds it anew.
+    wh.land_raw("raw_orders", raw(spark, "raw_orders", [*second, _order("c", T1)], T1), "2")
+    refresh_silver(wh, ("fact_orders",))
+    replay_load(wh, T1, ("fact_orders",))
+    assert orders() == ["a", "b", "b", "c"]
+    wh.land_raw("raw_orders", raw(spark, "raw_orders", [*second, {**bad, "order_id": "d"}], T1), "2")
+    assert refresh_silver(wh, ("fact_orders",))[0].state == "FAILED"
+    assert released()["fact_orders"] == (1, 1, -1, 3)

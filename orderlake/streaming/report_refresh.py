@@ -11,13 +11,16 @@ corrected, and a batch that is repeated after a failure finds nothing to change.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
 from orderlake.functions import ntz_literal
+from orderlake.functions.text import id_text, packed_id
 from orderlake.plans import gold
 from orderlake.plans.audit import row_counts
 from orderlake.sources.storage import overwrite_partitions, read_table
@@ -40,31 +43,83 @@ CHANGES = ("report string, key1 string, key2 string, key3 string, change string,
            "new_amount double, batch_id bigint")
 
 
-def report_frames(silver: dict[str, DataFrame], sellers: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
-    """The five reports over silver tables and raw sellers."""
-    orders, items, reviews = silver["fact_orders"], silver["fact_order_items"], silver["fact_reviews"]
-    segments = gold.customer_segments(gold.customer_rfm(orders, items, silver["dim_customers"], as_of))
-    return {
-        "rpt_daily_revenue": gold.daily_revenue(orders, items),
-        "rpt_product_performance": gold.product_performance(silver["dim_products"], items, orders, reviews),
+# What the reports read of the tables that they join by order id.
+BY_ORDER = {
+    "fact_orders": ("order_id", "customer_id", "order_status", "purchase_ts", "is_late"),
+    "fact_order_items": ("order_id", "product_id", "seller_id", "price", "total_value"),
+    "fact_reviews": ("order_id", "review_id", "review_score"),
+}
+
+
+IDS = ("order_id", "customer_id", "product_id", "seller_id")
+
+
+def _with_ids(rows: DataFrame, form: Callable[[Column], Column]) -> DataFrame:
+    """``rows`` with every id column in another form."""
+    return rows.withColumns({name: form(F.col(name)) for name in IDS if name in rows.columns})
+
+
+@contextmanager
+def held_by_order(silver: dict[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """The silver tables for several reports: orders, lines and reviews are dealt out by order id once and kept meanwhile.
+
+    Rows without an order id join nothing and are left out.  Reviews are only
+    counted, so a mark stands for their ids.  All other ids are packed.
+    """
+    silver, held = {name: _with_ids(rows, packed_id) for name, rows in silver.items()}, {}
+    for name, columns in BY_ORDER.items():
+        rows = silver[name].filter(F.col("order_id").isNotNull()).select(*columns)
+        if name == "fact_reviews":
+            rows = rows.withColumn("review_id", F.when(F.col("review_id").isNotNull(), F.lit("")))
+        # With a fixed number of partitions the tables match each other and are joined where they lie.
+        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        held[name] = rows.repartition(parts, "order_id").persist()
+    try:
+        yield silver | held
+    finally:
+        for rows in held.values():
+            rows.unpersist()
+
+
+def report_frames(silver: dict[str, DataFrame], sellers: DataFrame, as_of: dt.date,
+                  touched: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The five reports over :func:`held_by_order` tables and raw sellers; with ``touched``, only the rows of these keys per report."""
+    orders, items, reviews, payments = (silver[t] for t in ("fact_orders", "fact_order_items", "fact_reviews", "fact_payments"))
+    only, bought = touched or {}, orders
+    if touched is not None:
+        bought = _on_days(orders, touched["rpt_daily_revenue"])
+        payments = _having(payments, "payment_type", F.broadcast(touched["rpt_payment_analysis"]))  # a handful of types
+    segments = gold.customer_segments(gold.customer_rfm(orders, items, silver["dim_customers"], as_of, only.get(SEGMENTS)))
+    reports = {
+        "rpt_daily_revenue": gold.daily_revenue(bought, items),
+        "rpt_product_performance": gold.product_performance(
+            silver["dim_products"], items, orders, reviews, only.get("rpt_product_performance")),
         # The date a row was computed for: without new orders, later dates only raise the recency.
         SEGMENTS: segments.withColumn("_as_of", F.lit(as_of)),
-        "rpt_payment_analysis": gold.payment_analysis(silver["fact_payments"]),
-        "rpt_seller_performance": gold.seller_performance(items, orders, sellers, reviews),
+        "rpt_payment_analysis": gold.payment_analysis(payments),
+        "rpt_seller_performance": gold.seller_performance(
+            items, orders, _with_ids(sellers, packed_id), reviews, only.get("rpt_seller_performance")),
     }
+    return {name: _with_ids(rows, id_text) for name, rows in reports.items()}
 
 
 def refresh_gold(wh: Warehouse, as_of: dt.date | None = None, sellers: DataFrame | None = None) -> DataFrame:
     """Replace the five stored reports, computed as of today unless told otherwise, and return their row counts."""
     sellers = sellers if sellers is not None else wh.read_raw("raw_sellers")
-    frames = report_frames(read_silver_tables(wh), sellers, as_of or wh.now().date())
-    stored = {name: wh.write_report(name, df) for name, df in frames.items()}
+    with held_by_order(read_silver_tables(wh)) as silver:
+        frames = report_frames(silver, sellers, as_of or wh.now().date())
+        stored = {name: wh.write_report(name, df) for name, df in frames.items()}
     return row_counts(stored).select("table_name", "row_count")
 
 
-def _having(rows: DataFrame, column: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows whose ``column`` is (or with ``left_anti`` is not) among the one-column ``keys``; NULL is a value."""
-    return rows.join(keys.toDF("_key"), F.col(column).eqNullSafe(F.col("_key")), how)
+def _having(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is among the one-column ``keys``; NULL is a value."""
+    return rows.join(keys.toDF("_key"), F.col(column).eqNullSafe(F.col("_key")), "left_semi")
+
+
+def _of_orders(rows: DataFrame, some: DataFrame) -> DataFrame:
+    """Rows whose order id is among those of ``some``."""
+    return rows.join(some.select("order_id").distinct(), "order_id", "left_semi")
 
 
 def touched_keys(changed: DataFrame, silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -73,9 +128,9 @@ def touched_keys(changed: DataFrame, silver: dict[str, DataFrame]) -> dict[str,
         return changed.filter(F.col("table_name").isin(*tables)).select(column)
 
     # A line counts in its order's day and customer; an order and its reviews count in its lines' products and sellers.
-    orders = _having(silver["fact_orders"], "order_id", of("order_id", "fact_order_items").distinct()).select(
+    orders = _of_orders(silver["fact_orders"], of("order_id", "fact_order_items")).select(
         "purchase_ts", "customer_id").checkpoint()
-    lines = _having(silver["fact_order_items"], "order_id", of("order_id", "fact_orders", "fact_reviews").distinct()).select(
+    lines = _of_orders(silver["fact_order_items"], of("order_id", "fact_orders", "fact_reviews")).select(
         "product_id", "seller_id").distinct().checkpoint()
     day = F.col("purchase_ts").cast("date").cast("timestamp_ntz")
     found = {
@@ -96,31 +151,7 @@ def _on_days(orders: DataFrame, days: DataFrame) -> DataFrame:
     if first is not None:
         near = near | bought.between(ntz_literal(first), ntz_literal(last + dt.timedelta(days=1)))
     with_day = orders.filter(near).withColumn("_day", bought.cast("date").cast("timestamp_ntz"))
-    return _having(with_day, "_day", days).drop("_day")
-
-
-def renewed_rows(silver: dict[str, DataFrame], sellers: DataFrame, as_of: dt.date,
-                 touched: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The report rows of the touched keys, from all silver rows that take part in them."""
-    orders, items, reviews = silver["fact_orders"], silver["fact_order_items"], silver["fact_reviews"]
-
-    def frames(**parts: DataFrame) -> dict[str, DataFrame]:
-        return report_frames(silver | parts, sellers, as_of)
-
-    def by_order(rows: DataFrame, some: DataFrame) -> DataFrame:
-        return _having(rows, "order_id", some.select("order_id").distinct())
-
-    out = {}
-    on_days = _on_days(orders, touched["rpt_daily_revenue"])
-    out["rpt_daily_revenue"] = frames(fact_orders=on_days, fact_order_items=by_order(items, on_days))
-    bought = _having(orders, "customer_id", touched[SEGMENTS])
-    out[SEGMENTS] = frames(fact_orders=bought, fact_order_items=by_order(items, bought))
-    for report, key in (("rpt_product_performance", "product_id"), ("rpt_seller_performance", "seller_id")):
-        lines = _having(items, key, touched[report])
-        out[report] = frames(fact_order_items=lines, fact_orders=by_order(orders, lines), fact_reviews=by_order(reviews, lines))
-    out["rpt_payment_analysis"] = frames(
-        fact_payments=_having(silver["fact_payments"], "payment_type", touched["rpt_payment_analysis"]))
-    return {report: built[report] for report, built in out.items()}
+    return _having(with_day, "_day", F.broadcast(days)).drop("_day")  # a calendar's days are few
 
 
 def age_segments(wh: Warehouse, as_of: dt.date) -> None:
@@ -156,19 +187,24 @@ def report_differences(report: str, old: DataFrame, new: DataFrame) -> DataFrame
         F.col(f"old.{amount}").alias("old_amount"), F.col(f"new.{amount}").alias("new_amount"))
 
 
-def _renew(wh: Warehouse, changed: DataFrame, as_of: dt.date, batch_id: int) -> None:
-    silver, sellers = read_silver_tables(wh), wh.read_raw("raw_sellers")
-    touched = touched_keys(changed, silver)
-    for report, renewed in renewed_rows(silver, sellers, as_of, touched).items():
-        stored, key = wh.read_report(report, storage_columns=True), KEYS[report][0][0]
+def _renew(wh: Warehouse, silver: dict[str, DataFrame], changed: DataFrame, as_of: dt.date, batch_id: int) -> None:
+    sellers = wh.read_raw("raw_sellers")
+    touched = touched_keys(_with_ids(changed, packed_id), silver)
+    for report, renewed in report_frames(silver, sellers, as_of, touched).items():
+        key = KEYS[report][0][0]
+        shown = id_text(F.col("_key")) if key in IDS else F.col("_key")
+        keys = touched[report].select(shown.alias("_key"), F.lit(True).alias("_touched"))
+        stored = wh.read_report(report, storage_columns=True)
+        columns = stored.columns
+        stored = stored.join(keys, F.col(key).eqNullSafe(F.col("_key")), "left").persist()
         new = renewed.checkpoint()
-        differences = report_differences(report, _having(stored, key, touched[report]), new).checkpoint()
-        if differences.isEmpty():
-            continue
-        # Logged first: a repeated batch finds no difference in a report it has stored, and leaves the log alone.
-        overwrite_partitions(differences.withColumn("batch_id", F.lit(batch_id).cast("long")),
-                             wh.path("gold", "report_changes"), ("batch_id", "report"))
-        wh.write_report(report, _having(stored, key, touched[report], "left_anti").unionByName(new))
+        differences = report_differences(report, stored.filter("_touched").select(*columns), new).checkpoint()
+        if not differences.isEmpty():
+            # Logged first: a repeated batch finds no difference in a report it has stored, and leaves the log alone.
+            overwrite_partitions(differences.withColumn("batch_id", F.lit(batch_id).cast("long")),
+                                 wh.path("gold", "report_changes"), ("batch_id", "report"))
+            wh.write_report(report, stored.filter("_touched is null").select(*columns).unionByName(new))
+        stored.unpersist()
 
 
 def refresh_changed_reports(wh: Warehouse, as_of: dt.date) -> DataFrame:
@@ -182,7 +218,8 @@ def refresh_changed_reports(wh: Warehouse, as_of: dt.date) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         handled.append(batch_id)
         if all(wh.has_report(name) for name in KEYS):
-            _renew(wh, batch.distinct().checkpoint(), as_of, batch_id)
+            with held_by_order(read_silver_tables(wh)) as silver:
+                _renew(wh, silver, batch.distinct().checkpoint(), as_of, batch_id)
         else:
             refresh_gold(wh, as_of)
 

@@ -117,22 +117,29 @@ def rebuild_customers(wh: Warehouse, batch: DataFrame, before: DataFrame | None)
     Versions that a backfill left count as rows of their loads, unless the raw table holds those loads.
     """
     raw = wh.read_raw("raw_customers")
-    clean = silver.clean_customers(raw)
     backfilled = wh.backfilled_customers()
-    if backfilled is not None:
+
+    def cleaned(only: DataFrame | None = None) -> DataFrame:
+        """Cleaned rows of all customers, or of those in ``only``, who are picked before anything is grouped."""
+        def of(rows: DataFrame) -> DataFrame:
+            return rows if only is None else rows.join(only, nullify(rows["customer_id"]).eqNullSafe(only["_id"]), "left_semi")
+
+        clean = silver.clean_customers(of(raw), for_history=True)
+        if backfilled is None:
+            return clean
         held = raw.select(F.col("_load_ts").alias("load_ts")).distinct()
-        clean = clean.unionByName(backfilled.withColumnRenamed("dw_start_ts", "load_ts").select(*clean.columns)
-                                  .join(held, "load_ts", "left_anti").select(*clean.columns))
+        return clean.unionByName(of(backfilled).withColumnRenamed("dw_start_ts", "load_ts").select(*clean.columns)
+                                 .join(held, "load_ts", "left_anti").select(*clean.columns))
 
     def history(rows: DataFrame) -> DataFrame:
         return location_versions(rows, "customer_id", silver.CUSTOMER_TRACKED, "load_ts", silver.CUSTOMER_CARRIED)
 
     if before is None:
-        return history(clean).checkpoint()
+        return history(cleaned()).checkpoint()
     loads = [r[0] for r in batch.select("_load_ts").distinct().collect()]
     touched = (batch.select(nullify(F.col("customer_id")).alias("_id"))
                .union(before.filter(of_loads("dw_start_ts", loads)).select("customer_id")).distinct().checkpoint())
-    rebuilt = history(clean.join(touched, clean["customer_id"].eqNullSafe(touched["_id"]), "left_semi"))
+    rebuilt = history(cleaned(touched))
     return touched.join(rebuilt, touched["_id"].eqNullSafe(rebuilt["customer_id"]), "left").withColumn(
         "customer_id", F.col("_id")).drop("_id").checkpoint()
 

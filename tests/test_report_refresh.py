@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+from pyspark.sql import functions as F
 
 from orderlake.functions import ntz_literal
+from orderlake.functions.text import id_text, packed_id
+from orderlake.plans import silver
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming import report_refresh, silver_refresh, streams
 from tests.rows import T0, T1, T2, raw
@@ -126,3 +131,41 @@ def test_ledger_and_payment_totals_count_a_load_stored_again_once(spark):
     orders = {tuple(r)[1:] for r in silver_refresh.load_ledger(wh).filter("name = 'fact_orders'").collect()}
     assert orders == {(T0, "CONSUMED", 2, 2, 0), (T1, "CONSUMED", 3, 3, 2), (T2, "HELD", 1, 0, 0)}
     assert [tuple(r) for r in streams.payment_totals(wh).collect()] == [(T0.date(), None, 1, 11.0)]
+
+
+def _moves(frame, column):
+    """How often a plan deals rows out by ``column`` for a join or a grouping."""
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return len(re.findall(rf"Exchange hashpartitioning\({column}#\d+, \d+\), ENSURE_REQUIREMENTS", plan))
+
+
+def test_reports_join_orders_where_they_lie(spark):
+    wh = _first_day(spark, "held")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        with report_refresh.held_by_order(silver_refresh.read_silver_tables(wh)) as held:
+            for table in report_refresh.BY_ORDER:
+                held[table].count()
+            frames = report_refresh.report_frames(held, wh.read_raw("raw_sellers"), AS_OF)
+            assert {name: _moves(frame, "order_id") for name, frame in frames.items()} == dict.fromkeys(frames, 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_packed_ids_are_told_apart_and_read_back(spark):
+    ids = ["0aff", "0AFF", "0af", "0aff\n", "", "é", "\x01\n", "ffffffffffffffffffffffffffffffff", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("packed", packed_id(F.col("id")))
+    assert rows.select("packed").distinct().count() == len(ids)
+    assert rows.filter(~F.col("id").eqNullSafe(id_text(F.col("packed")))).count() == 0
+    assert rows.filter("length(id) = 32").select(F.length("packed")).first()[0] == 17
+
+
+def test_customer_rows_move_once_for_their_history(spark):
+    customers = [{"customer_id": c, "customer_city": city} for c, city in (("a", "x"), ("a", "y"), (None, "x"), ("NULL", "z"))]
+    rows = raw(spark, "raw_customers", customers, T0)
+    frame = silver.dim_customers(silver.clean_customers(rows, for_history=True))
+    assert sorted(map(repr, frame.collect())) == sorted(map(repr, silver.dim_customers(silver.clean_customers(rows)).collect()))
+    plan = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1

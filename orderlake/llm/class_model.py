@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from orderlake.llm.common import Words, documents, fold, stored
 
@@ -26,6 +27,7 @@ CORE = 1_024        # words that are clustered first, as a start for the others
 ROUNDS = 6          # at most so many times all words choose a class
 SETTLED = 0.1       # a smaller gain in log likelihood per token ends the rounds; held-out texts gain nothing more
 END = np.int64(-1)  # the end mark's place among the word hashes
+CODEC = "zstd"      # packs the ranks of a text's words
 
 
 def _entropy(x: np.ndarray) -> np.ndarray:
@@ -108,11 +110,11 @@ def _known_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _coded(docs: DataFrame, known: np.ndarray) -> DataFrame:
-    """Per row: its words as ranks among the known ones (-1 for others), and the hashes of the others."""
+    """Per row: its words as packed ranks among the known ones (-1 for others), and the hashes of the others."""
     order = np.argsort(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_hash = known[order]
+        by_hash, codec = known[order], pa.Codec(CODEC)
         for batch in batches:
             words = Words(batch["text"])
             h = words.hashes.view(np.int64)
@@ -120,29 +122,37 @@ def _coded(docs: DataFrame, known: np.ndarray) -> DataFrame:
             rank = np.where(by_hash[at] == h, order[at], -1) if len(by_hash) else np.full(len(h), -1)
             codes, cuts = rank[words.codes].astype("<i4"), words.starts[1:-1]
             others = [h[c[r < 0]].tolist() for c, r in zip(np.split(words.codes, cuts), np.split(codes, cuts))]
+            packed = [codec.compress(x.tobytes(), asbytes=True) for x in np.split(codes, cuts)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], pa.array([x.tobytes() for x in np.split(codes, cuts)], pa.binary()),
-                 pa.array(others, pa.list_(pa.int64()))], ["doc_id", "held_out", "words", "others"])
+                [batch["doc_id"], batch["held_out"], pa.array(np.diff(words.starts)), pa.array(packed, pa.binary()),
+                 pa.array(others, pa.list_(pa.int64()))], ["doc_id", "held_out", "length", "words", "others"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, held_out boolean, words binary, others array<long>")
+    return docs.mapInArrow(run, f"doc_id {kind}, held_out boolean, length long, words binary, others array<long>")
 
 
 def _rare_words(counts: DataFrame, known: np.ndarray, times: np.ndarray) -> DataFrame:
-    """The words that are not known, without a class yet; those that choose one have an ``id``, others -1."""
-    rare = counts.filter(F.col("token") != int(END))
+    """The words seen ``LEAST`` times that are not known: ``token``, ``times``, an ``id`` and no class yet."""
+    rare = counts.filter((F.col("token") != int(END)) & (F.col("times") >= LEAST))
     if len(times):  # words with equal counts are known together
         rare = rare.filter(F.col("times") < int(times[-1]))
-    number = F.when(F.col("times") >= LEAST, F.monotonically_increasing_id() + len(known)).otherwise(-1)
-    return stored(rare.select("token", "times", number.alias("id"), F.lit(None).cast("int").alias("class")), "rare-words")
+    return stored(rare.select("token", "times", (F.monotonically_increasing_id() + len(known)).alias("id"),
+                              F.lit(None).cast("int").alias("class")), "rare-words")
 
 
-def _with_rare(coded: DataFrame, rare: DataFrame) -> DataFrame:
-    """Add to each text ``rare``: id, class and times of its words that are not known, in order."""
-    each = coded.select("row", F.posexplode("others").alias("at", "token")).join(rare, "token", "left")
-    found = each.groupBy(F.col("row").alias("_row")).agg(
-        F.sort_array(F.collect_list(F.struct("at", "id", "class", "times"))).alias("rare"))
-    return coded.join(found, coded["row"] == found["_row"], "left").drop("_row")
+def _places(coded: DataFrame, rare: DataFrame) -> DataFrame:
+    """Where ``rare`` words occur: the text's ``row``, which of its words that are not known, and what ``rare`` holds."""
+    return coded.select("row", F.posexplode("others").alias("at", "token")).join(rare, "token").drop("token")
+
+
+def _per_text(places: DataFrame) -> DataFrame:
+    """The places of each text together."""
+    return stored(places.groupBy("row").agg(F.collect_list(F.struct("at", "id", "class", "times")).alias("rare")), "found-words")
+
+
+def _with_rare(coded: DataFrame, found: DataFrame | None) -> DataFrame:
+    """Add to each text what was found of its rare words."""
+    return coded if found is None else coded.join(found.hint("shuffle_hash"), "row", "left")
 
 
 class Sequence:
@@ -154,22 +164,26 @@ class Sequence:
 
     def __init__(self, batch: pa.RecordBatch, of: np.ndarray, end: int, times: np.ndarray | None = None):
         """``of`` and ``times`` give class and count by rank; their last entries stand for unseen words."""
-        texts = batch["words"].to_pylist()
-        words = np.frombuffer(b"".join(texts), "<i4")
-        self.lengths = np.array([len(t) // 4 for t in texts], np.int64)
+        self.lengths, codec = batch["length"].to_numpy(), pa.Codec(CODEC)
+        words = np.frombuffer(b"".join(codec.decompress(text, 4 * int(n), asbytes=True) for text, n in
+                                       zip(batch["words"].to_pylist(), self.lengths)), "<i4")
         self.marks = np.concatenate([[0], np.cumsum(self.lengths + 1)])
         self.is_word = np.ones(len(words) + len(self.marks), bool)
         self.is_word[self.marks] = False
         ids, classes = words.astype(np.int64), of[words]
         self.times = None if times is None else times[words]
+        unknown = np.flatnonzero(words < 0)
+        if times is not None:  # a text that was learnt from has no unseen words: those not found were seen once
+            learnt = np.repeat(~batch["held_out"].to_numpy(zero_copy_only=False), self.lengths)
+            self.times[unknown] = learnt[unknown]
         if "rare" in batch.schema.names:
-            rare, at = batch["rare"].flatten(), np.flatnonzero(words < 0)
-            seen = rare.field("times").is_valid().to_numpy(zero_copy_only=False)
-            at = at[seen]
-            ids[at] = rare.field("id").drop_null().to_numpy()
-            classes[at] = rare.field("class").fill_null(of[-1]).to_numpy(zero_copy_only=False)[seen]
+            rare, first = batch["rare"].flatten(), np.searchsorted(unknown, np.cumsum(self.lengths) - self.lengths)
+            found = batch["rare"].value_lengths().fill_null(0).to_numpy()
+            at = unknown[np.repeat(first, found) + rare.field("at").to_numpy()]
+            ids[at] = rare.field("id").to_numpy()
+            classes[at] = rare.field("class").fill_null(of[-1]).to_numpy()
             if times is not None:
-                self.times[at] = rare.field("times").drop_null().to_numpy()
+                self.times[at] = rare.field("times").to_numpy()
         self.ids = np.full(len(self.is_word), -1)
         self.ids[self.is_word] = ids
         self.classes = np.full(len(self.is_word), end)
@@ -186,7 +200,7 @@ class Sequence:
 
 
 def _counted(coded: DataFrame, shape: tuple[int, int], cells: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """Sum over the training documents a matrix of ``shape``; ``cells`` lists the flat cells that a batch counts in."""
+    """Sum over the documents a matrix of ``shape``; ``cells`` lists the flat cells that a batch counts in."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape[0] * shape[1], np.int64)
         for batch in batches:
@@ -194,7 +208,7 @@ def _counted(coded: DataFrame, shape: tuple[int, int], cells: Callable[[pa.Recor
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["cell", "times"])
 
-    table = (coded.filter("not held_out").select(*_read(coded)).mapInArrow(run, "cell long, times long")
+    table = (coded.select(*_read(coded)).mapInArrow(run, "cell long, times long")
              .groupBy("cell").agg(F.sum("times").alias("times")).toArrow())
     out = np.zeros(shape[0] * shape[1])
     out[table["cell"].to_numpy()] = table["times"].to_numpy()
@@ -202,7 +216,7 @@ def _counted(coded: DataFrame, shape: tuple[int, int], cells: Callable[[pa.Recor
 
 
 def _read(coded: DataFrame) -> list[str]:
-    return [c for c in ("words", "rare") if c in coded.columns]
+    return [c for c in ("length", "words", "rare") if c in coded.columns]
 
 
 class ClassModel:
@@ -220,13 +234,19 @@ class ClassModel:
         self.core = core = min(CORE, self.choosing)
         self.of = np.full(len(times) + 1, self.other)  # the last entry stands for words that are not known
         if core:
-            self.of[:core] = exchange(self._neighbours(coded, core), self.classes)
+            self.of[:core] = exchange(self._neighbours(coded.filter("not held_out"), core), self.classes)
         if classed == self.choosing:
             rare = None  # nothing but words seen once, which choose no class
-        self.texts = coded if rare is None else stored(_with_rare(coded, rare), "classed-texts")
+        # Texts stay where they are; only what is known of their rare words is looked up again in each round.
+        learnt = coded.filter("not held_out")
+        self.rare, self.found = rare, None
+        if rare is not None:
+            places = stored(_places(learnt, rare), "rare-places")
+            self.found = _per_text(places)
+        self.texts = _with_rare(learnt, self.found)
         moves = self._transitions()
         for _ in range(ROUNDS if classed else 0):
-            before = self.of, self.texts, moves
+            before = self.of, self.rare, self.found, self.texts, moves
             frequent, chosen = self._choices(moves)
             self.of = self.of.copy()
             self.of[:core] = frequent
@@ -234,13 +254,14 @@ class ClassModel:
             self.of[known["id"].to_numpy()] = known["class"].to_numpy()
             if rare is not None:
                 new = chosen.select(F.col("id").alias("_id"), F.col("class").alias("_class"))
-                rare = stored(rare.join(new, rare["id"] == new["_id"], "left").select(
+                self.rare = stored(self.rare.join(new, F.col("id") == F.col("_id"), "left").select(
                     "token", "times", "id", F.coalesce("_class", "class").alias("class")), "rare-words")
-                self.texts = stored(_with_rare(coded, rare), "classed-texts")
+                self.found = _per_text(places.drop("class").join(self.rare.select("id", "class"), "id"))
+                self.texts = _with_rare(learnt, self.found)
             moves = self._transitions()
-            gain = _likelihood(moves) - _likelihood(before[2])
+            gain = _likelihood(moves) - _likelihood(before[-1])
             if gain <= 0:
-                self.of, self.texts, moves = before
+                self.of, self.rare, self.found, self.texts, moves = before
             if gain < SETTLED * moves.sum():
                 break
         self.size = np.log10(np.maximum(moves.sum(0), 1))
@@ -312,7 +333,7 @@ class ClassModel:
                     best = (seen.reshape(-1, width) @ profile).argmax(1).astype(np.int32)
                     yield pa.RecordBatch.from_arrays([batch["id"], pa.array(best)], ["id", "class"])
 
-        words = (self.texts.filter("not held_out").select(*_read(self.texts)).mapInArrow(places, "id long, cells array<short>, times array<int>")
+        words = (self.texts.select(*_read(self.texts)).mapInArrow(places, "id long, cells array<short>, times array<int>")
                  .groupBy("id").agg(F.collect_list(F.struct("cells", "times")).alias("parts"))
                  .select("id", F.flatten("parts.cells").alias("cells"), F.flatten("parts.times").alias("times")))
         return ((_counted(self.texts, (core, width), core_cells) @ profile).argmax(1),
@@ -344,12 +365,20 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     total = counts.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("distinct"),
                        F.coalesce(F.sum(F.when(~word, F.col("times"))), F.lit(0)).alias("ends"),
                        F.count_if(word).alias("words"), F.count_if(word & (F.col("times") >= LEAST)).alias("classed")).first()
-    coded = stored(_coded(docs, known).withColumn("row", F.monotonically_increasing_id()), "coded-texts")
+    # Dealt out by row once, with a fixed number of partitions, the texts are joined where they lie.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    coded = _coded(docs, known).withColumn("row", F.monotonically_increasing_id()).repartition(parts, "row") \
+        .persist(StorageLevel.DISK_ONLY)
     rare = _rare_words(counts, known, times) if total["words"] > len(known) else None
     model = ClassModel(coded, times, rare, total["distinct"], total["classed"])
-    texts, model.texts = model.texts, None
-    if rare is not None and "rare" not in texts.columns:
-        texts = _with_rare(coded, rare)
+    found = model.found
+    if rare is not None:
+        once = counts.filter(word & (F.col("times") < LEAST)).select(
+            "token", "times", F.lit(-1).cast("long").alias("id"), F.lit(None).cast("int").alias("class"))
+        held = _per_text(_places(coded.filter("held_out"), (model.rare if model.rare is not None else rare).unionByName(once)))
+        found = held if found is None else found.unionByName(held)
+    texts = _with_rare(coded, found)
+    model.rare = model.found = model.texts = None
     space = float(np.log10(total["tokens"] + SMOOTHING * (total["distinct"] + 1)))
     shared = docs.sparkSession.sparkContext.broadcast((model, np.append(times, 0)))
     ends = total["ends"]
@@ -367,8 +396,9 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
                 ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = texts.select("doc_id", "held_out", *_read(texts)).mapInArrow(
-        run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    scored = stored(texts.select("doc_id", "held_out", *_read(texts)).mapInArrow(
+        run, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double"), "text-scores")
+    coded.unpersist()
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(total["tokens"]).cast("long").alias("train_tokens"),
                          "base_score", "score")
 

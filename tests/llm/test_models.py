@@ -82,3 +82,20 @@ def test_every_repeated_word_takes_part_in_the_language_model(spark, monkeypatch
             assert joined[r.doc_id][:5] == r[:5]
             assert math.isclose(joined[r.doc_id].score, r.score, rel_tol=1e-9)
             assert math.isclose(joined[r.doc_id].base_score, r.base_score, rel_tol=1e-9)
+
+
+def test_rare_words_are_joined_without_moving_the_texts(spark, monkeypatch):
+    rows = [(i, prose(i, 60)) for i in range(60)]
+    monkeypatch.setattr(class_model, "KNOWN", 20)
+    joined = []
+
+    def with_rare(coded, found, join=class_model._with_rare):
+        out = join(coded, found)
+        if found is not None:
+            joined.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(class_model, "_with_rare", with_rare)
+    assert score_texts(frame(spark, rows)).count() == len(rows)
+    # Only what was found of the rare words is dealt out by row; the texts already are.
+    assert joined and all(plan.split("InMemoryRelation")[0].count("Exchange hashpartitioning(row") <= 1 for plan in joined)

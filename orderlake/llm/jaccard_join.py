@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import Words, broadcast_if_small, documents, mix64, stored, text_key
+from orderlake.llm.common import Words, broadcast_if_small, documents, mix64, rows_in_pieces, stored, text_key
 from orderlake.llm.components import connected_components
 
 
@@ -83,7 +83,7 @@ def _sets(docs: DataFrame, length: int, rule: Overlap | None) -> DataFrame:
     """Per row: id, text key, set size, a 128-bit name of the set, and its first tokens (all without a rule)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
+            for part in rows_in_pieces(batch):
                 sets = list(shingle_sets(Words(part["text"]), length))
                 names = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
                 ends = [rule.shown(len(s)) if rule else len(s) for s in sets]
@@ -91,6 +91,8 @@ def _sets(docs: DataFrame, length: int, rule: Overlap | None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], part["text_key"], pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(names, pa.binary()), tokens], ["doc_id", "text_key", "n", "set_name", "tokens"])
+            # Workers outlive the step; what they hold counts beside the memory that later joins need.
+            pa.default_memory_pool().release_unused()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", text_key(docs).alias("text_key")).mapInArrow(

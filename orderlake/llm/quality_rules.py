@@ -63,7 +63,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 @F.arrow_udf(ArrayType(DoubleType()))
 def _statistics(texts: pa.Array) -> pa.Array:
-    table = np.concatenate([text_statistics(piece) for piece in in_pieces(texts)])
+    table = np.concatenate([text_statistics(piece) for piece in in_pieces(texts, 1 << 20)])
     return pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1], table.reshape(-1))
 
 

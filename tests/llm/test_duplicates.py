@@ -6,11 +6,12 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from orderlake.llm import decontaminate
 from orderlake.llm.block_naming import exact_duplicates
-from orderlake.llm.common import stored
+from orderlake.llm.common import rows_in_pieces, stored
 from orderlake.llm.components import connected_components
 from orderlake.llm.decontaminate import drop_leaking_documents, find_leaks
 from orderlake.llm.jaccard_join import jaccard_groups, keep_one_per_group
@@ -170,3 +171,12 @@ def test_leaks_match_a_comparison_of_all_windows(spark):
     table = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in find_leaks(frame(spark, rows), table).collect()} == expected
     assert 5 < len(expected) < 60 and find_leaks(frame(spark, []), table).count() == 0
+
+
+def test_batches_are_cut_by_the_length_of_their_texts():
+    texts = ["long " * 200, None, "", "short", "long " * 200, "long " * 200, "end"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(7)), "text": texts})
+    parts = list(rows_in_pieces(batch, 1000))
+    assert [i for part in parts for i in part["doc_id"].to_pylist()] == list(range(7))
+    assert all(sum(len(t or "") for t in part["text"].to_pylist()) < 2000 for part in parts)
+    assert [part.num_rows for part in rows_in_pieces(batch.slice(0, 0), 1000)] == [0]

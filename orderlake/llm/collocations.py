@@ -77,10 +77,20 @@ def chunk_dictionary(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "chunk", "owned").agg(F.count(F.lit(1)).alias("times")))
 
 
-def _longer(codes: np.ndarray, following: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers for the distinct pairs of two columns of numbers, and a row where each one stands."""
-    pair = codes.astype(np.int64) * (int(following.max(initial=0)) + 1) + following
-    _, row, number = np.unique(pair, return_index=True, return_inverse=True)
+def number_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers for the distinct rows of ``columns`` of numbers, and a row where each one stands.
+
+    Columns are packed into one integer while they fit, so that most phrases are sorted once.
+    """
+    packed, room = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        width = int(column.max(initial=0)) + 1
+        if room * width >= 1 << 63:
+            packed = np.unique(packed, return_inverse=True)[1]
+            room = int(packed.max(initial=0)) + 1
+        packed = packed * width + column
+        room *= width
+    _, row, number = np.unique(packed, return_index=True, return_inverse=True)
     return number, row
 
 
@@ -128,9 +138,7 @@ def count_phrases(chunks: DataFrame, length: int, frequent: np.ndarray | None) -
                     bit = _phrase_bits(part, lang_hash[lang[row]])
                     held = (shared.value[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
                     first, row = first[held], row[held]
-            number = lang[row]
-            for k in range(length):
-                number, example = _longer(number, words.codes[first + k])
+            number, example = number_rows([lang[row], *(words.codes[first + k] for k in range(length))])
             times = np.zeros(len(example), np.int64)
             np.add.at(times, number, batch["times"].to_numpy()[row])
             at = first[example]

@@ -6,9 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 
-from orderlake.llm.collocations import mine_collocations, parse
+from orderlake.llm.collocations import mine_collocations, number_rows, parse
 from tests.llm.corpus import ascii_lower, odd_texts, prose
 
 
@@ -64,3 +65,16 @@ def test_equal_passages_give_equal_chunks_and_every_word_has_one_owner():
     for i, text in enumerate(texts):
         words = [w for c, o, n in zip(chunks, owner, owned) if o == i for w in c.as_py().split()[:n]]
         assert words == ascii_lower(f"{text} {passage} {text}").split()
+
+
+def test_rows_are_numbered_once_while_their_columns_fit(monkeypatch):
+    draw, calls, unique = np.random.default_rng(1), [], np.unique
+    monkeypatch.setattr(np, "unique", lambda *args, **kind: calls.append(1) or unique(*args, **kind))
+    for top, sorts in ((1 << 10, 1), (1 << 20, 2), (1 << 31, 3)):
+        columns = [draw.choice([0, 1, top - 1], 500) for _ in range(4)]
+        calls.clear()
+        number, row = number_rows(columns)
+        assert len(calls) == sorts
+        rows = list(zip(*(c.tolist() for c in columns)))
+        assert [rows[row[i]] for i in number] == rows and len(row) == len(set(rows))
+    assert [len(x) for x in number_rows([np.zeros(0, np.int64)] * 2)] == [0, 0]

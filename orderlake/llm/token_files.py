@@ -21,32 +21,65 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import documents
+from orderlake.llm.common import documents, rows_in_pieces
 from orderlake.sources.storage import new_warehouse
 
 END_ID = 0
 _SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
-_SHIFTS = np.arange(4)
 # Byte lengths of the four ids that a control byte describes, two bits each.
-_LENGTHS = (np.arange(256)[:, None] >> (2 * _SHIFTS) & 3) + 1
+_LENGTHS = (np.arange(256, dtype=np.uint8)[:, None] >> np.array([0, 2, 4, 6], np.uint8) & 3) + 1
 
 
-def encode(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of unsigned 32-bit integers."""
+def _places(n: np.ndarray) -> np.ndarray:
+    """Where the lengths of all documents' ids stand, as each document starts a control byte of its own."""
+    padded = -(-n // 4) * 4
+    return np.arange(n.sum()) + np.repeat(np.cumsum(padded) - padded - np.cumsum(n) + n, n)
+
+
+def _cut(values: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    raw = values.tobytes()
+    return [raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+
+
+def encode_all(ranks: np.ndarray, n: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Control and data bytes of each document; ``ranks`` holds their unsigned 32-bit integers, ``n`` for each one."""
     ranks = np.ascontiguousarray(ranks, "<u4")
-    length = 1 + (ranks > 0xFF) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    data = ranks.view(np.uint8).reshape(-1, 4)[_SHIFTS < length[:, None]]
-    codes = np.zeros(-(-len(ranks) // 4) * 4, np.uint8)
-    codes[:len(ranks)] = length - 1
-    return (codes.reshape(-1, 4) << (2 * _SHIFTS)).sum(1).astype(np.uint8).tobytes(), data.tobytes()
+    longer = [np.flatnonzero(ranks >> bits) for bits in (8, 16, 24)]
+    length = np.ones(len(ranks), np.uint8)
+    for which in longer:
+        length[which] += 1
+    ends = np.append(0, np.cumsum(length, dtype=np.int64))
+    data = np.empty(ends[-1], np.uint8)
+    data[ends[:-1]] = ranks.astype(np.uint8)
+    for byte, which in enumerate(longer, 1):
+        data[ends[which] + byte] = (ranks[which] >> (8 * byte)).astype(np.uint8)
+    codes = np.zeros((-(-n // 4)).sum() * 4, np.uint8)
+    codes[_places(n)] = length - 1
+    control = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    return _cut(control, np.cumsum(-(-n // 4))), _cut(data, ends[np.cumsum(n)])
+
+
+def decode_all(control: list[bytes], data: list[bytes], n: np.ndarray) -> np.ndarray:
+    """The integers behind the documents' control and data bytes, one document after the other."""
+    length = _LENGTHS[np.frombuffer(b"".join(control), np.uint8)].reshape(-1)[_places(n)]
+    data = np.frombuffer(b"".join(data), np.uint8)
+    start = np.cumsum(length, dtype=np.int64) - length
+    out = data[start].astype("<u4")
+    for byte in (1, 2, 3):
+        which = np.flatnonzero(length > byte)
+        out[which] |= data[start[which] + byte].astype("<u4") << (8 * byte)
+    return out
+
+
+def encode(ranks: np.ndarray) -> tuple[bytes, bytes]:
+    """Control and data bytes of one document."""
+    control, data = encode_all(ranks, np.array([len(ranks)]))
+    return control[0], data[0]
 
 
 def decode(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` integers behind control and data bytes."""
-    length = _LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:n]
-    out = np.zeros((n, 4), np.uint8)
-    out[_SHIFTS < length[:, None]] = np.frombuffer(data, np.uint8)
-    return out.view("<u4").reshape(-1)
+    """The ``n`` integers of one document."""
+    return decode_all([control], [data], np.array([n]))
 
 
 class PieceEncoder:
@@ -146,8 +179,10 @@ def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n long, ids binary")
 
 
-def _raw(ids: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4")
+def _raw(batch: pa.RecordBatch) -> np.ndarray:
+    """The ids of all documents of ``batch``, one after the other."""
+    rows = zip(batch["ids"].to_pylist(), batch["n"].to_pylist())
+    return np.concatenate([np.zeros(0, "<u2"), *(np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4") for ids, n in rows)])
 
 
 def _ranked_ids(tokens: DataFrame) -> np.ndarray:
@@ -155,8 +190,8 @@ def _ranked_ids(tokens: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids, n in zip(batch["ids"].to_pylist(), batch["n"].to_pylist()):
-                got = np.bincount(_raw(ids, n))
+            for part in rows_in_pieces(batch, column="ids"):
+                got = np.bincount(_raw(part))
                 if len(got) > len(total):
                     total = np.pad(total, (0, len(got) - len(total)))
                 total[:len(got)] += got
@@ -183,14 +218,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            n = batch["n"].to_pylist()
-            coded = [encode(rank[_raw(x, k)]) for x, k in zip(batch["ids"].to_pylist(), n)]
+        for rows in (rows for batch in batches for rows in rows_in_pieces(batch, column="ids")):
+            control, data = encode_all(rank[_raw(rows)], rows["n"].to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(n), part, np.int32)), pa.array(np.arange(seen, seen + len(n))), batch["doc_id"],
-                 batch["n"], pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())],
+                [pa.array(np.full(len(rows), part, np.int32)), pa.array(np.arange(seen, seen + len(rows))), rows["doc_id"],
+                 rows["n"], pa.array(control, pa.binary()), pa.array(data, pa.binary())],
                 ["part", "place", "doc_id", "n_tokens", "control", "data"])
-            seen += len(n)
+            seen += len(rows)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
@@ -210,12 +244,13 @@ def read_token_files(spark: SparkSession, path: str, name: str, kind: str,
     files = spark.read.parquet(f"{path}/tokens")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            coded = zip(*(batch[c].to_pylist() for c in ("control", "data", "n_tokens")))
-            values = [value(by_rank[decode(*row)]) for row in coded]
-            typed = pa.array(values, pa.list_(pa.int64()) if kind.startswith("array") else None)
+        for rows in (rows for batch in batches for rows in rows_in_pieces(batch, column="data")):
+            n = rows["n_tokens"].to_numpy()
+            ids = by_rank[decode_all(rows["control"].to_pylist(), rows["data"].to_pylist(), n)]
+            values = [value(ids[b - k:b]) for b, k in zip(np.cumsum(n).tolist(), n.tolist())]
+            typed = pa.array(values, pa.list_(pa.int64()) if kind.startswith("array") else pa.int64() if kind == "long" else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["part"], batch["place"], batch["doc_id"], batch["n_tokens"], typed],
+                [rows["part"], rows["place"], rows["doc_id"], rows["n_tokens"], typed],
                 ["part", "place", "doc_id", "n_tokens", name])
 
     id_kind = files.schema["doc_id"].dataType.simpleString()

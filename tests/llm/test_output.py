@@ -10,7 +10,8 @@ import pytest
 
 from orderlake.llm.preference_chat import preference_examples
 from orderlake.llm.source_mixing import apportion, capped_targets, mix_sources, mixed_documents
-from orderlake.llm.token_files import PieceEncoder, decode, encode, read_token_files, write_token_files
+from orderlake.llm.token_files import (PieceEncoder, decode, decode_all, encode, encode_all, read_token_files,
+                                       write_token_files)
 from orderlake.sources.storage import new_warehouse
 from tests.llm.corpus import frame, odd_texts, prose
 
@@ -53,6 +54,16 @@ def test_variable_length_code_round_trip():
         assert decode(control, data, n).tolist() == numbers[:n].tolist()
 
 
+def test_documents_are_coded_together_as_they_are_alone():
+    draw = np.random.default_rng(1)
+    docs = [draw.integers(0, 1 << draw.integers(1, 33), n).astype("<u4") for n in (5, 0, 1, 4, 9, 300, 0)]
+    n = np.array([len(d) for d in docs])
+    control, data = encode_all(np.concatenate(docs), n)
+    assert list(zip(control, data)) == [encode(d) for d in docs]
+    assert decode_all(control, data, n).tolist() == np.concatenate(docs).tolist()
+    assert len(decode_all([], [], n[:0])) == 0 and encode_all(docs[1], n[:0]) == ([], [])
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_token_files_hold_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer

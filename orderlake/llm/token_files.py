@@ -101,8 +101,10 @@ class PieceEncoder:
         self.starts = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.starts[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(mark)]] = True
 
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str], at_once: int = 50) -> list[np.ndarray]:
+        """Ids of each text; few texts at once, as the tokenizer's own results take far more memory than the ids."""
+        return [np.array(e.ids, "<u4") for i in range(0, len(texts), at_once)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + at_once], add_special_tokens=False)]
 
     def _spaced(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces that start with their only space: many are encoded as one text and cut at the spaces."""
@@ -167,7 +169,7 @@ def _tokenized(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer_file)
         for batch in batches:
-            for part in (batch.slice(i, 2000) for i in range(0, batch.num_rows, 2000)):
+            for part in rows_in_pieces(batch, 1 << 22):
                 ids = [np.append(x, end_id).astype("<u4") for x in encoder(part["text"])]
                 # Most vocabularies fit in 16 bits; the width is told apart by n.
                 raw = [(x.astype("<u2") if x.max() < 1 << 16 else x).tobytes() for x in ids]

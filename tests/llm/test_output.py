@@ -64,6 +64,25 @@ def test_documents_are_coded_together_as_they_are_alone():
     assert len(decode_all([], [], n[:0])) == 0 and encode_all(docs[1], n[:0]) == ([], [])
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
+def test_tokenizer_gets_few_texts_at_once():
+    import pyarrow as pa
+
+    class Recorder:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.most = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **kind):
+            self.most = max(self.most, len(texts))
+            return self.tokenizer.encode_batch_fast(texts, **kind)
+
+    encoder = PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.tokenizer = recorder = Recorder(encoder.tokenizer)
+    texts = [f"first{i} x{i}" for i in range(500)]
+    assert [i.tolist() for i in encoder(pa.array(texts))] == [recorder.tokenizer.encode(t).ids for t in texts]
+    assert recorder.most <= 50
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_token_files_hold_the_tokenizers_ids(spark):
     from tokenizers import Tokenizer
